@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from tableaudit.functions import columns as C
-from tableaudit.functions.stats import column_stats, rows_of
+from tableaudit.functions.stats import rows_of
 from tableaudit.operators.profiling import high_cardinality_strings
 
 INTEGER_RE = r"^[+-]?[0-9]+$"
@@ -118,18 +118,29 @@ def integer_candidates(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
 
 
 def boolean_candidates(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
-    """String columns with exactly two stored values spelling a yes/no pair."""
+    """String columns with exactly two stored values spelling a yes/no pair.
+
+    Two cheap aggregates instead of exact distinct counts: the first finds
+    each column's smallest and largest value, and only columns whose pair
+    spells a flag are checked for a third value in the second.
+    """
     names = C.string_columns(df, exclude)
-    stats = column_stats(df, names)
-    pairs = F.array(*[F.array(F.lit(a), F.lit(b)) for a, b in BOOLEAN_PAIRS] +
-                    [F.array(F.lit(b), F.lit(a)) for a, b in BOOLEAN_PAIRS])
-    structs = []
-    for i, n in enumerate(names):
-        lo, hi = F.col(f"lo__{i}"), F.col(f"hi__{i}")
-        ok = (F.col(f"dist__{i}") == 2) & F.array_contains(pairs, F.array(F.lower(lo), F.lower(hi)))
-        structs.append(F.struct(F.lit(n).alias("column_name"), F.array(lo, hi).alias("values"), ok.alias("ok")))
-    out = rows_of(stats, structs, "column_name string, values array<string>, ok boolean")
-    return out.where(F.coalesce(F.col("ok"), F.lit(False))).select("column_name", "values")
+    schema = "column_name string, values array<string>"
+    if not names:
+        return df.sparkSession.createDataFrame([], schema)
+    row = df.agg(*[F.min(C.col(n)).alias(f"lo{i}") for i, n in enumerate(names)],
+                 *[F.max(C.col(n)).alias(f"hi{i}") for i, n in enumerate(names)]).collect()[0]
+    pairs = {frozenset(p) for p in BOOLEAN_PAIRS}
+    cands = [(i, n) for i, n in enumerate(names) if row[f"lo{i}"] is not None and row[f"lo{i}"] != row[f"hi{i}"]
+             and frozenset((row[f"lo{i}"].lower(), row[f"hi{i}"].lower())) in pairs
+             and row[f"lo{i}"].lower() != row[f"hi{i}"].lower()]
+    if not cands:
+        return df.sparkSession.createDataFrame([], schema)
+    other = df.agg(*[F.count_if(~C.col(n).isin(row[f"lo{i}"], row[f"hi{i}"])).alias(f"x{i}") for i, n in cands])
+    structs = [F.struct(F.lit(n).alias("column_name"),
+                        F.array(F.lit(row[f"lo{i}"]), F.lit(row[f"hi{i}"])).alias("values"),
+                        (F.col(f"x{i}") == 0).alias("ok")) for i, n in cands]
+    return rows_of(other, structs, schema + ", ok boolean").where("ok").select("column_name", "values")
 
 
 def type_recommendations(df: DataFrame, order_by: str, exclude: Sequence[str] = ()) -> DataFrame:

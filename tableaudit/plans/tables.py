@@ -15,7 +15,14 @@ ROW_POS = "row_pos"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    """Read a table; a table stored in fewer splits than there are cores (one
+    small file, one row group) is spread over the cores first, so its scan
+    and partial aggregates run in parallel."""
+    df = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def table_path(data_dir: str, name: str) -> str:
