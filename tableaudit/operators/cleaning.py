@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql import Window as W
 
 from tableaudit.functions import columns as C
+from tableaudit.functions.lineage import cut_lineage
 from tableaudit.functions.ranks import exact_quantiles, fences
 from tableaudit.operators.types import parse_with, strip_ws
 
@@ -35,29 +36,27 @@ def _fill_literal(dtype: T.DataType, value: float) -> tuple[Column, bool]:
     return F.lit(float(value)), True
 
 
-def impute_numeric(df: DataFrame, exclude: Sequence[str] = (), strategy: str = "median") -> DataFrame:
-    """Fill missing numeric values (NaN included) with median, mean or zero.
-
-    Identifier-like columns are filled too.  Unknown strategies mean median.
-    An all-missing column stays null except under ``zero``.  An integer column
-    becomes double only when its fill value is fractional.
-    """
-    names = C.numeric_columns(df, exclude)
+def numeric_fills(df: DataFrame, names: Sequence[str], strategy: str = "median") -> dict[str, float | None]:
+    """Fill value per numeric column: median, mean or zero (unknown strategies mean median)."""
     if strategy == "zero":
-        fills = {n: 0.0 for n in names}
-    elif strategy == "mean":
-        row = df.agg(*[F.avg(C.as_double(df, n)).alias(f"m{i}") for i, n in enumerate(names)]).collect()[0] \
-            if names else {}
-        fills = {n: row[f"m{i}"] for i, n in enumerate(names)}
-    else:
-        med = exact_quantiles(df, names, [0.5])
-        fills = {n: med.get(n, {}).get(0.5) for n in names}
+        return {n: 0.0 for n in names}
+    if strategy == "mean":
+        if not names:
+            return {}
+        row = df.agg(*[F.avg(C.as_double(df, n)).alias(f"m{i}") for i, n in enumerate(names)]).collect()[0]
+        return {n: row[f"m{i}"] for i, n in enumerate(names)}
+    med = exact_quantiles(df, names, [0.5])
+    return {n: med.get(n, {}).get(0.5) for n in names}
+
+
+def apply_numeric_fills(df: DataFrame, fills: dict[str, float | None]) -> DataFrame:
+    """Replace missing values (NaN included) by literal fills; an integer column
+    becomes double only when its fill is fractional."""
     out = []
     for f in df.schema.fields:
-        c = C.col(f.name)
         fill = fills.get(f.name)
-        if fill is None or f.name not in names:
-            out.append(c)
+        if fill is None:
+            out.append(C.col(f.name))
             continue
         lit, widen = _fill_literal(f.dataType, fill)
         value = C.as_double(df, f.name) if widen else C.clean_value(df, f.name)
@@ -65,6 +64,16 @@ def impute_numeric(df: DataFrame, exclude: Sequence[str] = (), strategy: str = "
     return df.select(*out)
 
 
+def impute_numeric(df: DataFrame, exclude: Sequence[str] = (), strategy: str = "median") -> DataFrame:
+    """Fill missing numeric values (NaN included) with median, mean or zero.
+
+    Identifier-like columns are filled too.  Unknown strategies mean median.
+    An all-missing column stays null except under ``zero``.  An integer column
+    becomes double only when its fill value is fractional.
+    """
+    return apply_numeric_fills(df, numeric_fills(df, C.numeric_columns(df, exclude), strategy))
+
+
 def _position_buckets(df: DataFrame, order_by: str, rows_per_bucket: int) -> Column:
     """Bucket index from approximate quantile edges of the (unique) row position."""
     n = df.count()
@@ -126,15 +135,13 @@ def mode_values(df: DataFrame, names: Sequence[str]) -> dict[str, object]:
     return {r["column_name"]: r["value"] for r in top}
 
 
-def impute_mode(df: DataFrame, exclude: Sequence[str] = (), unknown: str = "Unknown") -> DataFrame:
-    """Fill nulls of string and boolean columns with the column's mode.
+def mode_fill_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
+    return [f.name for f in C.analyzed_fields(df, exclude)
+            if C.column_class(f.dataType) == C.CATEGORICAL or isinstance(f.dataType, T.BooleanType)]
 
-    Ties go to the smallest value (binary order); an all-null string column
-    gets ``unknown``.
-    """
-    names = [f.name for f in C.analyzed_fields(df, exclude)
-             if C.column_class(f.dataType) == C.CATEGORICAL or isinstance(f.dataType, T.BooleanType)]
-    modes = mode_values(df, names)
+
+def apply_mode_fills(df: DataFrame, names: Sequence[str], modes: dict[str, object],
+                     unknown: str = "Unknown") -> DataFrame:
     out = []
     for f in df.schema.fields:
         if f.name not in names:
@@ -149,13 +156,26 @@ def impute_mode(df: DataFrame, exclude: Sequence[str] = (), unknown: str = "Unkn
     return df.select(*out)
 
 
+def impute_mode(df: DataFrame, exclude: Sequence[str] = (), unknown: str = "Unknown") -> DataFrame:
+    """Fill nulls of string and boolean columns with the column's mode.
+
+    Ties go to the smallest value (binary order); an all-null string column
+    gets ``unknown``.
+    """
+    names = mode_fill_columns(df, exclude)
+    return apply_mode_fills(df, names, mode_values(df, names), unknown)
+
+
 def impute_missing(df: DataFrame, order_by: str | None, exclude: Sequence[str] = (),
                    strategy: str = "median") -> DataFrame:
-    """Numeric, temporal and mode fills in one step, as the clean job runs them."""
-    out = impute_numeric(df, [*exclude, *([order_by] if order_by else [])], strategy)
+    """Numeric, mode and temporal fills, all decided on the input table."""
+    ex = [*exclude, *([order_by] if order_by else [])]
+    fills = numeric_fills(df, C.numeric_columns(df, ex), strategy)
+    names = mode_fill_columns(df, ex)
+    out = apply_mode_fills(apply_numeric_fills(df, fills), names, mode_values(df, names))
     if order_by is not None:
         out = impute_temporal(out, order_by, exclude)
-    return impute_mode(out, [*exclude, *([order_by] if order_by else [])])
+    return out
 
 
 def cast_dates(df: DataFrame, formats: dict[str, str]) -> DataFrame:
@@ -315,9 +335,12 @@ def clean_dataset(df: DataFrame, order_by: str, exclude: Sequence[str] = (),
     out = impute_missing(df, order_by, exclude, options.missing_strategy)
     out, _ = handle_duplicates(out, order_by, exclude, options.duplicate_strategy, duplicate_severity)
     out = cast_dates(out, date_formats)
-    out = cast_integers(out, integer_columns)
     if options.normalize:
         out = normalize_text(out, ex, options.aggressive_text)
+    # The integer check and the fences read the table as it is now; write it
+    # once instead of recomputing the fills and duplicate marks per statistic.
+    out = cut_lineage(out)
+    out = cast_integers(out, integer_columns)
     present = [c for c in outlier_columns if c in out.columns]
     if options.outlier_method == "clip":
         out = clip_outliers(out, present)

@@ -132,15 +132,13 @@ def detect_delimiters(files: DataFrame) -> DataFrame:
         "path", F.coalesce(F.col("d"), F.lit(",")).alias("delimiter"), F.col("share").cast("double"))
 
 
-def _parse_file(path: str, raw: bytes, encoding: str, delimiter: str, tokens: frozenset) -> list[tuple]:
-    """Tagged rows for one file: header, kept cells, skipped records, and a summary."""
+def _parse_file(path: str, raw: bytes, encoding: str, delimiter: str, tokens: frozenset) -> Iterator[tuple]:
+    """Tagged rows for one file: kept cells, skipped records, then a summary row."""
     text = decode_bytes(raw, encoding)
     lines = io.StringIO(text, newline="").readlines()
     reader = csv.reader(iter(lines), delimiter=delimiter, quotechar='"', doublequote=True, strict=False)
-    out = []
     header = None
-    record_no = 0
-    loaded = skipped = padded = 0
+    record_no = loaded = skipped = padded = 0
     start = 0
     for fields in reader:
         end = reader.line_num
@@ -154,27 +152,35 @@ def _parse_file(path: str, raw: bytes, encoding: str, delimiter: str, tokens: fr
         record_no += 1
         if len(fields) > len(header):
             skipped += 1
-            out.append(("skipped", path, record_no, None, None, None, len(fields), raw_text))
+            yield ("skipped", path, record_no, None, None, None, len(fields), raw_text)
             continue
         loaded += 1
         if len(fields) < len(header):
             padded += 1
         for j, name in enumerate(header):
             v = fields[j] if j < len(fields) else None
-            out.append(("cell", path, record_no, j + 1, name, None if v is None or v in tokens else v, None, None))
+            yield ("cell", path, record_no, j + 1, name, None if v is None or v in tokens else v, None, None)
     n_cols = len(header) if header is not None else 0
-    out.append(("file", path, loaded, n_cols, encoding, delimiter, skipped, str(padded)))
-    return out
+    yield ("file", path, loaded, n_cols, encoding, delimiter, skipped, str(padded))
 
 
-def parse_uploads(files: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+PARSED_COLUMNS = ["kind", "path", "record_no", "column_no", "column_name", "value", "fields", "raw"]
+
+
+def _frame(rows: list[tuple]) -> pd.DataFrame:
+    frame = pd.DataFrame(rows, columns=PARSED_COLUMNS)
+    return frame.astype({"record_no": "Int64", "column_no": "Int32", "fields": "Int32"})
+
+
+def parse_uploads(files: DataFrame, tokens: Sequence[str] = NULL_TOKENS, batch_rows: int = 50_000) -> DataFrame:
     """Parse every file with its own encoding and delimiter into tagged rows.
 
     ``kind`` is ``cell`` (path, record_no, column_no, column_name, value),
     ``skipped`` (path, record_no, fields, raw) for records with more fields
     than the header, or ``file`` (one summary per file: record_no = rows
     loaded, column_no = header fields, column_name = encoding, value =
-    delimiter, fields = rows skipped, raw = rows padded).
+    delimiter, fields = rows skipped, raw = rows padded).  Output leaves each
+    task in batches of at most ``batch_rows`` rows, whatever the file size.
     """
     enc = detect_encodings(files).select("path", "encoding")
     dl = detect_delimiters(files)
@@ -183,13 +189,17 @@ def parse_uploads(files: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> Data
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         csv.field_size_limit(sys.maxsize)
-        cols = ["kind", "path", "record_no", "column_no", "column_name", "value", "fields", "raw"]
+        buf: list[tuple] = []
         for pdf in batches:
             for path, content, encoding, delim in zip(pdf["path"], pdf["content"], pdf["encoding"],
                                                       pdf["delimiter"]):
-                rows = _parse_file(path, bytes(content), encoding, delim, toks)
-                frame = pd.DataFrame(rows, columns=cols)
-                yield frame.astype({"record_no": "Int64", "column_no": "Int32", "fields": "Int32"})
+                for row in _parse_file(path, bytes(content), encoding, delim, toks):
+                    buf.append(row)
+                    if len(buf) >= batch_rows:
+                        yield _frame(buf)
+                        buf = []
+        if buf:
+            yield _frame(buf)
 
     return work.mapInPandas(parse, PARSED_SCHEMA)
 
