@@ -86,28 +86,28 @@ def column_profile_approx(df: DataFrame, exclude: Sequence[str] = (), rsd: float
 
 
 def numeric_profile(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
-    """min, max, mean, exact median, sample std, zeros, negatives per numeric column."""
+    """min, max, mean, exact median, sample std, zeros, negatives per numeric column.
+
+    One long-form aggregate grouped by column (NaN as null), plus the exact
+    median from the distributed rank computation.
+    """
     names = C.numeric_columns(df, exclude)
-    medians = exact_quantiles(df, names, [0.5])
-    aggs = []
-    for i, n in enumerate(names):
-        v = C.as_double(df, n)
-        aggs += [F.min(v).alias(f"min__{i}"), F.max(v).alias(f"max__{i}"), F.avg(v).alias(f"mean__{i}"),
-                 F.stddev_samp(v).alias(f"std__{i}"), F.count_if(v == 0).alias(f"zeros__{i}"),
-                 F.count_if(v < 0).alias(f"neg__{i}")]
     schema = ("column_name string, min double, max double, mean double, median double, std double, "
               "zeros bigint, negatives bigint")
     if not names:
         return df.sparkSession.createDataFrame([], schema)
-    stats = df.agg(*aggs)
-    structs = [F.struct(
-        F.lit(n).alias("column_name"), F.col(f"min__{i}").alias("min"), F.col(f"max__{i}").alias("max"),
-        F.col(f"mean__{i}").alias("mean"),
-        F.lit(medians.get(n, {}).get(0.5)).cast("double").alias("median"),
-        F.col(f"std__{i}").alias("std"), F.col(f"zeros__{i}").cast("long").alias("zeros"),
-        F.col(f"neg__{i}").cast("long").alias("negatives"),
-    ) for i, n in enumerate(names)]
-    return rows_of(stats, structs, schema)
+    medians = exact_quantiles(df, names, [0.5])
+    long = C.long_form(df, names, "double")
+    v = F.col("value")
+    stats = long.groupBy("column_name").agg(
+        F.min(v).alias("min"), F.max(v).alias("max"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+        F.count_if(v == 0).cast("long").alias("zeros"), F.count_if(v < 0).cast("long").alias("negatives"))
+    med = df.sparkSession.createDataFrame([(n, medians.get(n, {}).get(0.5)) for n in names],
+                                          "column_name string, median double")
+    return med.join(stats, "column_name", "left").select(
+        "column_name", "min", "max", "mean", "median", "std",
+        F.coalesce("zeros", F.lit(0)).cast("long").alias("zeros"),
+        F.coalesce("negatives", F.lit(0)).cast("long").alias("negatives"))
 
 
 def numeric_profile_approx(df: DataFrame, exclude: Sequence[str] = (), accuracy: int = 10000) -> DataFrame:
