@@ -188,3 +188,23 @@ def infer_types(df: DataFrame, exclude: Sequence[str] = (), tokens: Sequence[str
         structs.append(F.struct(F.lit(n).alias("column_name"), t.alias("inferred_type"),
                                 F.col(f"miss__{i}").cast("long").alias("missing_count")))
     return rows_of(stats, structs, "column_name string, inferred_type string, missing_count bigint")
+
+
+def apply_load_types(df: DataFrame, exclude: Sequence[str] = (), tokens: Sequence[str] = C.NULL_TOKENS) -> DataFrame:
+    """Type a raw text table as a CSV loader would: null tokens become null and
+    each text column is cast to its inferred bigint, double or boolean type."""
+    inferred = {r["column_name"]: r["inferred_type"] for r in infer_types(df, exclude, tokens).collect()}
+    toks = list(tokens)
+    out = []
+    for f in df.schema.fields:
+        t = inferred.get(f.name)
+        if t is None:
+            out.append(C.col(f.name))
+            continue
+        v = F.when(~C.col(f.name).isin(toks), C.col(f.name))
+        if t == "boolean":
+            v = F.lower(v) == "true"
+        elif t != "string":
+            v = v.cast(t)
+        out.append(v.alias(f.name))
+    return df.select(*out)

@@ -36,3 +36,61 @@ def read_written_csv(spark: SparkSession, path: str) -> DataFrame:
             .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False).option("nullValue", READ_NULL_MARKER)
             .option("mode", "FAILFAST").csv(path))
+
+
+# Java charset names for the detected encodings.
+SPARK_CHARSETS = {"utf-8": "UTF-8", "utf-8-sig": "UTF-8", "utf-16": "UTF-16", "iso-8859-1": "ISO-8859-1"}
+CORRUPT = "_corrupt_record"
+
+
+def _fields_outside_quotes(raw, delimiter: str):
+    from pyspark.sql import functions as F
+
+    unquoted = F.regexp_replace(raw, r'"[^"]*"', "")
+    return F.size(F.split(F.regexp_replace(unquoted, r"[\r\n]+$", ""), "\\Q" + delimiter + "\\E"))
+
+
+def read_csv(spark: SparkSession, path: str, sep: str | None = None, encoding: str | None = None,
+             pattern: str = "*.csv") -> DataFrame:
+    """Read a folder of headered CSV files of one table, every column as text.
+
+    Each file's encoding and delimiter are detected (unless given) from its
+    own bytes; files sharing a dialect are read together by Spark's CSV
+    reader (``multiLine`` for quoted line ends) and the groups are unioned by
+    column name.  Rows with more fields than the header are dropped; shorter
+    rows are padded with nulls.  Null tokens stay text (see ``infer_types``).
+    """
+    from pyspark.sql import functions as F
+
+    from tableaudit.sources.uploads import detect_delimiters, detect_encodings, read_upload_folder
+
+    files = read_upload_folder(spark, path, pattern)
+    dialect = files.select("path")
+    if encoding is None:
+        dialect = dialect.join(detect_encodings(files).select("path", "encoding"), "path")
+    else:
+        dialect = dialect.withColumn("encoding", F.lit(encoding))
+    if sep is None:
+        dialect = dialect.join(detect_delimiters(files).select("path", "delimiter"), "path")
+    else:
+        dialect = dialect.withColumn("delimiter", F.lit(sep))
+    groups: dict[tuple[str, str], list[str]] = {}
+    for r in dialect.collect():
+        groups.setdefault((r["encoding"], r["delimiter"]), []).append(r["path"])
+    frames = []
+    for (enc, delim), paths in sorted(groups.items()):
+        reader = (spark.read.option("header", True).option("multiLine", True).option("sep", delim)
+                  .option("encoding", SPARK_CHARSETS.get(enc, enc)).option("quote", '"').option("escape", '"')
+                  .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+                  .option("nullValue", READ_NULL_MARKER).option("mode", "PERMISSIVE"))
+        names = [c.lstrip("\ufeff") for c in reader.csv(paths).columns]
+        schema = ", ".join(f"`{n}` string" for n in names) + f", {CORRUPT} string"
+        df = reader.option("columnNameOfCorruptRecord", CORRUPT).schema(schema).csv(paths)
+        fits = F.col(CORRUPT).isNull() | (_fields_outside_quotes(F.col(CORRUPT), delim) <= len(names))
+        frames.append(df.where(fits).drop(CORRUPT))
+    if not frames:
+        return spark.createDataFrame([], "value string")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

@@ -105,3 +105,22 @@ def test_write_csv_round_trip(spark):
                                         ("3", "a,b", '"q"', "ü€")]
     part_files = [f for f in os.listdir(path) if f.endswith(".csv")]
     assert all(open(os.path.join(path, f), encoding="utf-8").readline().startswith("row_pos,") for f in part_files)
+
+
+def test_read_csv_folder_detects_each_file(spark):
+    from tableaudit.operators.types import apply_load_types
+
+    folder = tempfile.mkdtemp(prefix="csvdir-")
+    rows = [["1", "café", "NA"], ["2", "b,c", "3.5"], ["3", "x", "4"]]
+    body = "id,name,score\n" + "\n".join(",".join(f'"{v}"' if "," in v else v for v in r) for r in rows) + "\n"
+    with open(os.path.join(folder, "a.csv"), "wb") as fh:
+        fh.write(body.encode("utf-8-sig"))
+    with open(os.path.join(folder, "b.csv"), "wb") as fh:
+        fh.write("id;name;score\n4;dé;5\n5;e\n6;f;1;extra\n".encode("iso-8859-1"))
+    df = csv_files.read_csv(spark, folder)
+    assert df.columns == ["id", "name", "score"]
+    got = sorted(tuple(r) for r in df.collect())
+    assert got == [("1", "café", "NA"), ("2", "b,c", "3.5"), ("3", "x", "4"), ("4", "dé", "5"), ("5", "e", None)]
+    typed = apply_load_types(df)
+    assert dict(typed.dtypes) == {"id": "bigint", "name": "string", "score": "double"}
+    assert sorted(r.score for r in typed.collect() if r.score is not None) == [3.5, 4.0, 5.0]
