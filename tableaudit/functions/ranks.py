@@ -44,8 +44,9 @@ def value_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def _bucket_column(vc: DataFrame, rows_per_bucket: int) -> Column:
     """Bucket index per row from approximate edges collected per column."""
-    sizes = vc.groupBy("column_name").agg(F.count(F.lit(1)).alias("d")).collect()
-    wide = {r["column_name"]: r["d"] for r in sizes if r["d"] > rows_per_bucket}
+    sizes = (vc.groupBy("column_name").agg(F.count(F.lit(1)).alias("d"))
+             .where(F.col("d") > rows_per_bucket).collect())
+    wide = {r["column_name"]: r["d"] for r in sizes}
     if not wide:
         return F.lit(0)
     grids = (vc.where(F.col("column_name").isin(list(wide)))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from tableaudit.functions import columns as C
+from tableaudit.functions.ranks import quantiles_from_counts
 from tableaudit.operators.forest import IsolationForest, _grow, average_path_length
 from tableaudit.operators.inconsistencies import PADDED_RE, SPECIAL_RE
 from tableaudit.operators.score import ScoreRules, grade, _stepped
@@ -128,12 +128,18 @@ def clean_cells(c: DataFrame, types: DataFrame) -> DataFrame:
 
     typed = c.join(types.select("path", "column_no", "numeric"), ["path", "column_no"])
     x = F.when(F.col("numeric"), F.trim(F.col("value")).cast("double"))
-    stats = typed.where(F.col("numeric")).groupBy("path", "column_no").agg(
-        F.percentile(x, [0.25, 0.5, 0.75]).alias("q"))
-    vc = typed.where(~F.col("numeric") & F.col("value").isNotNull()).groupBy("path", "column_no", "value").agg(
+    key = F.concat_ws("\u0001", F.col("path"), F.col("column_no").cast("string"))
+    vc = (typed.where(F.col("numeric")).select(key.alias("column_name"), x.alias("value"))
+          .where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt")))
+    q = quantiles_from_counts(vc, [0.25, 0.5, 0.75])
+    stats = q.groupBy("column_name").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("p", "value"))), lambda s: s["value"]).alias("q")).select(
+        F.split("column_name", "\u0001")[0].alias("path"),
+        F.split("column_name", "\u0001")[1].cast("int").alias("column_no"), "q")
+    tc = typed.where(~F.col("numeric") & F.col("value").isNotNull()).groupBy("path", "column_no", "value").agg(
         F.count(F.lit(1)).alias("cnt"))
     w = W.partitionBy("path", "column_no").orderBy(F.desc("cnt"), F.asc("value"))
-    modes = vc.withColumn("rn", F.row_number().over(w)).where("rn = 1").select(
+    modes = tc.withColumn("rn", F.row_number().over(w)).where("rn = 1").select(
         "path", "column_no", F.col("value").alias("mode"))
     j = typed.join(stats, ["path", "column_no"], "left").join(modes, ["path", "column_no"], "left")
     q1, med, q3 = F.col("q")[0], F.col("q")[1], F.col("q")[2]
