@@ -52,41 +52,85 @@ def text_findings(c: DataFrame, types: DataFrame) -> DataFrame:
         .alias("findings"))
 
 
-def file_anomalies(c: DataFrame, types: DataFrame, trees: int = 100, seed: int = 42,
-                   sample_size: int = 256) -> DataFrame:
-    """Per file: isolation-forest anomalies among complete rows of its numeric columns."""
+def _model_arrays(model: pd.DataFrame, trees: int) -> tuple[int, IsolationForest]:
+    """Node rows of one file's forest as flat arrays."""
+    width = int(model["node"].max()) + 1
+    arr = {k: np.full((trees, width), -1, dtype=np.int64) for k in ("feature", "left", "right", "size")}
+    thr = np.zeros((trees, width))
+    for t, g in model.groupby("tree"):
+        ids = g["node"].to_numpy()
+        for k in arr:
+            arr[k][int(t), ids] = g[k].to_numpy()
+        thr[int(t), ids] = g["threshold"].to_numpy()
+    psi = int(model["psi"].iloc[0])
+    forest = IsolationForest([], psi, arr["feature"], thr, arr["left"], arr["right"],
+                             average_path_length(np.maximum(arr["size"], 0)))
+    return psi, forest
+
+
+def file_anomalies(c: DataFrame, types: DataFrame, trees: int = 100, seed: int = 42, sample_size: int = 256,
+                   pool_factor: int = 2, chunk_rows: int = 100_000, broadcast_files: int = 100_000) -> DataFrame:
+    """Per file: isolation-forest anomalies among complete rows of its numeric columns.
+
+    Each file gets its own forest, built as for a table: a hash-sampled pool
+    of about ``pool_factor x trees x psi`` rows, per-tree samples of ``psi``
+    rows by a second hash, one ``applyInPandas`` group per (file, tree).
+    Scoring runs per (file, chunk of ``chunk_rows`` rows) in a ``cogroup``
+    with that file's nodes, so no task holds a whole large file.
+    """
     num = c.join(types.where("numeric").select("path", "column_no"), ["path", "column_no"], "left_semi").select(
         "path", "record_no", "column_no", F.trim(F.col("value")).cast("double").alias("x"))
-
-    def count(pdf: pd.DataFrame) -> pd.DataFrame:
-        path = pdf["path"].iloc[0]
-        wide = pdf.pivot_table(index="record_no", columns="column_no", values="x", aggfunc="first").dropna()
-        m = len(wide)
-        if m == 0 or wide.shape[1] == 0:
-            return pd.DataFrame({"path": [path], "anomalies": [0]})
-        x = wide.sort_index().to_numpy(dtype=float)
-        psi = min(sample_size, m)
-        depth = int(np.ceil(np.log2(psi))) if psi > 1 else 0
-        feats, thrs, lfts, rgts, sizes = [], [], [], [], []
-        for t in range(trees):
-            rng = np.random.default_rng([seed, t])
-            pick = rng.choice(m, size=psi, replace=False)
-            f, th, lf, rg, sz, _ = _grow(x[pick], rng, depth)
-            feats.append(f)
-            thrs.append(th)
-            lfts.append(lf)
-            rgts.append(rg)
-            sizes.append(sz)
-        width = max(len(f) for f in feats)
-
-        def pad(rows, fill):
-            return np.array([r + [fill] * (width - len(r)) for r in rows])
-
-        model = IsolationForest([], psi, pad(feats, -1), pad(thrs, 0.0), pad(lfts, -1), pad(rgts, -1),
-                                average_path_length(np.maximum(pad(sizes, 0), 0)))
-        return pd.DataFrame({"path": [path], "anomalies": [int((model.score(x) > 0.5).sum())]})
-
-    return num.groupBy("path").applyInPandas(count, "path string, anomalies long")
+    recs = num.groupBy("path", "record_no").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("column_no", "x"))), lambda s: s["x"]).alias("xs"),
+        F.count_if(F.col("x").isNull()).alias("gaps"))
+    rows = recs.where(F.col("gaps") == 0).select("path", "record_no", "xs")
+    sizes = rows.groupBy("path").agg(F.count(F.lit(1)).alias("m"))
+    if sizes.count() <= broadcast_files:
+        sizes = F.broadcast(sizes)
+    rows = rows.join(sizes, "path")
+    psi = F.least(F.lit(sample_size), F.col("m"))
+    key = F.xxhash64(F.col("path"), F.col("record_no"))
+
+    def uniform(tree):
+        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), tree, key), 11).cast("double") / float(2 ** 53)
+
+    pool = rows.where(uniform(F.lit(-1)) < F.least(F.lit(1.0), pool_factor * trees * psi / F.col("m")))
+    pool_size = F.least(F.col("m"), pool_factor * trees * psi)
+    cand = pool.select("*", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
+    cand = cand.withColumn("u", uniform(F.col("tree"))).where(
+        F.col("u") < F.least(F.lit(1.0), 8.0 * psi / pool_size))
+    w = W.partitionBy("path", "tree").orderBy("u", "record_no")
+    sample = cand.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= psi).select(
+        "path", "tree", "u", "record_no", "xs", psi.alias("psi"))
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["u", "record_no"], kind="mergesort")
+        tree, n = int(pdf["tree"].iloc[0]), int(pdf["psi"].iloc[0])
+        x = np.vstack(pdf["xs"].to_numpy()).astype(float)
+        depth = int(np.ceil(np.log2(n))) if n > 1 else 0
+        feat, thr, lft, rgt, size, _ = _grow(x, np.random.default_rng([seed, tree]), depth)
+        return pd.DataFrame({"path": pdf["path"].iloc[0], "tree": tree, "node": np.arange(len(feat)),
+                             "feature": feat, "threshold": thr, "left": lft, "right": rgt, "size": size, "psi": n})
+
+    nodes = sample.groupBy("path", "tree").applyInPandas(
+        fit, "path string, tree int, node int, feature int, threshold double, left int, right int, size long, "
+             "psi long")
+    chunks = sizes.select("path", F.explode(F.sequence(F.lit(0), F.greatest(
+        F.lit(0), F.ceil(F.col("m") / chunk_rows).cast("int") - 1))).alias("chunk"))
+    models = nodes.join(chunks, "path")
+    n_chunks = F.greatest(F.lit(1), F.ceil(F.col("m") / chunk_rows).cast("int"))
+    scored_rows = rows.select("path", F.pmod(key, n_chunks).cast("int").alias("chunk"), "xs")
+
+    def score(pdf: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        if len(pdf) == 0 or len(model) == 0:
+            return pd.DataFrame({"path": pd.Series(dtype=str), "anomalies": pd.Series(dtype="int64")})
+        _, forest = _model_arrays(model, trees)
+        x = np.vstack(pdf["xs"].to_numpy()).astype(float)
+        return pd.DataFrame({"path": [pdf["path"].iloc[0]], "anomalies": [int((forest.score(x) > 0.5).sum())]})
+
+    per_chunk = scored_rows.groupBy("path", "chunk").cogroup(models.groupBy("path", "chunk")).applyInPandas(
+        score, "path string, anomalies long")
+    return per_chunk.groupBy("path").agg(F.sum("anomalies").alias("anomalies"))
 
 
 def upload_scores(files: DataFrame, rules: ScoreRules = ScoreRules()) -> DataFrame:

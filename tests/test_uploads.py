@@ -124,3 +124,21 @@ def test_read_csv_folder_detects_each_file(spark):
     typed = apply_load_types(df)
     assert dict(typed.dtypes) == {"id": "bigint", "name": "string", "score": "double"}
     assert sorted(r.score for r in typed.collect() if r.score is not None) == [3.5, 4.0, 5.0]
+
+
+def test_per_file_anomalies_independent_of_chunking(spark):
+    import random
+
+    from tableaudit.plans.upload_reports import column_types, file_anomalies
+
+    rnd = random.Random(11)
+    lines = ["x,y,label"] + [f"{rnd.gauss(0, 1):.4f},{rnd.gauss(0, 1):.4f},a" for _ in range(600)]
+    lines += [f"{40 + j},{-40 - j},b" for j in range(4)]
+    files = files_frame(spark, [("big.csv", ("\n".join(lines) + "\n").encode()),
+                                ("text.csv", b"a,b\nx,y\n")])
+    c = uploads.read_uploaded_csv(files)
+    types = column_types(c)
+    one = {r.path: r.anomalies for r in file_anomalies(c, types).collect()}
+    many = {r.path: r.anomalies for r in file_anomalies(c, types, chunk_rows=50).collect()}
+    assert one == many
+    assert 4 <= one["big.csv"] < 100 and "text.csv" not in one
