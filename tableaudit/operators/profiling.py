@@ -221,15 +221,28 @@ def data_size(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
 
 def high_cardinality_strings(df: DataFrame, exclude: Sequence[str] = (), ratio: float = 0.8,
                              minimum: int = 100) -> DataFrame:
-    """String columns with distinct > ratio x n and > minimum."""
+    """String columns with distinct > ratio x n and > minimum, counted exactly.
+
+    A HyperLogLog pass first drops columns that are far below the bar (its
+    estimate is within a few percent); only the rest are counted exactly.
+    """
     names = C.string_columns(df, exclude)
-    stats = column_stats(df, names)
+    schema = "column_name string, unique_count bigint, cardinality_ratio double"
+    if not names:
+        return df.sparkSession.createDataFrame([], schema)
+    est = df.agg(F.count(F.lit(1)).alias("n"),
+                 *[F.approx_count_distinct(C.col(n), 0.02).alias(f"e{i}") for i, n in enumerate(names)]).collect()[0]
+    bar = max(ratio * est["n"], minimum)
+    maybe = [n for i, n in enumerate(names) if est[f"e{i}"] >= 0.8 * bar]
+    if not maybe:
+        return df.sparkSession.createDataFrame([], schema)
+    stats = column_stats(df, maybe)
     structs = [F.struct(F.lit(n).alias("column_name"), F.col(f"dist__{i}").cast("long").alias("unique_count"),
                         F.round(F.try_divide(F.col(f"dist__{i}").cast("double"), F.col("n").cast("double")), 2)
                         .alias("cardinality_ratio"),
                         ((F.col(f"dist__{i}") > ratio * F.col("n")) & (F.col(f"dist__{i}") > minimum)).alias("ok"))
-               for i, n in enumerate(names)]
-    out = rows_of(stats, structs, "column_name string, unique_count bigint, cardinality_ratio double, ok boolean")
+               for i, n in enumerate(maybe)]
+    out = rows_of(stats, structs, schema + ", ok boolean")
     return out.where("ok").select("column_name", "unique_count", "cardinality_ratio")
 
 
