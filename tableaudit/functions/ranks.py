@@ -66,15 +66,18 @@ def _bucket_column(vc: DataFrame, rows_per_bucket: int) -> Column:
     return expr.otherwise(F.lit(0))
 
 
-def cumulative(vc: DataFrame, count_cols: Sequence[str], rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def cumulative(vc: DataFrame, count_cols: Sequence[str], rows_per_bucket: int = ROWS_PER_BUCKET,
+               small: bool = False) -> DataFrame:
     """Add running totals over value order within each column.
 
     For each count column ``c`` the result has ``cum_c`` (sum of ``c`` over
     values <= this one) and ``total_c`` (column total), plus ``next_value``,
     the next larger distinct value of the column (null for the largest).
-    ``vc`` must hold one row per ``(column_name, value)``.
+    ``vc`` must hold one row per ``(column_name, value)``.  ``small`` says the
+    caller already knows no column has more than ``rows_per_bucket`` distinct
+    values, which skips the size probe.
     """
-    vc = vc.withColumn("bucket", _bucket_column(vc, rows_per_bucket))
+    vc = vc.withColumn("bucket", F.lit(0) if small else _bucket_column(vc, rows_per_bucket))
     per_bucket = vc.groupBy("column_name", "bucket").agg(
         *[F.sum(c).alias(f"btot_{c}") for c in count_cols],
         F.min("value").alias("bucket_first"))
@@ -97,9 +100,9 @@ def cumulative(vc: DataFrame, count_cols: Sequence[str], rows_per_bucket: int =
 
 
 def quantiles_from_counts(vc: DataFrame, probs: Sequence[float],
-                          rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                          rows_per_bucket: int = ROWS_PER_BUCKET, small: bool = False) -> DataFrame:
     """(column_name, p, value, m): linear-interpolated quantiles per column."""
-    cum = cumulative(vc, ["cnt"], rows_per_bucket)
+    cum = cumulative(vc, ["cnt"], rows_per_bucket, small)
     m = F.col("total_cnt")
     targets = []
     for i, p in enumerate(probs):
@@ -146,16 +149,26 @@ def exact_quantiles(df: DataFrame, names: Sequence[str], probs: Sequence[float],
     return out
 
 
-def fences(df: DataFrame, names: Sequence[str], k: float = 1.5, min_values: int = 4) -> dict[str, tuple]:
+def fits_one_bucket(df: DataFrame, names: Sequence[str], rows_per_bucket: int = ROWS_PER_BUCKET) -> bool:
+    """True when no column of ``names`` has more than ``rows_per_bucket`` distinct values."""
+    if not names:
+        return True
+    big = value_counts(df, names).groupBy("column_name").count().where(F.col("count") > rows_per_bucket)
+    return big.limit(1).count() == 0
+
+
+def fences(df: DataFrame, names: Sequence[str], k: float = 1.5, min_values: int = 4,
+           small: bool = False) -> dict[str, tuple]:
     """IQR fences per column as {column: (q1, q3, lower, upper)}.
 
     Columns with fewer than ``min_values`` values get ``(None,) * 4``.
+    ``small`` skips the bucket size probe (see ``cumulative``).
     """
     if not names:
         return {}
     vc = value_counts(df, names).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        q = quantiles_from_counts(vc, [0.25, 0.75]).collect()
+        q = quantiles_from_counts(vc, [0.25, 0.75], small=small).collect()
     finally:
         vc.unpersist()
     got: dict[str, dict] = {}

@@ -20,7 +20,7 @@ from pyspark.sql import Window as W
 
 from tableaudit.functions import columns as C
 from tableaudit.functions.lineage import cut_lineage
-from tableaudit.functions.ranks import exact_quantiles, fences
+from tableaudit.functions.ranks import exact_quantiles, fences, fits_one_bucket
 from tableaudit.operators.types import parse_with, strip_ws
 
 INT64_MIN = -(2 ** 63)
@@ -270,8 +270,11 @@ def remove_outliers(df: DataFrame, columns: Sequence[str], checkpoint_every: int
     ``checkpoint_every`` > 0 the lineage is cut every that many columns.
     """
     out = df
+    # Surviving rows never hold more distinct values than the input, so one
+    # size probe on the input serves every step.
+    small = fits_one_bucket(df, list(columns))
     for i, n in enumerate(columns):
-        lo, hi = fences(out, [n], min_values=1)[n][2:]
+        lo, hi = fences(out, [n], min_values=1, small=small)[n][2:]
         v = C.as_double(out, n)
         keep = F.lit(False) if lo is None else (v >= F.lit(lo)) & (v <= F.lit(hi))
         out = out.where(keep)
