@@ -82,11 +82,12 @@ def detect_encodings(files: DataFrame) -> DataFrame:
 
 
 def decode_bytes(raw: bytes, encoding: str) -> str:
-    """Decode with the detected encoding; on failure, UTF-8 dropping bad bytes."""
+    """Decode with the detected encoding; on failure, UTF-8 dropping bad bytes
+    (and a leading byte-order mark)."""
     try:
         return raw.decode(encoding)
     except (UnicodeDecodeError, LookupError):
-        return raw.decode("utf-8", errors="ignore")
+        return raw.decode("utf-8-sig", errors="ignore")
 
 
 def decoded_prefix(raw: bytes, encoding: str, chars: int) -> str:

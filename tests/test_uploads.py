@@ -142,3 +142,10 @@ def test_per_file_anomalies_independent_of_chunking(spark):
     many = {r.path: r.anomalies for r in file_anomalies(c, types, chunk_rows=50).collect()}
     assert one == many
     assert 4 <= one["big.csv"] < 100 and "text.csv" not in one
+
+
+def test_bad_bytes_after_a_bom_are_dropped_with_the_bom(spark):
+    raw = b"\xef\xbb\xbfname\nab\xffc\n"
+    files = files_frame(spark, [("sig.csv", raw)])
+    cells = uploads.read_uploaded_csv(files).collect()
+    assert [(r.column_name, r.value) for r in cells] == [("name", "abc")]
