@@ -177,8 +177,7 @@ def datetime_profile(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
     structs = []
     for i, n in enumerate(names):
         lo, hi = F.col(f"lo__{i}"), F.col(f"hi__{i}")
-        secs = F.unix_micros(hi.cast("timestamp")) - F.unix_micros(lo.cast("timestamp"))
-        days = F.coalesce(F.floor(secs / F.lit(86_400_000_000)), F.lit(0)).cast("long")
+        days = F.coalesce(F.timestamp_diff("DAY", lo, hi), F.lit(0)).cast("long")
         structs.append(F.struct(F.lit(n).alias("column_name"), lo.alias("min_date"), hi.alias("max_date"),
                                 days.alias("date_range_days")))
     return rows_of(stats, structs, schema)

@@ -63,24 +63,47 @@ def mixed_types(df: DataFrame, exclude: Sequence[str] = (), tokens: Sequence[str
             .select("column_name", "kind", F.col("value_count").cast("long")))
 
 
-def _format_regex(fmt: str) -> str:
-    body = fmt.replace("yyyy", "[0-9]{4}").replace("MM", "[0-9]{2}").replace("dd", "[0-9]{2}")
-    return rf"^{body}( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?$"
+def _format_fields(fmt: str) -> tuple[str, dict[str, int]]:
+    """Anchored regex for ``fmt`` with an optional ' HH:mm:ss', and the group of each field."""
+    regex, groups, i = "^", {}, 0
+    while i < len(fmt):
+        for token, width in (("yyyy", 4), ("MM", 2), ("dd", 2)):
+            if fmt.startswith(token, i):
+                regex += f"([0-9]{{{width}}})"
+                groups[token] = len(groups) + 1
+                i += len(token)
+                break
+        else:
+            regex += "\\" + fmt[i]
+            i += 1
+    base = len(groups)
+    groups.update({"HH": base + 1, "mm": base + 2, "ss": base + 3})
+    return regex + "(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$", groups
 
 
-def parses_as(v: Column, fmt: str) -> Column:
-    """True when ``v`` is a valid calendar date (optionally with time) in ``fmt``."""
-    with_time = F.try_to_timestamp(v, F.lit(fmt + " HH:mm:ss"))
-    date_only = F.try_to_timestamp(v, F.lit(fmt))
-    ok = F.when(F.length(v) > 10, with_time.isNotNull()).otherwise(date_only.isNotNull())
-    return v.rlike(_format_regex(fmt)) & F.coalesce(ok, F.lit(False))
+def parse_with(v: Column, fmt: str) -> Column:
+    """``v`` read as a wall-clock timestamp in ``fmt`` (optional time), or null.
 
+    Fields are taken with a regex and assembled by ``try_make_timestamp_ntz``,
+    so an impossible calendar date or time gives null and the result does not
+    depend on the session time zone.
+    """
+    regex, g = _format_fields(fmt)
 
-def parse_with(v: Column, fmt: str) -> Column:
-    """``v`` parsed with ``fmt`` (optional time) as timestamp_ntz, null when it does not fit."""
-    ts = F.when(F.length(v) > 10, F.try_to_timestamp(v, F.lit(fmt + " HH:mm:ss"))).otherwise(
-        F.try_to_timestamp(v, F.lit(fmt)))
-    return F.when(v.rlike(_format_regex(fmt)), ts.cast("timestamp_ntz"))
+    def field(name: str, default: int | None = None) -> Column:
+        raw = F.regexp_extract(v, regex, g[name])
+        if default is not None:
+            raw = F.when(raw == "", F.lit(str(default))).otherwise(raw)
+        return raw.try_cast("int")
+
+    sec = field("ss", 0)
+    ts = F.try_make_timestamp_ntz(field("yyyy"), field("MM"), field("dd"), field("HH", 0), field("mm", 0), sec)
+    return F.when(v.rlike(regex) & (sec < 60), ts)
+
+
+def parses_as(v: Column, fmt: str) -> Column:
+    """True when ``v`` is a valid calendar date (optionally with time) in ``fmt``."""
+    return F.coalesce(parse_with(v, fmt).isNotNull(), F.lit(False))
 
 
 def date_candidates(df: DataFrame, order_by: str, exclude: Sequence[str] = (), sample: int = 100) -> DataFrame:

@@ -185,3 +185,19 @@ def test_degenerate_tables(spark):
     prof = {r.column_name: r for r in profiling.column_profile(one, ["pos"]).collect()}
     assert prof["f"].null_count == 1 and prof["a.b"].unique_values == 1
     assert duplicates.duplicate_summary(empty, ["pos"]).collect()[0].duplicate_percent == 0.0
+
+
+def test_dates_do_not_depend_on_the_session_time_zone(spark):
+    from tableaudit.operators.types import parse_with
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2025-03-09 02:30:00",), ("2025-02-30",), ("2025-03-09",), ("2025-03-09 24:00:00",),
+                                    ("2025-3-09",), ("2025-03-09T01:00:00",)], "v string")
+        got = [r.t for r in df.select(parse_with(F.col("v"), "yyyy-MM-dd").alias("t")).collect()]
+        assert got == [dt.datetime(2025, 3, 9, 2, 30), None, dt.datetime(2025, 3, 9), None, None, None]
+        ts = spark.createDataFrame([(dt.datetime(2026, 1, 1), ), (dt.datetime(2026, 6, 30, 23, 45),)], "t timestamp_ntz")
+        assert profiling.datetime_profile(ts).collect()[0].date_range_days == 180
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
