@@ -46,6 +46,7 @@ def test_encodings_decode_to_the_same_text(spark):
 
 
 def test_cut_character_and_late_bad_bytes_stay_utf8(spark):
+    # made-up files with deliberately invalid bytes
     cut = b"x" * 9999 + "é".encode()  # the two-byte character straddles byte 10,000
     late = b"y" * 10000 + b"\xff"
     bad = b"\xff" + b"z" * 20
@@ -145,6 +146,7 @@ def test_per_file_anomalies_independent_of_chunking(spark):
 
 
 def test_bad_bytes_after_a_bom_are_dropped_with_the_bom(spark):
+    # made-up file: a byte-order mark, then a deliberately invalid byte
     raw = b"\xef\xbb\xbfname\nab\xffc\n"
     files = files_frame(spark, [("sig.csv", raw)])
     cells = uploads.read_uploaded_csv(files).collect()
