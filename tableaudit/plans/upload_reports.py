@@ -133,9 +133,13 @@ def file_anomalies(c: DataFrame, types: DataFrame, trees: int = 100, seed: int =
     return per_chunk.groupBy("path").agg(F.sum("anomalies").alias("anomalies"))
 
 
-def upload_scores(files: DataFrame, rules: ScoreRules = ScoreRules()) -> DataFrame:
-    """Score and grade of every uploaded file, with the four penalties and the audit numbers."""
-    parsed = parse_uploads(files).persist(StorageLevel.MEMORY_AND_DISK)
+def upload_scores(files: DataFrame, rules: ScoreRules = ScoreRules(), parsed: DataFrame | None = None) -> DataFrame:
+    """Score and grade of every uploaded file, with the four penalties and the audit numbers.
+
+    ``parsed`` reuses rows of ``parse_uploads(files)`` already persisted by the caller.
+    """
+    if parsed is None:
+        parsed = parse_uploads(files).persist(StorageLevel.MEMORY_AND_DISK)
     c = cells(parsed)
     types = column_types(c)
     audit = audit_parsed(parsed)
@@ -227,20 +231,26 @@ def cleaned_csv_lines(cleaned: DataFrame, delimiters: DataFrame) -> DataFrame:
     return header.unionByName(body)
 
 
-def write_cleaned_uploads(files: DataFrame, folder: str) -> DataFrame:
+def write_cleaned_uploads(files: DataFrame, folder: str, parsed: DataFrame | None = None) -> DataFrame:
     """Clean every uploaded file and write it as CSV text, one folder per file.
 
-    Returns (path, rows_before, rows_after, cleaned_folder).
+    A folder's part files, read in name order, give the header line and then
+    the records in file order.  Returns (path, rows_before, rows_after,
+    cleaned_folder).
     """
     from tableaudit.sources.uploads import detect_delimiters
 
-    parsed = parse_uploads(files).persist(StorageLevel.MEMORY_AND_DISK)
+    if parsed is None:
+        parsed = parse_uploads(files).persist(StorageLevel.MEMORY_AND_DISK)
     c = cells(parsed)
     types = column_types(c)
     cleaned = clean_cells(c, types).persist(StorageLevel.MEMORY_AND_DISK)
     lines = cleaned_csv_lines(cleaned, detect_delimiters(files))
     file_id = F.sha2(F.col("path"), 256).substr(1, 16)
-    (lines.withColumn("file_id", file_id).repartition("file_id").sortWithinPartitions("file_id", "line_no")
+    # Range partitioning on (file, line) keeps each part file's lines in order
+    # and splits a very large file over several consecutive part files.
+    (lines.withColumn("file_id", file_id).repartitionByRange("file_id", "line_no")
+     .sortWithinPartitions("file_id", "line_no")
      .select("file_id", "line").write.mode("overwrite").partitionBy("file_id").text(folder))
     before = audit_parsed(parsed).select("path", F.col("rows").alias("rows_before"))
     after = cleaned.groupBy("path").agg(F.count_distinct("record_no").alias("rows_after"))
