@@ -14,11 +14,12 @@ import sys
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from tableaudit.functions.lineage import cut_lineage
 from tableaudit.functions.ranks import quantiles_from_counts
 from tableaudit.operators.forest import IsolationForest, _grow, average_path_length
 from tableaudit.operators.inconsistencies import PADDED_RE, SPECIAL_RE
@@ -136,10 +137,10 @@ def file_anomalies(c: DataFrame, types: DataFrame, trees: int = 100, seed: int =
 def upload_scores(files: DataFrame, rules: ScoreRules = ScoreRules(), parsed: DataFrame | None = None) -> DataFrame:
     """Score and grade of every uploaded file, with the four penalties and the audit numbers.
 
-    ``parsed`` reuses rows of ``parse_uploads(files)`` already persisted by the caller.
+    ``parsed`` reuses rows of ``parse_uploads(files)`` the caller already materialized.
     """
     if parsed is None:
-        parsed = parse_uploads(files).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = cut_lineage(parse_uploads(files))
     c = cells(parsed)
     types = column_types(c)
     audit = audit_parsed(parsed)
@@ -241,10 +242,10 @@ def write_cleaned_uploads(files: DataFrame, folder: str, parsed: DataFrame | Non
     from tableaudit.sources.uploads import detect_delimiters
 
     if parsed is None:
-        parsed = parse_uploads(files).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = cut_lineage(parse_uploads(files))
     c = cells(parsed)
     types = column_types(c)
-    cleaned = clean_cells(c, types).persist(StorageLevel.MEMORY_AND_DISK)
+    cleaned = cut_lineage(clean_cells(c, types))
     lines = cleaned_csv_lines(cleaned, detect_delimiters(files))
     file_id = F.sha2(F.col("path"), 256).substr(1, 16)
     # Range partitioning on (file, line) keeps each part file's lines in order
