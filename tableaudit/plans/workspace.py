@@ -21,9 +21,8 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if spark.sparkContext.master.startswith("local"):
         root = tempfile.mkdtemp(prefix="tableaudit-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
-        return root
+        return spark.sparkContext.getCheckpointDir() or root
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
