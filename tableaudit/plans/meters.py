@@ -110,3 +110,10 @@ def remove_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     df = _meters(spark, data_dir)
     names = _outlier_columns(df)
     return cleaning.remove_outliers(df, names).select(ROW_POS, *[C.col(n) for n in names])
+
+
+def meter_quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of the meter readings, the largest table."""
+    from tableaudit.operators.score import quality_score
+
+    return quality_score(_meters(spark, data_dir), ROW_POS)

@@ -253,3 +253,18 @@ def test_clean_job_writes_a_table(spark, sf001):
     assert "_is_duplicate" in out.columns
     assert dict(out.dtypes)["checkin_date"] == "timestamp_ntz"
     assert os.path.isdir(os.path.dirname(out.inputFiles()[0].removeprefix("file:")))
+
+
+def test_contact_export_typing_score_and_clean_export(spark, sf001):
+    from tableaudit.operators.types import infer_types
+
+    raw = read_table(spark, sf001, "contacts_raw")
+    inferred = {r.column_name: r.inferred_type for r in infer_types(raw, ["row_pos"]).collect()}
+    typed = contacts_io.typed_contacts(spark, sf001)
+    for name, t in inferred.items():
+        assert dict(typed.dtypes)[name] == t
+    score = contacts_io.contacts_quality_score(spark, sf001).collect()[0]
+    assert 0 <= score.score <= 100
+    out = contacts_io.contacts_clean_export(spark, sf001).collect()[0]
+    assert out.rows_after == out.rows_before == raw.count()
+    assert out.path.endswith("contacts_raw_cleaned")
