@@ -11,7 +11,8 @@ column with billions of values.  Instead we:
    balance, never the result);
 3. run the ordered running sum inside ``(column_name, bucket)`` windows and add
    the bucket's carry-in from a small per-bucket table that is broadcast (its
-   size is bounded by columns x ``max_buckets``).
+   size is bounded by columns x ``MAX_BUCKETS``); a value finds its bucket by
+   binary search over the edges.
 
 From the running counts, linear-interpolated quantiles and empirical
 distribution functions are exact.
@@ -32,10 +33,31 @@ from tableaudit.functions.columns import long_form
 # Distinct values handled by one bucket window; more means more buckets.
 ROWS_PER_BUCKET = 2_000_000
 # Upper bound on buckets per column, which bounds the broadcast carry-in table.
-MAX_BUCKETS = 1024
+MAX_BUCKETS = 4096
 _GRID = [i / MAX_BUCKETS for i in range(1, MAX_BUCKETS)]
 
 
+def edges_at_or_below(value: Column, edges: Sequence[float]) -> Column:
+    """How many of the sorted ``edges`` are <= ``value``: a binary search of
+    ceil(log2(len + 1)) steps, so bucketing costs O(log buckets) per row."""
+    n = len(edges)
+    if n == 0:
+        return F.lit(0)
+    arr = F.array(*[F.lit(float(e)) for e in edges])
+    steps = max(1, math.ceil(math.log2(n + 1)))
+
+    def step(acc, _):
+        lo, hi = acc["lo"], acc["hi"]
+        mid = F.floor((lo + hi) / 2).cast("int")
+        right = F.element_at(arr, mid + 1) <= value
+        return (F.when(lo >= hi, acc)
+                .when(right, F.struct((mid + 1).alias("lo"), hi.alias("hi")))
+                .otherwise(F.struct(lo.alias("lo"), mid.alias("hi"))))
+
+    start = F.struct(F.lit(0).alias("lo"), F.lit(n).alias("hi"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step)["lo"]
+
+
 def value_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """(column_name, value double, cnt) over the non-null numeric values."""
     long = long_form(df, names, "double").where(F.col("value").isNotNull())
@@ -59,8 +81,7 @@ def _bucket_column(vc: DataFrame, rows_per_bucket: int) -> Column:
         step = len(_GRID) / n_buckets
         edges = sorted({r["grid"][min(len(_GRID) - 1, int(round(i * step)) - 1)]
                         for i in range(1, n_buckets)})
-        arr = F.array(*[F.lit(float(e)) for e in edges])
-        idx = F.size(F.filter(arr, lambda e: e <= F.col("value")))
+        idx = edges_at_or_below(F.col("value"), edges)
         cond = F.col("column_name") == r["column_name"]
         expr = F.when(cond, idx) if expr is None else expr.when(cond, idx)
     return expr.otherwise(F.lit(0))

@@ -20,7 +20,7 @@ from pyspark.sql import Window as W
 
 from tableaudit.functions import columns as C
 from tableaudit.functions.lineage import cut_lineage
-from tableaudit.functions.ranks import exact_quantiles, fences, fits_one_bucket
+from tableaudit.functions.ranks import edges_at_or_below, exact_quantiles, fences, fits_one_bucket
 from tableaudit.operators.types import parse_with, strip_ws
 
 INT64_MIN = -(2 ** 63)
@@ -74,16 +74,21 @@ def impute_numeric(df: DataFrame, exclude: Sequence[str] = (), strategy: str = "
     return apply_numeric_fills(df, numeric_fills(df, C.numeric_columns(df, exclude), strategy))
 
 
+# Upper bound on position ranges for ordered fills; the per-range carry table
+# that is broadcast has at most this many rows.
+MAX_POSITION_BUCKETS = 65536
+
+
 def _position_buckets(df: DataFrame, order_by: str, rows_per_bucket: int) -> Column:
     """Bucket index from approximate quantile edges of the (unique) row position."""
     n = df.count()
-    buckets = min(4096, math.ceil(n / rows_per_bucket)) if n else 1
+    buckets = min(MAX_POSITION_BUCKETS, math.ceil(n / rows_per_bucket)) if n else 1
     if buckets <= 1:
         return F.lit(0)
     probs = [i / buckets for i in range(1, buckets)]
-    edges = df.agg(F.percentile_approx(C.col(order_by), probs, 10000).alias("e")).collect()[0]["e"]
-    arr = F.array(*[F.lit(e) for e in sorted(set(edges))])
-    return F.size(F.filter(arr, lambda e: e <= C.col(order_by)))
+    accuracy = max(10000, 4 * buckets)
+    edges = df.agg(F.percentile_approx(C.col(order_by), probs, accuracy).alias("e")).collect()[0]["e"]
+    return edges_at_or_below(C.col(order_by).cast("double"), sorted(set(edges)))
 
 
 def impute_temporal(df: DataFrame, order_by: str, exclude: Sequence[str] = (),

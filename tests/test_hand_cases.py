@@ -201,3 +201,17 @@ def test_dates_do_not_depend_on_the_session_time_zone(spark):
         assert profiling.datetime_profile(ts).collect()[0].date_range_days == 180
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_binary_search_bucketing_matches_a_linear_count(spark):
+    import random
+
+    from tableaudit.functions.ranks import edges_at_or_below
+
+    rnd = random.Random(5)
+    for n_edges in (1, 2, 3, 7, 64, 100):
+        edges = sorted({round(rnd.uniform(-50, 50), 1) for _ in range(n_edges)})
+        vals = [round(rnd.uniform(-60, 60), 1) for _ in range(200)] + edges
+        df = spark.createDataFrame([(v,) for v in vals], "v double")
+        got = [r.b for r in df.select(edges_at_or_below(F.col("v"), edges).alias("b")).collect()]
+        assert got == [sum(1 for e in edges if e <= v) for v in vals]
