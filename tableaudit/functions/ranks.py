@@ -120,10 +120,29 @@ def cumulative(vc: DataFrame, count_cols: Sequence[str], rows_per_bucket: int =
         F.coalesce(F.lead("value").over(w), F.col("next_bucket_first")).alias("next_value"))
 
 
+def _fits(vc: DataFrame, rows_per_bucket: int) -> bool:
+    big = vc.groupBy("column_name").agg(F.count(F.lit(1)).alias("d")).where(F.col("d") > rows_per_bucket)
+    return big.limit(1).count() == 0
+
+
 def quantiles_from_counts(vc: DataFrame, probs: Sequence[float],
-                          rows_per_bucket: int = ROWS_PER_BUCKET, small: bool = False) -> DataFrame:
-    """(column_name, p, value, m): linear-interpolated quantiles per column."""
-    cum = cumulative(vc, ["cnt"], rows_per_bucket, small)
+                          rows_per_bucket: int = ROWS_PER_BUCKET, small: bool | None = None) -> DataFrame:
+    """(column_name, p, value, m): linear-interpolated quantiles per column.
+
+    When no column has more than ``rows_per_bucket`` distinct values, one
+    ``percentile`` aggregate weighted by the counts does it (its buffer holds at
+    most that many distinct values); otherwise the bucketed running sums are
+    used.  ``small`` passes that knowledge in and skips the size probe.
+    """
+    if small is None:
+        small = _fits(vc, rows_per_bucket)
+    if small:
+        agg = vc.groupBy("column_name").agg(F.percentile(F.col("value"), [float(p) for p in probs], F.col("cnt")).alias("q"),
+                                            F.sum("cnt").alias("m"))
+        p_arr = F.array(*[F.lit(float(p)) for p in probs])
+        return agg.select("column_name", "m", F.posexplode("q").alias("pi", "value")).select(
+            "column_name", F.element_at(p_arr, F.col("pi") + 1).alias("p"), "value", "m")
+    cum = cumulative(vc, ["cnt"], rows_per_bucket)
     m = F.col("total_cnt")
     targets = []
     for i, p in enumerate(probs):
@@ -174,12 +193,11 @@ def fits_one_bucket(df: DataFrame, names: Sequence[str], rows_per_bucket: int =
     """True when no column of ``names`` has more than ``rows_per_bucket`` distinct values."""
     if not names:
         return True
-    big = value_counts(df, names).groupBy("column_name").count().where(F.col("count") > rows_per_bucket)
-    return big.limit(1).count() == 0
+    return _fits(value_counts(df, names), rows_per_bucket)
 
 
 def fences(df: DataFrame, names: Sequence[str], k: float = 1.5, min_values: int = 4,
-           small: bool = False) -> dict[str, tuple]:
+           small: bool | None = None) -> dict[str, tuple]:
     """IQR fences per column as {column: (q1, q3, lower, upper)}.
 
     Columns with fewer than ``min_values`` values get ``(None,) * 4``.
