@@ -6,7 +6,8 @@ from a table of uploads or from a folder with ``read_upload_folder``
 work spreads over files:
 
 * encodings are decided in Spark from the first 10,000 bytes;
-* delimiters are decided in Spark from the first 2,048 decoded characters;
+* delimiters are decided in Spark from the first 2,048 decoded characters,
+  both as per-file expressions (no shuffle, no join back to the contents);
 * records are split by Python's standard ``csv`` module inside
   ``mapInPandas``, one file at a time, because every file has its own
   dialect and CSV quoting is a per-file state machine;
@@ -27,7 +28,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql import Window as W
 
 from tableaudit.functions.columns import NULL_TOKENS
 
@@ -101,36 +101,52 @@ def decoded_sample(content: pd.Series, encoding: pd.Series) -> pd.Series:
     return pd.Series([decoded_prefix(bytes(c), e, DELIMITER_SAMPLE) for c, e in zip(content, encoding)])
 
 
-def detect_delimiters(files: DataFrame) -> DataFrame:
-    """One row per file: the delimiter whose per-line count is steadiest, with its share.
+def _sample_lines(text: F.Column) -> F.Column:
+    """Non-empty lines of the first 2,048 characters with quoted spans removed;
+    the last, cut line is dropped when the text is longer than the sample."""
+    sample = F.substring(text, 1, DELIMITER_SAMPLE)
+    longer = F.length(text) > DELIMITER_SAMPLE
+    lines = F.split(F.regexp_replace(sample, r'"[^"]*"', ""), r"\r\n|\n|\r")
+    lines = F.when(longer & (F.size(lines) > 1), F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
+    return F.filter(lines, lambda x: F.length(x) > 0)
+
+
+def delimiter_of(text: F.Column) -> F.Column:
+    """struct(delimiter, share) for one decoded text, as a per-row expression.
 
     For each candidate, the most frequent per-line count (ties: the larger
     count) and the share of lines having it; the candidate with a non-zero
     modal count and the highest share wins, earlier candidates on ties.
     Without any, the delimiter is ``,`` with a null share.
     """
-    enc = files.select("path", "content", encoding_of(F.col("content")).alias("encoding"))
-    text = enc.select("path", decoded_sample(F.col("content"), F.col("encoding")).alias("t"))
-    sample = F.substring("t", 1, DELIMITER_SAMPLE)
-    longer = F.length("t") > DELIMITER_SAMPLE
-    unquoted = F.regexp_replace(sample, r'"[^"]*"', "")
-    lines = F.split(unquoted, r"\r\n|\n|\r")
-    lines = F.when(longer & (F.size(lines) > 1), F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
-    lines = F.filter(lines, lambda x: F.length(x) > 0)
-    per_line = text.select("path", F.explode_outer(lines).alias("line"))
-    per_candidate = F.array(*[F.size(F.split(F.col("line"), re.escape(d))) - 1 for d in DELIMITERS])
-    counts = per_line.where(F.col("line").isNotNull()).select(
-        "path", F.posexplode(per_candidate).alias("ci", "cnt"))
-    counts = counts.withColumn("d", F.element_at(F.array(*[F.lit(d) for d in DELIMITERS]), F.col("ci") + 1))
-    freq = counts.groupBy("path", "ci", "d", "cnt").agg(F.count(F.lit(1)).alias("lines_with"))
-    n_lines = counts.where(F.col("ci") == 0).groupBy("path").agg(F.count(F.lit(1)).alias("n_lines"))
-    w = W.partitionBy("path", "ci").orderBy(F.desc("lines_with"), F.desc("cnt"))
-    modal = freq.withColumn("rn", F.row_number().over(w)).where((F.col("rn") == 1) & (F.col("cnt") > 0))
-    modal = modal.join(n_lines, "path").withColumn("share", F.col("lines_with") / F.col("n_lines"))
-    wb = W.partitionBy("path").orderBy(F.desc("share"), F.asc("ci"))
-    best = modal.withColumn("rb", F.row_number().over(wb)).where(F.col("rb") == 1).select("path", "d", "share")
-    return files.select("path").join(best, "path", "left").select(
-        "path", F.coalesce(F.col("d"), F.lit(",")).alias("delimiter"), F.col("share").cast("double"))
+    lines = _sample_lines(text)
+    n = F.size(lines)
+
+    def count_of(d: str):
+        return lambda x: F.size(F.split(x, re.escape(d))) - 1
+
+    def frequency_in(counts: F.Column):
+        return lambda c: F.struct(F.size(F.filter(counts, lambda x: x == c)).alias("f"), c.alias("c"))
+
+    options = []
+    for i, d in enumerate(DELIMITERS):
+        counts = F.transform(lines, count_of(d))
+        modal = F.array_max(F.transform(F.array_distinct(counts), frequency_in(counts)))
+        options.append(F.when(modal["c"] > 0, F.struct(
+            (modal["f"] / n).alias("share"), F.lit(-i).alias("rank"), F.lit(d).alias("delimiter"))))
+    best = F.array_max(F.filter(F.array(*options), lambda o: o.isNotNull()))
+    return F.struct(F.coalesce(best["delimiter"], F.lit(",")).alias("delimiter"),
+                    best["share"].cast("double").alias("share"))
+
+
+def detect_delimiters(files: DataFrame) -> DataFrame:
+    """One row per file: the delimiter whose per-line count is steadiest, with its share.
+
+    A projection over the files: each file's decoded sample is examined on
+    its own, so there is no shuffle.
+    """
+    text = files.select("path", decoded_sample(F.col("content"), encoding_of(F.col("content"))).alias("t"))
+    return text.select("path", delimiter_of(F.col("t")).alias("d")).select("path", "d.delimiter", "d.share")
 
 
 def _parse_file(path: str, raw: bytes, encoding: str, delimiter: str, tokens: frozenset) -> Iterator[tuple]:
@@ -183,9 +199,10 @@ def parse_uploads(files: DataFrame, tokens: Sequence[str] = NULL_TOKENS, batch_r
     delimiter, fields = rows skipped, raw = rows padded).  Output leaves each
     task in batches of at most ``batch_rows`` rows, whatever the file size.
     """
-    enc = detect_encodings(files).select("path", "encoding")
-    dl = detect_delimiters(files)
-    work = files.select("path", "content").join(enc, "path").join(dl.select("path", "delimiter"), "path")
+    encoding = encoding_of(F.col("content"))
+    work = (files.select("path", "content", encoding.alias("encoding"))
+            .select("path", "content", "encoding", decoded_sample(F.col("content"), F.col("encoding")).alias("t"))
+            .select("path", "content", "encoding", delimiter_of(F.col("t"))["delimiter"].alias("delimiter")))
     toks = frozenset(tokens)
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
