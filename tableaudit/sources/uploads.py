@@ -111,16 +111,15 @@ def _sample_lines(text: F.Column) -> F.Column:
     return F.filter(lines, lambda x: F.length(x) > 0)
 
 
-def delimiter_of(text: F.Column) -> F.Column:
-    """struct(delimiter, share) for one decoded text, as a per-row expression.
+def with_delimiter(df: DataFrame, text: str) -> DataFrame:
+    """Add ``delimiter`` and ``share`` computed from the decoded text column.
 
     For each candidate, the most frequent per-line count (ties: the larger
     count) and the share of lines having it; the candidate with a non-zero
     modal count and the highest share wins, earlier candidates on ties.
-    Without any, the delimiter is ``,`` with a null share.
+    Without any, the delimiter is ``,`` with a null share.  Each step is its
+    own projection so the sample lines are split once per file.
     """
-    lines = _sample_lines(text)
-    n = F.size(lines)
 
     def count_of(d: str):
         return lambda x: F.size(F.split(x, re.escape(d))) - 1
@@ -128,15 +127,20 @@ def delimiter_of(text: F.Column) -> F.Column:
     def frequency_in(counts: F.Column):
         return lambda c: F.struct(F.size(F.filter(counts, lambda x: x == c)).alias("f"), c.alias("c"))
 
+    keep = [c for c in df.columns if c != text]
+    step = df.select(*keep, _sample_lines(F.col(text)).alias("__lines"))
+    step = step.select(*keep, "__lines", *[F.transform("__lines", count_of(d)).alias(f"__c{i}")
+                                           for i, d in enumerate(DELIMITERS)])
+    n = F.size("__lines")
     options = []
     for i, d in enumerate(DELIMITERS):
-        counts = F.transform(lines, count_of(d))
+        counts = F.col(f"__c{i}")
         modal = F.array_max(F.transform(F.array_distinct(counts), frequency_in(counts)))
         options.append(F.when(modal["c"] > 0, F.struct(
             (modal["f"] / n).alias("share"), F.lit(-i).alias("rank"), F.lit(d).alias("delimiter"))))
-    best = F.array_max(F.filter(F.array(*options), lambda o: o.isNotNull()))
-    return F.struct(F.coalesce(best["delimiter"], F.lit(",")).alias("delimiter"),
-                    best["share"].cast("double").alias("share"))
+    step = step.select(*keep, F.array_max(F.filter(F.array(*options), lambda o: o.isNotNull())).alias("__best"))
+    return step.select(*keep, F.coalesce(F.col("__best.delimiter"), F.lit(",")).alias("delimiter"),
+                       F.col("__best.share").cast("double").alias("share"))
 
 
 def detect_delimiters(files: DataFrame) -> DataFrame:
@@ -146,7 +150,7 @@ def detect_delimiters(files: DataFrame) -> DataFrame:
     its own, so there is no shuffle.
     """
     text = files.select("path", decoded_sample(F.col("content"), encoding_of(F.col("content"))).alias("t"))
-    return text.select("path", delimiter_of(F.col("t")).alias("d")).select("path", "d.delimiter", "d.share")
+    return with_delimiter(text, "t")
 
 
 def _parse_file(path: str, raw: bytes, encoding: str, delimiter: str, tokens: frozenset) -> Iterator[tuple]:
@@ -200,9 +204,10 @@ def parse_uploads(files: DataFrame, tokens: Sequence[str] = NULL_TOKENS, batch_r
     task in batches of at most ``batch_rows`` rows, whatever the file size.
     """
     encoding = encoding_of(F.col("content"))
-    work = (files.select("path", "content", encoding.alias("encoding"))
-            .select("path", "content", "encoding", decoded_sample(F.col("content"), F.col("encoding")).alias("t"))
-            .select("path", "content", "encoding", delimiter_of(F.col("t"))["delimiter"].alias("delimiter")))
+    work = with_delimiter(
+        files.select("path", "content", encoding.alias("encoding"))
+        .select("path", "content", "encoding", decoded_sample(F.col("content"), F.col("encoding")).alias("t")),
+        "t").drop("share")
     toks = frozenset(tokens)
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
