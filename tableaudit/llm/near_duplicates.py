@@ -10,6 +10,8 @@ sets.
 Groups of copies stay linear in their size:
 
 * equal sets are one candidate, whatever their number;
+* what is counted by bucket or shingle is written before rows are joined with it, so
+  that Spark can split a join on a hot key;
 * each bucket first links its members with one center (the smallest id), never
   with each other;
 * what remains are documents that share a bucket without being connected.  Shingles
@@ -136,13 +138,14 @@ def link_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str =
                          percent: int = 80) -> DataFrame:
     """``id``, ``n`` (its number of shingles) and ``component`` (the smallest id it is linked with over any path)."""
     table = written(sketches(docs, id_column, text, width), "sketches")
-    first = table.where("n > 0 AND id IS NOT NULL").groupBy("whole", "n").agg(F.min("id").alias("first"))
+    first = written(table.where("n > 0 AND id IS NOT NULL").groupBy("whole", "n").agg(F.min("id").alias("first")), "first-of-equal")
     equal = written(table.join(first, ["whole", "n"]).select(F.col("id").alias("a"), F.col("first").alias("b")), "equal-sets")
     own = table.join(first.select(F.col("first").alias("id")), "id", "left_semi")
 
     band = own.select("id", F.explode("bands").alias("band"))
-    buckets = band.groupBy("band").agg(F.min("id").alias("center"), F.count(F.lit(1)).alias("members")).where("members > 1")
-    members = written(band.join(buckets, "band"), "buckets")
+    centers = written(band.groupBy("band").agg(F.min("id").alias("center"), F.count(F.lit(1)).alias("members"))
+                      .where("members > 1").select("band", "center"), "centers")
+    members = written(band.join(centers, "band"), "buckets")
     candidates = members.select("id").distinct()
 
     @F.arrow_udf("array<long>")
@@ -153,7 +156,8 @@ def link_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str =
              .select("id", shingles(F.col("text")).alias("shingles")))
     sets = written(texts.join(own.select("id", "odd", "n"), "id").where(F.size("shingles") == F.col("n")), "shingle-sets")
     single = sets.select("id", F.explode("shingles").alias("shingle"))
-    elsewhere = single.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
+    elsewhere = written(single.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+                        .where("low != high").select("shingle"), "shared-shingles")
     shared = single.join(elsewhere, "shingle", "left_semi").groupBy("id").agg(F.count(F.lit(1)).alias("shared"))
     traits = written(sets.join(shared, "id").select("id", "n", "odd", "shared"), "traits")
     close = (_odd_bits("odd_a", "odd_b") <= most_odd_bits(percent / 100)) & _may_match(percent)
@@ -193,10 +197,10 @@ def _confirm_strays(members: DataFrame, traits: DataFrame, group: DataFrame, clo
     placed = (members.select("band", "id").join(group, members["id"] == group["node"], "left")
               .select("band", "id", F.coalesce("component", "id").alias("component")))
     counts = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("size"))
-    mixed = counts.groupBy("band").agg(F.max(F.struct("size", "component")).alias("largest"), F.sum("size").alias("members"),
-                                       F.count(F.lit(1)).alias("parts")).where("parts > 1 AND members > 2")
-    rows = written(placed.join(mixed.select("band", F.col("largest.component").alias("main")), "band")
-                   .join(traits, "id"), "mixed-buckets")
+    mixed = written(counts.groupBy("band").agg(F.max(F.struct("size", "component")).alias("largest"), F.sum("size").alias("members"),
+                                               F.count(F.lit(1)).alias("parts")).where("parts > 1 AND members > 2")
+                    .select("band", F.col("largest.component").alias("main")), "mixed-bands")
+    rows = written(placed.join(mixed, "band").join(traits, "id"), "mixed-buckets")
     traits_and_group = ("id", "n", "odd", "shared", "component")
     side_a = _named(rows.where("component != main"), "a", "band", *traits_and_group)
     side_b = _named(rows, "b", "band", *traits_and_group)

@@ -79,7 +79,7 @@ def repeated_paragraphs(docs: DataFrame, id_column: str = "doc_id", text: str =
     """
     source = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
     bands = _split(source, with_bands=True).select("id", "no", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
+    shared = written(bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band"), "shared-bands")
     colliding = (bands.join(shared, "band", "left_semi").groupBy("id").agg(F.collect_set("no").alias("nos")))
     colliding = written(colliding, "colliding-paragraphs")
     texts = _split(source.join(colliding, "id", "left_semi"), with_bands=False)
