@@ -10,13 +10,14 @@ sets.
 Groups of copies stay linear in their size:
 
 * equal sets are one candidate, whatever their number;
-* what is counted by bucket or shingle is written before rows are joined with it, so
+* what is counted by bucket is written before rows are joined with it, so
   that Spark can split a join on a hot key;
 * each bucket first links its members with one center (the smallest id), never
   with each other;
-* what remains are documents that share a bucket without being connected.  Shingles
-  that no other candidate has can't be shared, which bounds how similar two sets can
-  be.  Pairs under the bound are dropped inside the join; the rest are compared.
+* what remains are documents that share a bucket without being connected.  A second
+  odd sketch, of all shingles, never differs in more bits than two sets differ in
+  shingles, so it rules out pairs for certain.  That happens inside the join; only
+  the few pairs around the similarity asked for come out and are compared.
 
 Empty texts have no shingle and no link.  Rows with the same id are one document.
 Rows without an id are compared with nothing.
@@ -38,13 +39,14 @@ from tableaudit.llm.textbytes import LOWER, SubstringHashes, mix, text_slices, w
 
 #: Bands of MinHash values.  A pair of similarity 0.8 shares no band with probability (1 - 0.8**5)**40 = 1e-7.
 BANDS, BAND_VALUES = 40, 5
-SKETCH_WORDS = 8
+#: 64-bit words of the odd sketches of MinHash values and of all shingles.
+SKETCH_WORDS, PARITY_WORDS = 8, 32
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 2**62, BANDS * BAND_VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def most_odd_bits(similarity: float) -> int:
+def most_odd_bits(similarity: float, values: int) -> int:
     """Differing sketch bits that pairs of at least this similarity stay under (by five standard deviations)."""
-    values, bits = BANDS * BAND_VALUES, 64 * SKETCH_WORDS
+    bits = 64 * SKETCH_WORDS
     differing = values * (1 - similarity) + 5 * np.sqrt(values * similarity * (1 - similarity))
     return int(bits * (1 - np.exp(-4 * min(differing, values) / bits)) / 2 + 5 * np.sqrt(bits) / 4)
 
@@ -67,22 +69,25 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
                 yield np.zeros(0, dtype=np.uint64)
 
 
-def sketch_sets(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def odd_sketch(elements: np.ndarray, row: np.ndarray, rows: int, words: int) -> np.ndarray:
+    """A bitmap for each row in which every element has flipped the bit that its hash names."""
+    bit = (elements >> np.uint64(32)).astype(np.int64) % (64 * words)
+    flips = np.bincount(row * (64 * words) + bit, minlength=rows * 64 * words) & 1
+    return np.packbits(flips.astype(np.uint8).reshape(rows, -1), axis=1, bitorder="little").view(np.uint64)
+
+
+def sketch_sets(sets: list[np.ndarray], bands: int, values: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash of the whole set, band keys and odd sketch of every (non-empty) set."""
     flat, first = np.concatenate(sets), np.cumsum([0, *map(len, sets)])[:-1]
     whole = np.add.reduceat(mix(flat ^ np.uint64(0xA5A5A5A5)), first)
-    values = np.empty((len(sets), len(_MULTIPLIERS)), dtype=np.uint64)
-    for j, m in enumerate(_MULTIPLIERS):
-        values[:, j] = np.minimum.reduceat(flat * m, first)
-    bands = np.zeros((len(sets), BANDS), dtype=np.uint64)
-    for j in range(BAND_VALUES):
-        bands = mix(bands * np.uint64(31) + values[:, j::BAND_VALUES])
-    bands = mix(bands + np.arange(BANDS, dtype=np.uint64))
-    bit = mix(values + np.arange(len(_MULTIPLIERS), dtype=np.uint64)) >> np.uint64(64 - 9)
-    odd = np.zeros((len(sets), SKETCH_WORDS), dtype=np.uint64)
-    for j in range(values.shape[1]):
-        odd[np.arange(len(sets)), (bit[:, j] >> np.uint64(6)).astype(int)] ^= np.uint64(1) << (bit[:, j] & np.uint64(63))
-    return whole, bands, odd
+    least = np.column_stack([np.minimum.reduceat(flat * m, first) for m in _MULTIPLIERS[:bands * values]])
+    keys = np.zeros((len(sets), bands), dtype=np.uint64)
+    for j in range(values):
+        keys = mix(keys * np.uint64(31) + least[:, j::values])
+    keys = mix(keys + np.arange(bands, dtype=np.uint64))
+    elements = mix(least + np.arange(bands * values, dtype=np.uint64))
+    row = np.repeat(np.arange(len(sets)), bands * values)
+    return whole, keys, odd_sketch(elements.ravel(), row, len(sets), SKETCH_WORDS)
 
 
 def _lists(values: np.ndarray) -> pa.Array:
@@ -90,7 +95,7 @@ def _lists(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(rows + 1, dtype=np.int32) * width), pa.array(values.view(np.int64).ravel()))
 
 
-def sketches(docs: DataFrame, id_column: str, text: str, width: int) -> DataFrame:
+def sketches(docs: DataFrame, id_column: str, text: str, width: int, bands: int, values: int) -> DataFrame:
     """``id``, set size ``n``, ``whole`` (hash of the set), ``bands`` and ``odd``; the last three are null for empty sets."""
     kind = docs.schema[id_column].dataType.simpleString()
 
@@ -104,8 +109,8 @@ def sketches(docs: DataFrame, id_column: str, text: str, width: int) -> DataFram
                 ids = part.column(0)
                 for rows in (full, np.flatnonzero(n == 0)):
                     if len(rows) and n[rows[0]]:
-                        whole, bands, odd = sketch_sets([sets[i] for i in rows])
-                        columns = [pa.array(whole.view(np.int64)), _lists(bands), _lists(odd)]
+                        whole, keys, odd = sketch_sets([sets[i] for i in rows], bands, values)
+                        columns = [pa.array(whole.view(np.int64)), _lists(keys), _lists(odd)]
                     else:
                         columns = [pa.nulls(len(rows), t) for t in (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))]
                     yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), pa.array(n[rows]), *columns],
@@ -120,14 +125,14 @@ def similar_sets(a: Column, b: Column, percent: int) -> Column:
     return 100 * common >= percent * (F.size(a) + F.size(b) - common)
 
 
-def _odd_bits(a: str, b: str) -> Column:
-    return reduce(lambda x, y: x + y, (F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(SKETCH_WORDS)))
+def _odd_bits(sketch: str, words: int) -> Column:
+    a, b = F.col(f"{sketch}_a"), F.col(f"{sketch}_b")
+    return reduce(lambda x, y: x + y, (F.bit_count(a[k].bitwiseXOR(b[k])) for k in range(words)))
 
 
 def _may_match(percent: int) -> Column:
-    """Whether the set sizes ``n`` and the counts ``shared`` of shingles found elsewhere allow the similarity."""
-    most = F.least("shared_a", "shared_b")
-    return 100 * most >= percent * (F.col("n_a") + F.col("n_b") - most)
+    """Whether the sets may be so similar, as they differ in at least as many shingles as their sketches in bits."""
+    return _odd_bits("parity", PARITY_WORDS) * (100 + percent) <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
 
 
 def _named(df: DataFrame, side: str, *columns: str) -> DataFrame:
@@ -135,9 +140,9 @@ def _named(df: DataFrame, side: str, *columns: str) -> DataFrame:
 
 
 def link_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text", width: int = 5,
-                         percent: int = 80) -> DataFrame:
+                         percent: int = 80, bands: int = BANDS, values: int = BAND_VALUES) -> DataFrame:
     """``id``, ``n`` (its number of shingles) and ``component`` (the smallest id it is linked with over any path)."""
-    table = written(sketches(docs, id_column, text, width), "sketches")
+    table = written(sketches(docs, id_column, text, width, bands, values), "sketches")
     first = written(table.where("n > 0 AND id IS NOT NULL").groupBy("whole", "n").agg(F.min("id").alias("first")), "first-of-equal")
     equal = written(table.join(first, ["whole", "n"]).select(F.col("id").alias("a"), F.col("first").alias("b")), "equal-sets")
     own = table.join(first.select(F.col("first").alias("id")), "id", "left_semi")
@@ -152,16 +157,18 @@ def link_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str =
     def shingles(texts: pa.Array) -> pa.Array:
         return pa.array([s.view(np.int64) for s in shingle_sets(texts, width)], pa.list_(pa.int64()))
 
+    @F.arrow_udf("array<long>")
+    def parity(sets: pa.Array) -> pa.Array:
+        flat = sets.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+        row = np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy(zero_copy_only=False))
+        return _lists(odd_sketch(flat, row, len(sets), PARITY_WORDS))
+
     texts = (docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).join(candidates, "id", "left_semi")
              .select("id", shingles(F.col("text")).alias("shingles")))
     sets = written(texts.join(own.select("id", "odd", "n"), "id").where(F.size("shingles") == F.col("n")), "shingle-sets")
-    single = sets.select("id", F.explode("shingles").alias("shingle"))
-    elsewhere = written(single.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-                        .where("low != high").select("shingle"), "shared-shingles")
-    shared = single.join(elsewhere, "shingle", "left_semi").groupBy("id").agg(F.count(F.lit(1)).alias("shared"))
-    traits = written(sets.join(shared, "id").select("id", "n", "odd", "shared"), "traits")
-    close = (_odd_bits("odd_a", "odd_b") <= most_odd_bits(percent / 100)) & _may_match(percent)
-    side_a, side_b = (_named(traits, side, "id", "n", "odd", "shared") for side in "ab")
+    traits = written(sets.select("id", "n", "odd", parity(F.col("shingles")).alias("parity")), "traits")
+    close = (_odd_bits("odd", SKETCH_WORDS) <= most_odd_bits(percent / 100, bands * values)) & _may_match(percent)
+    side_a, side_b = (_named(traits, side, "id", "n", "odd", "parity") for side in "ab")
     sets_a, sets_b = (_named(sets, side, "id", "shingles") for side in "ab")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -171,7 +178,7 @@ def link_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str =
     # Each document with the closest center of its buckets, then with the other centers it isn't connected with.
     stars = members.where("id != center").select(F.col("id").alias("a"), F.col("center").alias("b")).distinct()
     stars = written(stars.join(side_a, "a").join(side_b, "b").where(close)
-                    .select("a", "b", _odd_bits("odd_a", "odd_b").alias("bits")), "stars")
+                    .select("a", "b", _odd_bits("parity", PARITY_WORDS).alias("bits")), "stars")
     nearest = stars.groupBy("a").agg(F.min(F.struct("bits", "b")).alias("m")).select("a", "m.b")
     links = written(confirmed(nearest), "links")
 
@@ -201,7 +208,7 @@ def _confirm_strays(members: DataFrame, traits: DataFrame, group: DataFrame, clo
                                                F.count(F.lit(1)).alias("parts")).where("parts > 1 AND members > 2")
                     .select("band", F.col("largest.component").alias("main")), "mixed-bands")
     rows = written(placed.join(mixed, "band").join(traits, "id"), "mixed-buckets")
-    traits_and_group = ("id", "n", "odd", "shared", "component")
+    traits_and_group = ("id", "n", "odd", "parity", "component")
     side_a = _named(rows.where("component != main"), "a", "band", *traits_and_group)
     side_b = _named(rows, "b", "band", *traits_and_group)
     pairs = side_a.join(side_b, F.col("band_a") == F.col("band_b")).where((F.col("component_a") != F.col("component_b")) & close)

@@ -13,7 +13,6 @@ they stand in a repeated run of at least ``MIN_RUN_WORDS`` words.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,50 +20,67 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableaudit.llm.near_duplicates import link_near_duplicates, shingle_sets
+from tableaudit.llm.near_duplicates import link_near_duplicates
 from tableaudit.llm.tables import written
+from tableaudit.llm.textbytes import LOWER, SubstringHashes, mix, text_slices, word_bounds
 
 LONG_SENTENCE = 10
 MIN_RUN_WORDS = 30
 BANDS = 3
-SENTENCE = re.compile(r"[^\n.!?]*(?:[.!?]+|\n|$)")
+MIN_WORDS = SHINGLE_WORDS = 5
+SENTENCE_MARKS = np.isin(np.arange(256), list(b".!?"))
 _MULTIPLIERS = np.random.default_rng(11).integers(1, 2**62, BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def paragraphs(text: str) -> list[str]:
-    """The paragraphs of a text in order; joined, they are the text."""
-    out, begin = [], 0
-    for sentence in SENTENCE.finditer(text):
-        end = sentence.end()
-        if end > begin and (text[end - 1] == "\n" or end == len(text) or len(sentence[0].split()) >= LONG_SENTENCE):
-            out.append(text[begin:end])
-            begin = end
-    return out
+def paragraph_bounds(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
+    """Row, number, byte range and word range of every paragraph of some texts."""
+    starts, ends, _ = word_bounds(data, offsets)
+    marks = SENTENCE_MARKS[data]
+    marks[:-1] &= ~marks[1:]
+    sentence = np.union1d(np.flatnonzero(marks | (data == 10)) + 1, offsets[1:][np.diff(offsets) > 0])
+    words = np.searchsorted(starts, sentence)
+    cut = ((np.diff(words, prepend=0) >= LONG_SENTENCE) | np.isin(sentence, offsets[1:])
+           | (data[sentence - 1] == 10 if len(data) else np.zeros(0, dtype=bool)))
+    end, last_word = sentence[cut], words[cut]
+    start, first_word = np.concatenate([[0], end])[:-1], np.concatenate([[0], last_word])[:-1]
+    row = np.searchsorted(offsets, start, side="right") - 1
+    no = np.arange(len(row)) - np.searchsorted(row, row)
+    kept = last_word - first_word >= MIN_WORDS
+    found = {"row": row, "no": no, "start": start, "end": end, "first_word": first_word, "last_word": last_word}
+    return {name: values[kept] for name, values in found.items()} | {"word_starts": starts, "word_ends": ends}
+
+
+def _bands(data: np.ndarray, p: dict[str, np.ndarray]) -> np.ndarray:
+    """The smallest shingle hash of every paragraph, by each of the multipliers."""
+    word = SubstringHashes(LOWER[data]).of(p["word_starts"], p["word_ends"])
+    shingle = word
+    for k in range(1, SHINGLE_WORDS):
+        shingle = mix(shingle[:-1] * np.uint64(31) + word[k:])
+    shingle = np.append(shingle, np.uint64(0))  # so that the last range may end behind the last shingle
+    ranges = np.column_stack([p["first_word"], p["last_word"] - SHINGLE_WORDS + 1]).ravel()
+    return np.column_stack([np.minimum.reduceat(shingle * m, ranges)[::2] + m for m in _MULTIPLIERS])
 
 
 def _split(docs: DataFrame, with_bands: bool) -> DataFrame:
-    """The paragraphs of ``docs(id, text)`` with a shingle, numbered: their bands, or their texts and word counts."""
+    """The paragraphs of ``docs(id, text)`` that have a shingle: their bands, or their texts and word counts."""
     kind = docs.schema["id"].dataType.simpleString()
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, len(batch), 500):
-                part = batch.slice(first, 500)
-                found = [(i, no, p) for i, text in enumerate(part.column(1).to_pylist())
-                         for no, p in enumerate(paragraphs(text or "")) if len(p.split()) >= 5]
-                rows = pa.array([f[0] for f in found], pa.int64())
-                columns = [part.column(0).take(rows), pa.array([f[1] for f in found], pa.int32())]
-                texts = pa.array([f[2] for f in found], pa.string())
-                if not with_bands:
-                    words = pa.array([len(f[2].split()) for f in found], pa.int32())
-                    yield pa.RecordBatch.from_arrays([*columns, words, texts], names=["id", "no", "words", "text"])
-                elif found:
-                    sets = list(shingle_sets(texts, 5))
-                    flat, start = np.concatenate(sets), np.cumsum([0, *map(len, sets)])[:-1]
-                    bands = np.column_stack([np.minimum.reduceat(flat * m, start) + m for m in _MULTIPLIERS])
-                    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * BANDS),
-                                                     pa.array(bands.view(np.int64).ravel()))
-                    yield pa.RecordBatch.from_arrays([*columns, lists], names=["id", "no", "bands"])
+            for first, data, offsets in text_slices(batch.column(1)):
+                p = paragraph_bounds(data, offsets)
+                if not len(p["row"]):
+                    continue
+                place = [batch.column(0).take(pa.array(first + p["row"])), pa.array(p["no"].astype(np.int32))]
+                if with_bands:
+                    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(p["row"]) + 1, dtype=np.int32) * BANDS),
+                                                     pa.array(_bands(data, p).view(np.int64).ravel()))
+                    yield pa.RecordBatch.from_arrays([*place, lists], names=["id", "no", "bands"])
+                else:
+                    raw = data.tobytes()
+                    texts = pa.array([raw[a:b].decode() for a, b in zip(p["start"], p["end"])], pa.string())
+                    words = pa.array((p["last_word"] - p["first_word"]).astype(np.int32))
+                    yield pa.RecordBatch.from_arrays([*place, words, texts], names=["id", "no", "words", "text"])
 
     schema = f"id {kind}, no int, " + ("bands array<long>" if with_bands else "words int, text string")
     return docs.mapInArrow(split, schema)
@@ -86,7 +102,7 @@ def repeated_paragraphs(docs: DataFrame, id_column: str = "doc_id", text: str =
     texts = texts.join(colliding, "id").where(F.array_contains("nos", F.col("no")))
     texts = written(texts.select(F.struct("id", "no").alias("place"), "words", "text"), "paragraph-texts")
 
-    groups = link_near_duplicates(texts, "place", "text", width=5, percent=80)
+    groups = link_near_duplicates(texts, "place", "text", width=SHINGLE_WORDS, percent=80, bands=8, values=2)
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     repeated = texts.join(groups.join(sizes, "component").select(F.col("id").alias("place"), "component"), "place")
     order = Window.partitionBy("place.id").orderBy("place.no")
