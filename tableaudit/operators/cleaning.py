@@ -21,7 +21,7 @@ from pyspark.sql import Window as W
 from tableaudit.functions import columns as C
 from tableaudit.functions.lineage import cut_lineage
 from tableaudit.functions.ranks import edges_at_or_below, exact_quantiles, fences, fits_one_bucket
-from tableaudit.operators.types import parse_with, strip_ws
+from tableaudit.operators.types import DATE_FORMATS, parse_with, strip_ws
 
 INT64_MIN = -(2 ** 63)
 INT64_MAX = 2 ** 63
@@ -189,6 +189,23 @@ def cast_dates(df: DataFrame, formats: dict[str, str]) -> DataFrame:
                        else C.col(f.name) for f in df.schema.fields])
 
 
+def cast_dates_safely(df: DataFrame, formats: dict[str, str]) -> DataFrame:
+    """Turn date columns into timestamps without losing a present value.
+
+    Each value is read in the column's format or else in the first other known
+    format that fits.  If some values fit none, their text stays in an added
+    column ``<name>_unparsed``.
+    """
+    for name, first in formats.items():
+        others = [f for f in (*DATE_FORMATS, "dd.MM.yyyy") if f != first]
+        text = F.regexp_replace(strip_ws(C.col(name)), "T(?=[0-9]{2}:)", " ")
+        parsed = F.coalesce(*[parse_with(text, f) for f in (first, *others)])
+        unparsed = F.when(parsed.isNull(), C.col(name))
+        lost = df.where(unparsed.isNotNull()).limit(1).count()
+        df = df.withColumns({f"{name}_unparsed": unparsed} if lost else {}).withColumn(name, parsed)
+    return df
+
+
 def integer_safe_columns(df: DataFrame, names: Sequence[str]) -> list[str]:
     """Of ``names``, the floating columns whose values are all whole and within int64."""
     names = [n for n in names if C.is_floating(C.dtype_of(df, n))]
@@ -290,13 +307,12 @@ def remove_outliers(df: DataFrame, columns: Sequence[str], checkpoint_every: int
 
 def constant_column_names(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     """Columns with exactly one distinct non-null value (NaN as null)."""
-    from tableaudit.functions.stats import distinct_count
-
-    fields = C.analyzed_fields(df, exclude)
+    fields = [f for f in C.analyzed_fields(df, exclude) if not isinstance(f.dataType, T.MapType)]
     if not fields:
         return []
-    row = df.agg(*[distinct_count(df, f.name).alias(f"d{i}") for i, f in enumerate(fields)]).collect()[0]
-    return [f.name for i, f in enumerate(fields) if row[f"d{i}"] == 1]
+    value = [C.clean_value(df, f.name) for f in fields]
+    row = df.agg(*[(F.min(v) == F.max(v)).alias(f"same{i}") for i, v in enumerate(value)]).collect()[0]
+    return [f.name for i, f in enumerate(fields) if row[f"same{i}"]]
 
 
 def drop_constant_columns(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
@@ -342,7 +358,7 @@ def clean_dataset(df: DataFrame, order_by: str, exclude: Sequence[str] = (),
         duplicate_severity = duplicate_summary(df, ex).collect()[0]["severity"]
     out = impute_missing(df, order_by, exclude, options.missing_strategy)
     out, _ = handle_duplicates(out, order_by, exclude, options.duplicate_strategy, duplicate_severity)
-    out = cast_dates(out, date_formats)
+    out = cast_dates_safely(out, date_formats)
     if options.normalize:
         out = normalize_text(out, ex, options.aggressive_text)
     # The integer check and the fences read the table as it is now; write it

@@ -8,9 +8,11 @@ All per-column numbers of a profile come from one fused aggregate
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql import Window as W
 
 from tableaudit.functions import columns as C
@@ -79,7 +81,7 @@ def column_profile_approx(df: DataFrame, exclude: Sequence[str] = (), rsd: float
         est = exact.get(i, min(first[f"est__{i}"], first[f"nn__{i}"]))
         miss = first[f"miss__{i}"]
         rows.append((f.name, f.dataType.simpleString(), int(est), int(miss),
-                     None if n == 0 else round(miss * 100.0 / n, 2)))
+                     None if n == 0 else _half_up(miss * 100.0 / n)))
     return df.sparkSession.createDataFrame(
         rows, "column_name string, data_type string, unique_values bigint, null_count bigint, "
               "null_percentage double")
@@ -193,11 +195,16 @@ def candidate_keys(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
     return rows_of(stats, structs, "column_name string, ok boolean").where("ok").select("column_name")
 
 
+def _half_up(value: float) -> float:
+    """Round to 2 decimals as Spark's ``round`` does."""
+    return float(Decimal(repr(value)).quantize(Decimal("0.01"), ROUND_HALF_UP))
+
+
 def constant_columns(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
     """Columns with exactly one distinct non-null value, that value as text, and nulls."""
-    fields = C.analyzed_fields(df, exclude)
+    fields = [f for f in C.analyzed_fields(df, exclude) if not isinstance(f.dataType, T.MapType)]
     stats = column_stats(df, [f.name for f in fields])
-    structs = [F.struct(F.lit(f.name).alias("column_name"), (F.col(f"dist__{i}") == 1).alias("ok"),
+    structs = [F.struct(F.lit(f.name).alias("column_name"), (F.col(f"lo__{i}") == F.col(f"hi__{i}")).alias("ok"),
                         F.col(f"lo__{i}").cast("string").alias("value"),
                         F.col(f"miss__{i}").cast("long").alias("null_count"))
                for i, f in enumerate(fields)]

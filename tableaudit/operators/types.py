@@ -18,11 +18,12 @@ from tableaudit.functions import columns as C
 from tableaudit.functions.stats import rows_of
 from tableaudit.operators.profiling import high_cardinality_strings
 
-INTEGER_RE = r"^[+-]?[0-9]+$"
-FLOAT_RE = r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+|[0-9]+)([eE][+-]?[0-9]+)?$"
-BOOLEAN_RE = r"(?i)^(true|false)$"
+# \z, not $: the latter also matches before a final line end.
+INTEGER_RE = r"^[+-]?[0-9]+\z"
+FLOAT_RE = r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+|[0-9]+)([eE][+-]?[0-9]+)?\z"
+BOOLEAN_RE = r"(?i)^(true|false)\z"
 DATE_VALUE_RE = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}-[0-9]{2}-[0-9]{4}"
-                 r"|[0-9]{4}/[0-9]{2}/[0-9]{2})([ T][0-9]{2}:[0-9]{2}(:[0-9]{2})?)?$")
+                 r"|[0-9]{4}/[0-9]{2}/[0-9]{2})([ T][0-9]{2}:[0-9]{2}(:[0-9]{2})?)?\z")
 
 # Substrings that make a value look like a date (unanchored, any decimal digit).
 DATE_LIKE_PATTERNS = (r"\p{Nd}{4}-\p{Nd}{2}-\p{Nd}{2}", r"\p{Nd}{2}/\p{Nd}{2}/\p{Nd}{4}",
@@ -78,7 +79,7 @@ def _format_fields(fmt: str) -> tuple[str, dict[str, int]]:
             i += 1
     base = len(groups)
     groups.update({"HH": base + 1, "mm": base + 2, "ss": base + 3})
-    return regex + "(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$", groups
+    return regex + "(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}))?\\z", groups
 
 
 def parse_with(v: Column, fmt: str) -> Column:
@@ -218,6 +219,11 @@ def apply_load_types(df: DataFrame, exclude: Sequence[str] = (), tokens: Sequenc
     each text column is cast to its inferred bigint, double or boolean type."""
     inferred = {r["column_name"]: r["inferred_type"] for r in infer_types(df, exclude, tokens).collect()}
     toks = list(tokens)
+    whole = [n for n, t in inferred.items() if t == "bigint"]
+    if whole:  # whole numbers beyond 64 bits stay text
+        too_long = df.agg(*[F.count_if(~C.col(n).isin(toks) & C.col(n).try_cast("bigint").isNull()).alias(f"n{i}")
+                            for i, n in enumerate(whole)]).first()
+        inferred |= {n: "string" for n, count in zip(whole, too_long) if count}
     out = []
     for f in df.schema.fields:
         t = inferred.get(f.name)

@@ -193,9 +193,3 @@ def categorical_associations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return score.quality_score(_bookings(spark, data_dir), ROW_POS)
-
-
-def clean_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default clean job over bookings: median fills, flagged copies, casts,
-    normalized text and clipped outliers."""
-    return cleaning.clean_dataset(_bookings(spark, data_dir), ROW_POS)
