@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from tableaudit.llm.tables import written
 
 RANGES = 4_096
+#: With up to so many sources, their thresholds are sent to all tasks (about 10 MB); with more, they are joined by shuffle.
+MAX_SENT_SOURCES = 50_000
 #: Weight of children that the tree doesn't name.
 OTHERS = "*"
 
@@ -112,6 +114,8 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping,
               .where(F.col("sum") > F.col("rest")).groupBy("path").agg(F.min("number").alias("stop")))
     cuts = plan.join(inside, "path", "left").select(F.col("path").alias("_path"), F.col("passes").alias("_passes"),
                                                     F.col("stop").alias("_stop"), F.col("rest").alias("_rest"))
+    if len(total) <= MAX_SENT_SOURCES:
+        cuts = F.broadcast(cuts)
     passes = F.col("_passes") + ((F.col("_rest") > 0) & (F.col("_number") < F.col("_stop"))).cast("int")
     return (docs.withColumns({"_path": path, "_number": number}).join(cuts, "_path")
             .select(*docs.columns, F.explode(F.sequence(F.lit(0), F.coalesce(passes, F.col("_passes")))).alias("epoch"))
