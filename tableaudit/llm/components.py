@@ -16,10 +16,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     combined before the shuffle, so a node linked with a third of all others is
     no single task's work.
     """
-    both = links.select("a", "b").where("a != b")
-    both = both.union(both.select("b", "a")).distinct()
+    there_and_back = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = links.where("a != b").select(F.inline(there_and_back)).distinct()
+    both = written(both, "links")  # before its second use, as finding the links may be long work
     labels = both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component"))
-    both, labels = written(both, "links"), written(labels, "labels")
+    labels = written(labels, "labels")
     while True:
         near = (both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("component").alias("near")))
         hooked = (labels.join(near, labels["node"] == near["a"])

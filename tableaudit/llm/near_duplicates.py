@@ -144,7 +144,7 @@ def link_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str =
     """``id``, ``n`` (its number of shingles) and ``component`` (the smallest id it is linked with over any path)."""
     table = written(sketches(docs, id_column, text, width, bands, values), "sketches")
     first = written(table.where("n > 0 AND id IS NOT NULL").groupBy("whole", "n").agg(F.min("id").alias("first")), "first-of-equal")
-    equal = written(table.join(first, ["whole", "n"]).select(F.col("id").alias("a"), F.col("first").alias("b")), "equal-sets")
+    equal = written(table.join(first, ["whole", "n"]).select("id", "first"), "equal-sets")
     own = table.join(first.select(F.col("first").alias("id")), "id", "left_semi")
 
     band = own.select("id", F.explode("bands").alias("band"))
@@ -190,9 +190,13 @@ def link_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str =
 
     links = written(links.union(confirmed(across(stars.select("a", "b"), links))), "links")
     links = links.union(_confirm_strays(members, traits, connected_components(links), close, confirmed))
-    component = connected_components(links.union(equal))
-    return (table.select("id", "n").join(component, table["id"] == component["node"], "left")
-            .select("id", "n", F.coalesce("component", "id").alias("component")))
+    # Copies follow the first document with their set, so only first documents take part in the search for components.
+    home = written(equal.groupBy("id").agg(F.min("first").alias("home"), F.max("first").alias("last")), "homes")
+    several = equal.join(home.where("home != last"), "id").where("first != home")  # rows with one id and different texts
+    component = connected_components(links.union(several.select(F.col("home").alias("a"), F.col("first").alias("b"))))
+    return (table.select("id", "n").join(home.select("id", "home"), "id", "left")
+            .join(component, F.col("home") == F.col("node"), "left")
+            .select("id", "n", F.coalesce("component", "home", "id").alias("component")))
 
 
 def _confirm_strays(members: DataFrame, traits: DataFrame, group: DataFrame, close: Column, confirmed) -> DataFrame:

@@ -61,6 +61,8 @@ def test_near_duplicates_match_brute_force(spark, width):
     base = prose(2, 150).split()
     copies = [" ".join(base[:k] + ["edit"] + base[k + 1:]) for k in range(0, 150, 15)]
     docs = odd_documents(spark, copies)
+    second_text = docs.where("doc_id = 13").withColumn("doc_id", F.lit(3).cast("long"))  # an id with two texts joins their groups
+    docs = docs.union(second_text)
     rows = [(r["doc_id"], r["text"]) for r in docs.collect()]
     sets = [set(s.tolist()) for s in shingle_sets(pa.array([t for _, t in rows]), width)]
     group = {i: i for i, _ in rows}
