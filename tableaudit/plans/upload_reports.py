@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from tableaudit.functions.columns import ID_PATTERNS_OUTLIERS
 from tableaudit.functions.lineage import cut_lineage
 from tableaudit.functions.ranks import quantiles_from_counts
 from tableaudit.operators.forest import IsolationForest, _grow, average_path_length
@@ -33,12 +34,24 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def column_types(c: DataFrame) -> DataFrame:
-    """(path, column_no, column_name, numeric): numeric when every present value is a number."""
+    """(path, column_no, column_name, numeric, identifier).
+
+    A column is numeric when every present value is a number, and an identifier
+    when its name says so or a value has leading zeros, as codes do.
+    """
     return c.groupBy("path", "column_no").agg(
         F.first("column_name").alias("column_name"),
         F.count("value").alias("present"),
-        F.count_if(F.col("value").isNotNull() & ~F.trim(F.col("value")).rlike(FLOAT_RE)).alias("non_numeric")).select(
-        "path", "column_no", "column_name", ((F.col("present") > 0) & (F.col("non_numeric") == 0)).alias("numeric"))
+        F.count_if(F.col("value").isNotNull() & ~F.trim(F.col("value")).rlike(FLOAT_RE)).alias("non_numeric"),
+        F.count_if(F.trim(F.col("value")).rlike(r"^0\d")).alias("zero_led")).select(
+        "path", "column_no", "column_name", ((F.col("present") > 0) & (F.col("non_numeric") == 0)).alias("numeric"),
+        (F.lower("column_name").rlike("|".join(ID_PATTERNS_OUTLIERS)) | (F.col("zero_led") > 0)).alias("identifier"))
+
+
+def number_text(x: F.Column) -> F.Column:
+    """A number without exponent (unless it is tiny) and without needless zeros."""
+    long_form = F.regexp_replace(F.format_string("%.6f", x), r"\.?0+$", "")
+    return F.when(F.abs(x) >= 1e7, long_form).otherwise(F.regexp_replace(x.cast("string"), r"\.0$", ""))
 
 
 def text_findings(c: DataFrame, types: DataFrame) -> DataFrame:
@@ -79,7 +92,7 @@ def file_anomalies(c: DataFrame, types: DataFrame, trees: int = 100, seed: int =
     Scoring runs per (file, chunk of ``chunk_rows`` rows) in a ``cogroup``
     with that file's nodes, so no task holds a whole large file.
     """
-    num = c.join(types.where("numeric").select("path", "column_no"), ["path", "column_no"], "left_semi").select(
+    num = c.join(types.where("numeric AND NOT identifier").select("path", "column_no"), ["path", "column_no"], "left_semi").select(
         "path", "record_no", "column_no", F.trim(F.col("value")).cast("double").alias("x"))
     recs = num.groupBy("path", "record_no").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("column_no", "x"))), lambda s: s["x"]).alias("xs"),
@@ -172,10 +185,14 @@ def upload_scores(files: DataFrame, rules: ScoreRules = ScoreRules(), parsed: Da
 
 def clean_cells(c: DataFrame, types: DataFrame) -> DataFrame:
     """Per-file cleaning of parsed cells: median and mode fills, text normalization,
-    IQR clipping of numeric columns, and exact copies removed (first kept)."""
+    IQR clipping of numeric columns, and exact copies removed (first kept).
+
+    Numbers that need no change keep their text, without the white space around
+    it.  Identifiers are neither filled nor clipped.
+    """
     from tableaudit.operators.cleaning import normalize_value
 
-    typed = c.join(types.select("path", "column_no", "numeric"), ["path", "column_no"])
+    typed = c.join(types.select("path", "column_no", "numeric", "identifier"), ["path", "column_no"])
     x = F.when(F.col("numeric"), F.trim(F.col("value")).cast("double"))
     key = F.concat_ws("\u0001", F.col("path"), F.col("column_no").cast("string"))
     vc = (typed.where(F.col("numeric")).select(key.alias("column_name"), x.alias("value"))
@@ -193,12 +210,11 @@ def clean_cells(c: DataFrame, types: DataFrame) -> DataFrame:
     j = typed.join(stats, ["path", "column_no"], "left").join(modes, ["path", "column_no"], "left")
     q1, med, q3 = F.col("q")[0], F.col("q")[1], F.col("q")[2]
     lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
-    filled = F.coalesce(x, med)
-    clipped = F.when(filled < lo, lo).when(filled > hi, hi).otherwise(filled)
-    num_text = F.regexp_replace(clipped.cast("string"), r"\.0$", "")
+    number = (F.when(F.col("identifier") | x.between(lo, hi), F.trim(F.col("value"))).when(x.isNull(), number_text(med))
+              .otherwise(number_text(F.when(x < lo, lo).otherwise(hi))))
     text = normalize_value(F.coalesce(F.col("value"), F.col("mode"), F.lit("Unknown")))
     out = j.select("path", "record_no", "column_no", "column_name",
-                   F.when(F.col("numeric"), num_text).otherwise(text).alias("value"))
+                   F.when(F.col("numeric"), number).otherwise(text).alias("value"))
     recs = out.groupBy("path", "record_no").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("column_no", "value"))), lambda s: s["value"]).alias("rec"))
     keep = recs.groupBy("path", "rec").agg(F.min("record_no").alias("record_no")).select("path", "record_no")

@@ -50,12 +50,21 @@ def _fields_outside_quotes(raw, delimiter: str):
     return F.size(F.split(F.regexp_replace(unquoted, r"[\r\n]+$", ""), "\\Q" + delimiter + "\\E"))
 
 
+def _header(content, encoding):
+    """The first record of a file as it stands in it, to tell files with other columns apart."""
+    from pyspark.sql import functions as F
+
+    # One byte reads as one character where ASCII bytes can only be ASCII characters.
+    text = F.when(encoding.startswith("utf-16"), F.decode(content, "UTF-16")).otherwise(F.decode(content, "ISO-8859-1"))
+    return F.regexp_extract(text, r'^(?:"[^"]*+"|[^"\r\n]++)*+', 0)
+
+
 def read_csv(spark: SparkSession, path: str, sep: str | None = None, encoding: str | None = None,
              pattern: str = "*.csv") -> DataFrame:
     """Read a folder of headered CSV files of one table, every column as text.
 
     Each file's encoding and delimiter are detected (unless given) from its
-    own bytes; files sharing a dialect are read together by Spark's CSV
+    own bytes; files sharing a dialect and a header are read together by Spark's CSV
     reader (``multiLine`` for quoted line ends) and the groups are unioned by
     column name.  Rows with more fields than the header are dropped; shorter
     rows are padded with nulls.  Null tokens stay text (see ``infer_types``).
@@ -65,7 +74,7 @@ def read_csv(spark: SparkSession, path: str, sep: str | None = None, encoding: s
     from tableaudit.sources.uploads import detect_delimiters, detect_encodings, read_upload_folder
 
     files = read_upload_folder(spark, path, pattern)
-    dialect = files.select("path")
+    dialect = files.select("path", "content")
     if encoding is None:
         dialect = dialect.join(detect_encodings(files).select("path", "encoding"), "path")
     else:
@@ -74,11 +83,12 @@ def read_csv(spark: SparkSession, path: str, sep: str | None = None, encoding: s
         dialect = dialect.join(detect_delimiters(files).select("path", "delimiter"), "path")
     else:
         dialect = dialect.withColumn("delimiter", F.lit(sep))
-    groups: dict[tuple[str, str], list[str]] = {}
+    dialect = dialect.select("path", "encoding", "delimiter", _header(F.col("content"), F.col("encoding")).alias("header"))
+    groups: dict[tuple[str, str, str], list[str]] = {}
     for r in dialect.collect():
-        groups.setdefault((r["encoding"], r["delimiter"]), []).append(r["path"])
+        groups.setdefault((r["encoding"], r["delimiter"], r["header"]), []).append(r["path"])
     frames = []
-    for (enc, delim), paths in sorted(groups.items()):
+    for (enc, delim, _), paths in sorted(groups.items()):
         reader = (spark.read.option("header", True).option("multiLine", True).option("sep", delim)
                   .option("encoding", SPARK_CHARSETS.get(enc, enc)).option("quote", '"').option("escape", '"')
                   .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)

@@ -127,6 +127,33 @@ def test_read_csv_folder_detects_each_file(spark):
     assert sorted(r.score for r in typed.collect() if r.score is not None) == [3.5, 4.0, 5.0]
 
 
+def test_read_csv_matches_columns_by_name(spark):
+    folder = tempfile.mkdtemp(prefix="csvdir-")
+    for name, body in (("a.csv", "id,name\n1,x\n"), ("b.csv", "name,id\ny,2\n")):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(body)
+    assert sorted((r["id"], r["name"]) for r in csv_files.read_csv(spark, folder).collect()) == [("1", "x"), ("2", "y")]
+
+
+def test_cleaning_keeps_values_that_need_no_change(spark):
+    from tableaudit.plans.upload_reports import clean_cells, column_types
+
+    # made-up rows: long ids with one far away, codes with leading zeros, a missing and an extreme amount, a padded copy
+    rows = [f"{12345670 + k},0{k}234,{k}.50,t{k}" for k in range(1, 9)]
+    rows += ["99999999,01,,t9", "12345680,02,12345678901,t10", " 12345680,02,12345678901,t10 "]
+    files = files_frame(spark, [("f.csv", ("customer_id,area,amount,label\n" + "\n".join(rows) + "\n").encode())])
+    c = uploads.read_uploaded_csv(files)
+    table = {}
+    for r in clean_cells(c, column_types(c)).collect():
+        table.setdefault(r["record_no"], {})[r["column_name"]] = r["value"]
+    got = [table[k] for k in sorted(table)]
+    assert len(got) == 10
+    assert [r["customer_id"] for r in got] == [str(12345670 + k) for k in range(1, 9)] + ["99999999", "12345680"]
+    assert [r["area"] for r in got][:8] == [f"0{k}234" for k in range(1, 9)]
+    assert [r["amount"] for r in got][:8] == [f"{k}.50" for k in range(1, 9)]
+    assert got[8]["amount"] == "6" and got[9]["amount"] == "15"  # the median, and the upper fence
+
+
 def test_per_file_anomalies_independent_of_chunking(spark):
     import random
 
