@@ -126,13 +126,27 @@ def similar_sets(a: Column, b: Column, percent: int) -> Column:
 
 
 def _odd_bits(sketch: str, words: int) -> Column:
+    """Differing bits in the first words of two sketches.
+
+    A sum over many words makes a join's generated code so long that the JVM doesn't compile it.
+    """
     a, b = F.col(f"{sketch}_a"), F.col(f"{sketch}_b")
     return reduce(lambda x, y: x + y, (F.bit_count(a[k].bitwiseXOR(b[k])) for k in range(words)))
 
 
+def _all_odd_bits(sketch: str) -> Column:
+    differing = F.zip_with(f"{sketch}_a", f"{sketch}_b", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    return F.aggregate(differing, F.lit(0), lambda total, bits: total + bits)
+
+
 def _may_match(percent: int) -> Column:
-    """Whether the sets may be so similar, as they differ in at least as many shingles as their sketches in bits."""
-    return _odd_bits("parity", PARITY_WORDS) * (100 + percent) <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    """Whether the sets may be so similar, as they differ in at least as many shingles as their sketches in bits.
+
+    Half of the sketch settles most pairs.
+    """
+    most = (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    half, whole = _odd_bits("parity", PARITY_WORDS // 2), _all_odd_bits("parity")
+    return (half * (100 + percent) <= most) & (whole * (100 + percent) <= most)
 
 
 def _named(df: DataFrame, side: str, *columns: str) -> DataFrame:
@@ -178,7 +192,7 @@ def link_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str =
     # Each document with the closest center of its buckets, then with the other centers it isn't connected with.
     stars = members.where("id != center").select(F.col("id").alias("a"), F.col("center").alias("b")).distinct()
     stars = written(stars.join(side_a, "a").join(side_b, "b").where(close)
-                    .select("a", "b", _odd_bits("parity", PARITY_WORDS).alias("bits")), "stars")
+                    .select("a", "b", _all_odd_bits("parity").alias("bits")), "stars")
     nearest = stars.groupBy("a").agg(F.min(F.struct("bits", "b")).alias("m")).select("a", "m.b")
     links = written(confirmed(nearest), "links")
 
