@@ -92,7 +92,7 @@ def _position_buckets(df: DataFrame, order_by: str, rows_per_bucket: int) -> Col
 
 
 def impute_temporal(df: DataFrame, order_by: str, exclude: Sequence[str] = (),
-                    rows_per_bucket: int = 5_000_000) -> DataFrame:
+                    rows_per_bucket: int = 50_000) -> DataFrame:
     """Forward-fill timestamp and date columns in ``order_by`` order, then back-fill leading gaps.
 
     The table is cut into position buckets; each bucket fills internally and

@@ -62,6 +62,15 @@ def test_psi(spark):
     assert (ch.new_examples, ch.vanished_examples, ch.new_count, ch.vanished_count) == (["c"], ["b"], 1, 1)
 
 
+def test_temporal_fill_is_spread_over_tasks(spark):
+    readings = spark.range(400_000).select(
+        F.col("id").alias("pos"), F.when(F.col("id") % 90_000 == 70_000, F.timestamp_seconds("id")).alias("at"))
+    filled = cleaning.impute_temporal(readings, "pos")
+    assert filled.select(F.spark_partition_id()).distinct().count() > 1
+    expected = F.timestamp_seconds(F.greatest(F.floor((F.col("pos") - 70_000) / 90_000), F.lit(0)) * 90_000 + 70_000)
+    assert filled.where(~F.col("at").eqNullSafe(expected)).count() == 0
+
+
 @pytest.mark.parametrize("rows_per_bucket", [5_000_000, 1])
 def test_temporal_fill(spark, rows_per_bucket):
     t1, t2 = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)
