@@ -33,7 +33,7 @@ _MULTIPLIERS = np.random.default_rng(11).integers(1, 2**62, BANDS, dtype=np.uint
 
 
 def paragraph_bounds(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
-    """Row, number, byte range and word range of every paragraph of some texts."""
+    """Row, number, byte range and word range of every paragraph of at least ``MIN_WORDS`` words of some texts."""
     starts, ends, _ = word_bounds(data, offsets)
     marks = SENTENCE_MARKS[data]
     marks[:-1] &= ~marks[1:]
@@ -43,11 +43,12 @@ def paragraph_bounds(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndar
            | (data[sentence - 1] == 10 if len(data) else np.zeros(0, dtype=bool)))
     end, last_word = sentence[cut], words[cut]
     start, first_word = np.concatenate([[0], end])[:-1], np.concatenate([[0], last_word])[:-1]
-    row = np.searchsorted(offsets, start, side="right") - 1
-    no = np.arange(len(row)) - np.searchsorted(row, row)
     kept = last_word - first_word >= MIN_WORDS
-    found = {"row": row, "no": no, "start": start, "end": end, "first_word": first_word, "last_word": last_word}
-    return {name: values[kept] for name, values in found.items()} | {"word_starts": starts, "word_ends": ends}
+    start, end, first_word, last_word = start[kept], end[kept], first_word[kept], last_word[kept]
+    row = np.searchsorted(offsets, start, side="right") - 1
+    no = np.arange(len(row)) - np.searchsorted(row, row)  # without gaps, so that blank lines don't end a run
+    return {"row": row, "no": no, "start": start, "end": end, "first_word": first_word, "last_word": last_word,
+            "word_starts": starts, "word_ends": ends}
 
 
 def _bands(data: np.ndarray, p: dict[str, np.ndarray]) -> np.ndarray:

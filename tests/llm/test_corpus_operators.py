@@ -85,6 +85,16 @@ def test_repeated_paragraphs_find_the_shared_passage_only(spark):
     assert sum(len(r["text"].split()) for r in found) >= 60
 
 
+def test_repeated_lines_form_one_run_over_blank_and_very_short_lines(spark):
+    lines = [prose(k, 12).replace(".", "") + "." for k in range(40, 44)]
+    passage = "\n" + "\n\n".join(lines[:2]) + "\nNo.\n" + "\n".join(lines[2:]) + "\n"
+    docs = spark.createDataFrame([(1, prose(3, 40) + "." + passage + prose(4, 30)), (2, prose(5, 25) + "." + passage + prose(6, 20))],
+                                 "doc_id long, text string")
+    found = repeated_paragraphs(docs).where("doc_id = 2").orderBy("paragraph").collect()
+    assert [r["text"].strip() for r in found] == lines
+    assert np.diff([r["paragraph"] for r in found]).tolist() == [1, 1, 1]
+
+
 def test_url_rules_match_brute_force(spark):
     rules = [Rule("allow", "com", "/"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/")]
     urls = ["http://www.Example.com/en/x", "http://example.com/en/", "https://a.example.com/en/?q", "http://example.com",
