@@ -26,6 +26,8 @@ from tableaudit.llm.tables import task_count, written
 
 #: The split pattern that belongs to the byte-level vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Tokens that stand for a whole marker in the text, with their ids in that vocabulary.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 #: Fillings looked at for one length before the best so far is taken.
 SEARCH_NODES = 20_000
 #: Most groups that the pieces of one length are numbered in.
@@ -51,7 +53,7 @@ def _encoding(ranks: bytes):
     key = zlib.crc32(ranks)
     if key not in _encodings:
         pairs = (line.split() for line in ranks.splitlines() if line)
-        _encodings[key] = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, special_tokens={},
+        _encodings[key] = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, special_tokens=SPECIAL_TOKENS,
                                             mergeable_ranks={base64.b64decode(t): int(n) for t, n in pairs})
     return _encodings[key]
 
@@ -70,11 +72,11 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int, end_id: int, i
     kind = docs.schema[id_column].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoding(ranks.value).encode_ordinary
+        encoding = _encoding(ranks.value)
         for batch in batches:
             rows, piece, start, length, crc, ids = [], [], [], [], [], []
             for i, value in enumerate(batch.column(1)):
-                tokens = np.array([*encode(value.as_py() or ""), end_id], dtype="<u4")
+                tokens = np.array([*encoding.encode(value.as_py() or "", allowed_special="all"), end_id], dtype="<u4")
                 head = (len(tokens) - 1) % capacity + 1
                 begin = 0
                 for k, end in enumerate(range(head, len(tokens) + 1, capacity)):

@@ -135,6 +135,17 @@ def test_packing_places_every_token_once(spark):
     assert {i: decode(ids[:-1]) for i, ids in texts.items()} == want
 
 
+def test_token_ids_include_the_end_of_text_marker(spark):
+    tokenizers = pytest.importorskip("tokenizers")
+    folder = os.environ["TOKENIZER_DIR"]
+    texts = ["One page.<|endoftext|>\nThe next <|endoftext|> page", "<|endoftext|>", "<|endoftext", "a <|endoftext|><|endoftext|>"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")  # made up for the test
+    rows = packing.token_pieces(docs, os.path.join(folder, "byte_bpe_50k.tiktoken"), 1024, 2, keep_ids=True).collect()
+    full = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    assert {r["doc_id"]: r["token_ids"][:-1] for r in rows} == {
+        i: full.encode(t, add_special_tokens=False).ids for i, t in enumerate(texts)}
+
+
 def test_budgets_go_to_siblings_first():
     supply = {("web", "en"): 100.0, ("web", "de"): 10.0, ("books", "en"): 100.0}
     weights = {"web": (0.5, {"en": 0.5, "de": 0.5}), "books": (0.5, {"en": 1.0})}
