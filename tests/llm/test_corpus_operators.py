@@ -115,6 +115,20 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert [r["n_chars"] for r in page_texts(pages).orderBy("page_id").collect()][:2] == [0, 0]
 
 
+def test_main_text_keeps_whole_articles():
+    prose_part = "Long text. " * 30
+    cells = [f"c{i}" for i in range(12)]
+    table = "<table>" + "".join(f"<tr><td>{a}<td>{b}" for a, b in zip(cells[::2], cells[1::2])) + "</table>"
+    article = f"<p>{prose_part}</p>{table}<div><p>{prose_part}</p></div>"
+    want = " ".join([prose_part.strip(), *cells, prose_part.strip()])
+    assert main_text(f"<body><article>{article}</article></body>") == want
+    assert main_text(f"<head><title>T</title><body><article>{article}</article></body>") == want
+    side = "<div class=sidebar><p>" + "Other news. " * 20 + "</div>"
+    replies = "<div id=comments><article class=comment><p>" + "I disagree. " * 90 + "</article></div>"
+    assert main_text(f"<body><div class=has-sidebar><article>{article}</article>{side}</div>{replies}</body>") == want
+    assert main_text(f"<body><div class=no-sidebar><p>{prose_part}</p>{side}</div></body>") == prose_part.strip()
+
+
 def test_packing_places_every_token_once(spark):
     docs = odd_documents(spark)
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
