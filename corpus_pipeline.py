@@ -29,9 +29,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group (five-word shingles, similarity of 0.8 or more)."""
-    copies = link_near_duplicates(docs).where("id != component").select(F.col("id").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group, with the smallest id (five-word shingles, similarity of 0.8 or more).
+
+    Rows are told apart by id and text, so repeated rows and copies without an id leave one row as well.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
+    rows = written(docs.withColumn("_row", row).dropDuplicates(["_row"]), "distinct-rows")
+    copies = link_near_duplicates(rows, "_row").where("id != component").select(F.col("id").alias("_row"))
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

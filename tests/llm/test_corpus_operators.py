@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tableaudit.llm import mixing, packing, quality_rules
 from tableaudit.llm.main_text import main_text, page_texts
 from tableaudit.llm.near_duplicates import link_near_duplicates, shingle_sets
@@ -95,6 +96,17 @@ def test_repeated_lines_form_one_run_over_blank_and_very_short_lines(spark):
     assert np.diff([r["paragraph"] for r in found]).tolist() == [1, 1, 1]
 
 
+def test_one_row_of_repeated_documents_keeps_its_text(spark):
+    texts = [prose(k, 120) for k in range(70, 74)]
+    rows = [(1, texts[0]), (1, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[1]), (5, texts[2]), (None, texts[2]),
+            (6, texts[2] + " end"), (7, texts[3])]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    kept = corpus_pipeline.cut_repeated_passages(spark, kept, "").collect()
+    assert Counter((r["doc_id"], r["text"]) for r in kept) == Counter([(1, texts[0]), (None, texts[1]), (5, texts[2]), (7, texts[3])])
+
+
 def test_url_rules_match_brute_force(spark):
     rules = [Rule("allow", "com", "/"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/")]
     urls = ["http://www.Example.com/en/x", "http://example.com/en/", "https://a.example.com/en/?q", "http://example.com",
