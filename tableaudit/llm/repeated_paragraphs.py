@@ -1,14 +1,18 @@
 """Passages that documents share, found by paragraph.
 
 Texts are cut into short paragraphs: at line ends and after every sentence of at
-least ``LONG_SENTENCE`` words, so that the cuts inside a shared passage are the same
+least ``MIN_WORDS`` words, so that the cuts inside a shared passage are the same
 wherever it stands.  MinHash bands of the paragraphs' word shingles bring together
 those that may be alike; the bands are tuned for recall (three bands of one value
 miss 0.8 % of the pairs at a similarity of 0.8, and no equal pair).  Paragraphs that
 share a band with another are compared exactly and clustered by connected components.
 
 In every cluster the first paragraph stays, and the others are marked for removal if
-they stand in a repeated run of at least ``MIN_RUN_WORDS`` words.
+they stand in a repeated run of at least ``MIN_RUN_WORDS`` words.  The run may be one
+of similar paragraphs, or one of equal words that begins or ends inside the paragraphs
+around: a shared passage seldom begins and ends with a paragraph.  Equal words are
+found by the hashes of all windows of ``MIN_RUN_WORDS`` words around a paragraph, so
+that members of a cluster are counted and never paired.
 """
 
 from __future__ import annotations
@@ -24,7 +28,6 @@ from tableaudit.llm.near_duplicates import link_near_duplicates
 from tableaudit.llm.tables import written
 from tableaudit.llm.textbytes import LOWER, SubstringHashes, mix, text_slices, word_bounds
 
-LONG_SENTENCE = 10
 MIN_RUN_WORDS = 30
 BANDS = 3
 MIN_WORDS = SHINGLE_WORDS = 5
@@ -39,7 +42,7 @@ def paragraph_bounds(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndar
     marks[:-1] &= ~marks[1:]
     sentence = np.union1d(np.flatnonzero(marks | (data == 10)) + 1, offsets[1:][np.diff(offsets) > 0])
     words = np.searchsorted(starts, sentence)
-    cut = ((np.diff(words, prepend=0) >= LONG_SENTENCE) | np.isin(sentence, offsets[1:])
+    cut = ((np.diff(words, prepend=0) >= MIN_WORDS) | np.isin(sentence, offsets[1:])
            | (data[sentence - 1] == 10 if len(data) else np.zeros(0, dtype=bool)))
     end, last_word = sentence[cut], words[cut]
     start, first_word = np.concatenate([[0], end])[:-1], np.concatenate([[0], last_word])[:-1]
@@ -62,8 +65,28 @@ def _bands(data: np.ndarray, p: dict[str, np.ndarray]) -> np.ndarray:
     return np.column_stack([np.minimum.reduceat(shingle * m, ranges)[::2] + m for m in _MULTIPLIERS])
 
 
+def _windows(data: np.ndarray, offsets: np.ndarray, p: dict[str, np.ndarray]) -> pa.Array:
+    """For every paragraph, the hashes of the windows of ``MIN_RUN_WORDS`` words of its text that contain it.
+
+    A hash includes the paragraph's place in the window, so one window around two paragraphs has two hashes.
+    """
+    word = SubstringHashes(LOWER[data]).of(p["word_starts"], p["word_ends"])
+    window = np.zeros(max(0, len(word) - MIN_RUN_WORDS + 1), dtype=np.uint64)
+    for k in range(MIN_RUN_WORDS if len(window) else 0):
+        window = mix(window * np.uint64(31) + word[k:k + len(window)])
+    text_words = np.searchsorted(p["word_starts"], offsets)
+    low = np.maximum(p["last_word"] - MIN_RUN_WORDS, text_words[p["row"]])
+    high = np.minimum(p["first_word"], text_words[p["row"] + 1] - MIN_RUN_WORDS)
+    n = np.maximum(high - low + 1, 0)
+    ends = np.cumsum(n)
+    at = np.arange(n.sum()) + np.repeat(low - ends + n, n)
+    place = (np.repeat(p["first_word"], n) - at).astype(np.uint64)
+    hashes = mix(window[at] * np.uint64(31) + place)
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(hashes.view(np.int64)))
+
+
 def _split(docs: DataFrame, with_bands: bool) -> DataFrame:
-    """The paragraphs of ``docs(id, text)`` that have a shingle: their bands, or their texts and word counts."""
+    """The paragraphs of ``docs(id, text)`` that have a shingle: their bands, or their texts, word counts and windows."""
     kind = docs.schema["id"].dataType.simpleString()
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,9 +104,10 @@ def _split(docs: DataFrame, with_bands: bool) -> DataFrame:
                     raw = data.tobytes()
                     texts = pa.array([raw[a:b].decode() for a, b in zip(p["start"], p["end"])], pa.string())
                     words = pa.array((p["last_word"] - p["first_word"]).astype(np.int32))
-                    yield pa.RecordBatch.from_arrays([*place, words, texts], names=["id", "no", "words", "text"])
+                    yield pa.RecordBatch.from_arrays([*place, words, texts, _windows(data, offsets, p)],
+                                                     names=["id", "no", "words", "text", "windows"])
 
-    schema = f"id {kind}, no int, " + ("bands array<long>" if with_bands else "words int, text string")
+    schema = f"id {kind}, no int, " + ("bands array<long>" if with_bands else "words int, text string, windows array<long>")
     return docs.mapInArrow(split, schema)
 
 
@@ -101,7 +125,7 @@ def repeated_paragraphs(docs: DataFrame, id_column: str = "doc_id", text: str =
     colliding = written(colliding, "colliding-paragraphs")
     texts = _split(source.join(colliding, "id", "left_semi"), with_bands=False)
     texts = texts.join(colliding, "id").where(F.array_contains("nos", F.col("no")))
-    texts = written(texts.select(F.struct("id", "no").alias("place"), "words", "text"), "paragraph-texts")
+    texts = written(texts.select(F.struct("id", "no").alias("place"), "words", "text", "windows"), "paragraph-texts")
 
     groups = link_near_duplicates(texts, "place", "text", width=SHINGLE_WORDS, percent=80, bands=8, values=2)
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
@@ -109,7 +133,15 @@ def repeated_paragraphs(docs: DataFrame, id_column: str = "doc_id", text: str =
     order = Window.partitionBy("place.id").orderBy("place.no")
     run = F.col("place.no") - F.row_number().over(order)
     words = F.sum("words").over(Window.partitionBy("place.id", "run"))
-    return (repeated.withColumn("run", run).withColumn("run_words", words)
-            .where((F.col("run_words") >= MIN_RUN_WORDS) & (F.col("place") != F.col("component")))
+    repeated = written(repeated.withColumn("run", run).withColumn("run_words", words), "repeated-paragraphs")
+
+    windows = repeated.select(F.xxhash64("place").alias("at"), F.explode("windows").alias("window"))
+    again = written(windows.groupBy("window").agg(F.min("at").alias("low"), F.max("at").alias("high"))
+                    .where("low != high").select("window"), "shared-windows")
+    copies = repeated.where(F.col("place") != F.col("component"))
+    short = copies.where(F.col("run_words") < MIN_RUN_WORDS)
+    inside = (short.select("place", F.explode("windows").alias("window")).join(again, "window", "left_semi")
+              .select("place").distinct())
+    return (copies.where(F.col("run_words") >= MIN_RUN_WORDS).union(short.join(inside, "place", "left_semi").select(*copies.columns))
             .select(F.col("place.id").alias(id_column), F.col("place.no").alias("paragraph"), F.col("text").alias(text),
                     F.col("component.id").alias(f"kept_{id_column}"), F.col("component.no").alias("kept_paragraph")))

@@ -96,6 +96,18 @@ def test_repeated_lines_form_one_run_over_blank_and_very_short_lines(spark):
     assert np.diff([r["paragraph"] for r in found]).tolist() == [1, 1, 1]
 
 
+@pytest.mark.parametrize("words", [7, 16])
+def test_repeated_paragraphs_find_passages_that_begin_and_end_inside_sentences(spark, words):
+    sentences = [prose(k, words).translate({44: None, 46: None}) for k in range(50, 50 + 56 // words)]
+    passage = ". ".join(sentences) + " " + prose(60, 3).replace(".", "")
+    around = [prose(k, 30).replace(".", "") for k in range(61, 67)]
+    docs = spark.createDataFrame([(1, f"{around[0]} {passage} {around[1]}"), (2, f"{around[2]} {passage} {around[3]}"),
+                                  (3, f"{around[4]}. {sentences[1]}. {around[5]}")], "doc_id long, text string")
+    found = repeated_paragraphs(docs).collect()
+    assert {(r["doc_id"], r["kept_doc_id"]) for r in found} == {(2, 1)}
+    assert [r["text"].strip(" .") for r in found] == sentences[1:-1]
+
+
 def test_one_row_of_repeated_documents_keeps_its_text(spark):
     texts = [prose(k, 120) for k in range(70, 74)]
     rows = [(1, texts[0]), (1, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[1]), (5, texts[2]), (None, texts[2]),
