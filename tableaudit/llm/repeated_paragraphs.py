@@ -3,8 +3,8 @@
 Texts are cut into short paragraphs: at line ends and after every sentence of at
 least ``MIN_WORDS`` words, so that the cuts inside a shared passage are the same
 wherever it stands.  MinHash bands of the paragraphs' word shingles bring together
-those that may be alike; the bands are tuned for recall (three bands of one value
-miss 0.8 % of the pairs at a similarity of 0.8, and no equal pair).  Paragraphs that
+those that may be alike; the bands are tuned for recall (six bands of one value
+miss 0.006 % of the pairs at a similarity of 0.8, and no equal pair).  Paragraphs that
 share a band with another are compared exactly and clustered by connected components.
 
 In every cluster the first paragraph stays, and the others are marked for removal if
@@ -29,7 +29,7 @@ from tableaudit.llm.tables import written
 from tableaudit.llm.textbytes import LOWER, SubstringHashes, mix, text_slices, word_bounds
 
 MIN_RUN_WORDS = 30
-BANDS = 3
+BANDS = 6
 MIN_WORDS = SHINGLE_WORDS = 5
 SENTENCE_MARKS = np.isin(np.arange(256), list(b".!?"))
 _MULTIPLIERS = np.random.default_rng(11).integers(1, 2**62, BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

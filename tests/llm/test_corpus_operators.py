@@ -17,7 +17,7 @@ from tableaudit.llm import mixing, packing, quality_rules
 from tableaudit.llm.main_text import main_text, page_texts
 from tableaudit.llm.near_duplicates import link_near_duplicates, shingle_sets
 from tableaudit.llm.quality_classifier import fit_quality, quality_score
-from tableaudit.llm.repeated_paragraphs import repeated_paragraphs
+from tableaudit.llm.repeated_paragraphs import _bands, paragraph_bounds, repeated_paragraphs
 from tableaudit.llm.repeated_passages import remove_repeated
 from tableaudit.llm.spot_signatures import fingerprint, likeness
 from tableaudit.llm.url_rules import Rule, judge_urls
@@ -119,6 +119,14 @@ def test_one_row_of_repeated_documents_keeps_its_text(spark):
     assert Counter((r["doc_id"], r["text"]) for r in kept) == Counter([(1, texts[0]), (None, texts[1]), (5, texts[2]), (7, texts[3])])
 
 
+def test_similar_paragraphs_share_a_band():
+    lines = [prose(k, 49).translate({44: None, 46: None}).split() for k in range(1000, 3000)]
+    edited = [[*x[:20], "edit", *x[21:]] for x in lines]  # 40 of 50 shingles in common
+    data = np.frombuffer("".join(" ".join(x) + "\n" for x in lines + edited).encode(), dtype=np.uint8)
+    bands = _bands(data, paragraph_bounds(data, np.array([0, len(data)])))
+    assert (bands[:2000] != bands[2000:]).all(axis=1).sum() <= 1
+
+
 def test_url_rules_match_brute_force(spark):
     rules = [Rule("allow", "com", "/"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/")]
     urls = ["http://www.Example.com/en/x", "http://example.com/en/", "https://a.example.com/en/?q", "http://example.com",
