@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableaudit.llm.license_notices import NOTICES, PHRASES, find_notices
 from tableaudit.llm.main_text import page_texts
 from tableaudit.llm.mixing import mix_sources, word_count
 from tableaudit.llm.near_duplicates import link_near_duplicates
 from tableaudit.llm.packing import pack_documents
 from tableaudit.llm.quality_classifier import THRESHOLD_SCORE, fit_quality, quality_score
 from tableaudit.llm.quality_rules import judge_documents
+from tableaudit.llm.ranked_search import rank_documents
 from tableaudit.llm.repeated_passages import remove_repeated
 from tableaudit.llm.repeated_paragraphs import repeated_paragraphs as find_repeated_paragraphs
+from tableaudit.llm.source_divergence import source_divergence
 from tableaudit.llm.tables import read_corpus
 from tableaudit.llm.url_rules import Rule, judge_urls
 
@@ -95,3 +98,31 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts, repeats and language distances of every document, and whether it passes the quality rules."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text", "lang")
     return judge_documents(docs, verdict="quality").select("doc_id", "quality.*")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document names or quotes, where it names them, and how much of a notice it holds."""
+    templates = [*PHRASES, *NOTICES]
+    labels = F.lit([t.label for t in templates])
+    found = find_notices(read_corpus(spark, data_dir, "documents"), templates).withColumn(
+        "named", F.filter("notices", lambda n: n["template"] < len(PHRASES)))
+
+    def label_list(notices: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(
+            F.transform(notices, lambda n: F.element_at(labels, n["template"] + 1)))), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.array_size("named").cast("long").alias("n_base"),
+        F.array_min("named.first").alias("first_word"), F.array_max("named.first").alias("last_word"),
+        label_list("named").alias("base_labels"), label_list("notices").alias("labels"),
+        F.coalesce(F.array_max("notices.share"), F.lit(0.0)).alias("score"))
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that score highest for the words of each benchmark item."""
+    return rank_documents(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "benchmark"), k=50)
+
+
+def source_word_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words differ from those of the other sources of its language, and its most typical words."""
+    return source_divergence(read_corpus(spark, data_dir, "documents"), least_docs=30, top=50)
