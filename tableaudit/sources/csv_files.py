@@ -71,21 +71,16 @@ def read_csv(spark: SparkSession, path: str, sep: str | None = None, encoding: s
     """
     from pyspark.sql import functions as F
 
-    from tableaudit.sources.uploads import detect_delimiters, detect_encodings, read_upload_folder
+    from tableaudit.sources.uploads import encoding_of, file_dialects, read_upload_folder
 
-    files = read_upload_folder(spark, path, pattern)
-    dialect = files.select("path", "content")
-    if encoding is None:
-        dialect = dialect.join(detect_encodings(files).select("path", "encoding"), "path")
-    else:
+    header = _header(F.col("content"), encoding_of(F.col("content")) if encoding is None else F.lit(encoding))
+    dialect = file_dialects(read_upload_folder(spark, path, pattern), "path", header.alias("header"))
+    if encoding is not None:
         dialect = dialect.withColumn("encoding", F.lit(encoding))
-    if sep is None:
-        dialect = dialect.join(detect_delimiters(files).select("path", "delimiter"), "path")
-    else:
+    if sep is not None:
         dialect = dialect.withColumn("delimiter", F.lit(sep))
-    dialect = dialect.select("path", "encoding", "delimiter", _header(F.col("content"), F.col("encoding")).alias("header"))
     groups: dict[tuple[str, str, str], list[str]] = {}
-    for r in dialect.collect():
+    for r in dialect.select("path", "encoding", "delimiter", "header").collect():
         groups.setdefault((r["encoding"], r["delimiter"], r["header"]), []).append(r["path"])
     frames = []
     for (enc, delim, _), paths in sorted(groups.items()):

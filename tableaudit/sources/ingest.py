@@ -1,15 +1,16 @@
 """The upload ingest job: detect, parse and store every uploaded file.
 
-Outputs under one folder:
+Each run writes three tables under the output folder:
 
-* ``cells/``: parsed cells keyed by path and record number;
-* ``quarantine/``: records with more fields than the header, with raw text;
-* ``manifest/``: one row per file (encoding, delimiter, header width, rows
+* ``cells``: parsed cells keyed by path and record number;
+* ``quarantine``: records with more fields than the header, with raw text;
+* ``manifest``: one row per file (encoding, delimiter, header width, rows
   loaded, skipped and padded).
 
-The manifest is written last and is the commit record: a restarted run skips
-files already in it, and readers take cells and quarantine rows only from
-runs the manifest names, so a run stopped half-way leaves nothing visible.
+A run writes them into a folder whose name starts with an underscore, which no
+reader looks into, and then renames that folder.  The rename commits all three
+tables at once: a run stopped before it leaves nothing behind that is ever read,
+and the next run processes the files that are missing from the manifest.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tableaudit.functions.columns import NULL_TOKENS
 from tableaudit.sources.uploads import cells, file_summaries, parse_uploads, skipped_records
@@ -28,39 +28,38 @@ from tableaudit.sources.uploads import cells, file_summaries, parse_uploads, ski
 MANIFEST_COLUMNS = ["path", "encoding", "delimiter", "columns", "rows_loaded", "rows_skipped", "rows_padded"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return hadoop_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def read_manifest(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    path = os.path.join(out_dir, "manifest")
-    return spark.read.parquet(path) if _exists(spark, path) else None
+def committed(spark: SparkSession, out_dir: str, table: str) -> DataFrame | None:
+    """``cells``, ``quarantine`` or ``manifest`` of all finished runs; none before the first."""
+    fs, hadoop_path = _file_system(spark, out_dir)
+    folders = os.path.join(out_dir, "run=*", table)
+    return spark.read.parquet(folders) if fs.globStatus(hadoop_path(folders)) else None
+
+
+def _commit(spark: SparkSession, staged: str, final: str) -> None:
+    fs, hadoop_path = _file_system(spark, staged)
+    if not fs.rename(hadoop_path(staged), hadoop_path(final)):
+        raise OSError(f"cannot rename {staged} to {final}")
 
 
 def ingest_uploads(files: DataFrame, out_dir: str, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """Ingest the files not yet in the manifest and return the whole manifest."""
     spark = files.sparkSession
-    done = read_manifest(spark, out_dir)
+    done = committed(spark, out_dir, "manifest")
     todo = files if done is None else files.join(done.select("path"), "path", "left_anti")
-    run_id = uuid.uuid4().hex
-    parsed = parse_uploads(todo, tokens).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        tag = F.lit(run_id).alias("run_id")
-        cells(parsed).select("*", tag).write.mode("append").partitionBy("run_id").parquet(
-            os.path.join(out_dir, "cells"))
-        skipped_records(parsed).select("*", tag).write.mode("append").partitionBy("run_id").parquet(
-            os.path.join(out_dir, "quarantine"))
-        file_summaries(parsed).select(*MANIFEST_COLUMNS, tag).write.mode("append").parquet(
-            os.path.join(out_dir, "manifest"))
-    finally:
-        parsed.unpersist()
-    return read_manifest(spark, out_dir).select(*MANIFEST_COLUMNS)
-
-
-def committed(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    """Rows of ``cells`` or ``quarantine`` from runs recorded in the manifest."""
-    manifest = read_manifest(spark, out_dir).select("path", "run_id")
-    return spark.read.parquet(os.path.join(out_dir, table)).join(manifest, ["path", "run_id"], "left_semi")
+    if done is None or not todo.select("path").isEmpty():
+        run = uuid.uuid4().hex
+        staged = os.path.join(out_dir, f"_{run}")
+        parsed = parse_uploads(todo, tokens).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            cells(parsed).write.parquet(os.path.join(staged, "cells"))
+            skipped_records(parsed).write.parquet(os.path.join(staged, "quarantine"))
+            file_summaries(parsed).select(*MANIFEST_COLUMNS).write.parquet(os.path.join(staged, "manifest"))
+        finally:
+            parsed.unpersist()
+        _commit(spark, staged, os.path.join(out_dir, f"run={run}"))
+    return committed(spark, out_dir, "manifest")

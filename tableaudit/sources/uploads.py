@@ -9,10 +9,10 @@ work spreads over files:
 * delimiters are decided in Spark from the first 2,048 decoded characters,
   both as per-file expressions (no shuffle, no join back to the contents);
 * records are split by Python's standard ``csv`` module inside
-  ``mapInPandas``, one file at a time, because every file has its own
+  ``mapInArrow``, one file at a time, because every file has its own
   dialect and CSV quoting is a per-file state machine;
 * per-file audits (rows, missing cells, duplicate records) are Spark
-  aggregates over the parsed cells.
+  aggregates over the parsed records.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +41,12 @@ DELIMITER_SAMPLE = 2_048
 # Candidate delimiters in order of preference.
 DELIMITERS = (",", ";", "\t", "|")
 
-PARSED_SCHEMA = ("kind string, path string, record_no long, column_no int, column_name string, value string, "
-                 "fields int, raw string")
+PARSED_SCHEMA = ("kind string, path string, modified_at timestamp_ntz, record_no long, header array<string>, "
+                 "fields array<string>, raw string, encoding string, delimiter string, loaded long, skipped long, padded long")
+_ARROW_SCHEMA = pa.schema([
+    ("kind", pa.string()), ("path", pa.string()), ("modified_at", pa.timestamp("us")), ("record_no", pa.int64()),
+    ("header", pa.list_(pa.string())), ("fields", pa.list_(pa.string())), ("raw", pa.string()), ("encoding", pa.string()),
+    ("delimiter", pa.string()), ("loaded", pa.int64()), ("skipped", pa.int64()), ("padded", pa.int64())])
 
 
 def read_upload_folder(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
@@ -101,6 +106,21 @@ def decoded_sample(content: pd.Series, encoding: pd.Series) -> pd.Series:
     return pd.Series([decoded_prefix(bytes(c), e, DELIMITER_SAMPLE) for c, e in zip(content, encoding)])
 
 
+def sample_bytes(content: F.Column, encoding: F.Column) -> F.Column:
+    """The bytes that hold a file's first ``DELIMITER_SAMPLE`` + 1 characters.
+
+    UTF-16 files go as a whole, since a bad byte anywhere changes how they are decoded.
+    """
+    return F.when(encoding == "utf-16", content).otherwise(F.substring(content, 1, 4 * (DELIMITER_SAMPLE + 2)))
+
+
+def file_dialects(files: DataFrame, *columns: F.Column | str) -> DataFrame:
+    """``columns`` of every file with its ``encoding``, ``delimiter`` and the delimiter's ``share``; no shuffle."""
+    encoded = files.select(*columns, F.col("content").alias("__bytes"), encoding_of(F.col("content")).alias("encoding"))
+    sample = decoded_sample(sample_bytes(F.col("__bytes"), F.col("encoding")), F.col("encoding"))
+    return with_delimiter(encoded.withColumn("__sample", sample).drop("__bytes"), "__sample")
+
+
 def _sample_lines(text: F.Column) -> F.Column:
     """Non-empty lines of the first 2,048 characters with quoted spans removed;
     the last, cut line is dropped when the text is longer than the sample."""
@@ -149,12 +169,11 @@ def detect_delimiters(files: DataFrame) -> DataFrame:
     A projection over the files: each file's decoded sample is examined on
     its own, so there is no shuffle.
     """
-    text = files.select("path", decoded_sample(F.col("content"), encoding_of(F.col("content"))).alias("t"))
-    return with_delimiter(text, "t")
+    return file_dialects(files, "path").drop("encoding")
 
 
-def _parse_file(path: str, raw: bytes, encoding: str, delimiter: str, tokens: frozenset) -> Iterator[tuple]:
-    """Tagged rows for one file: kept cells, skipped records, then a summary row."""
+def _parse_file(raw: bytes, encoding: str, delimiter: str, tokens: frozenset) -> Iterator[tuple]:
+    """(kind, record_no, header, fields, raw text, loaded, skipped, padded) of one file, its summary last."""
     text = decode_bytes(raw, encoding)
     lines = io.StringIO(text, newline="").readlines()
     reader = csv.reader(iter(lines), delimiter=delimiter, quotechar='"', doublequote=True, strict=False)
@@ -162,9 +181,7 @@ def _parse_file(path: str, raw: bytes, encoding: str, delimiter: str, tokens: fr
     record_no = loaded = skipped = padded = 0
     start = 0
     for fields in reader:
-        end = reader.line_num
-        raw_text = "".join(lines[start:end])
-        start = end
+        begin, start = start, reader.line_num
         if not fields:
             continue
         if header is None:
@@ -173,75 +190,71 @@ def _parse_file(path: str, raw: bytes, encoding: str, delimiter: str, tokens: fr
         record_no += 1
         if len(fields) > len(header):
             skipped += 1
-            yield ("skipped", path, record_no, None, None, None, len(fields), raw_text)
+            yield "skipped", record_no, header, fields, "".join(lines[begin:start]), None, None, None
             continue
         loaded += 1
-        if len(fields) < len(header):
-            padded += 1
-        for j, name in enumerate(header):
-            v = fields[j] if j < len(fields) else None
-            yield ("cell", path, record_no, j + 1, name, None if v is None or v in tokens else v, None, None)
-    n_cols = len(header) if header is not None else 0
-    yield ("file", path, loaded, n_cols, encoding, delimiter, skipped, str(padded))
-
+        padded += len(fields) < len(header)
+        values = [None if v in tokens else v for v in fields]
+        yield "record", record_no, header, values + [None] * (len(header) - len(fields)), None, None, None, None
+    yield "file", None, header or [], None, None, loaded, skipped, padded
 
-PARSED_COLUMNS = ["kind", "path", "record_no", "column_no", "column_name", "value", "fields", "raw"]
 
+def parse_uploads(files: DataFrame, tokens: Sequence[str] = NULL_TOKENS, batch_fields: int = 50_000) -> DataFrame:
+    """Parse every file with its own encoding and delimiter into tagged rows, all with the file's ``header``.
 
-def _frame(rows: list[tuple]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=PARSED_COLUMNS)
-    return frame.astype({"record_no": "Int64", "column_no": "Int32", "fields": "Int32"})
-
-
-def parse_uploads(files: DataFrame, tokens: Sequence[str] = NULL_TOKENS, batch_rows: int = 50_000) -> DataFrame:
-    """Parse every file with its own encoding and delimiter into tagged rows.
-
-    ``kind`` is ``cell`` (path, record_no, column_no, column_name, value),
-    ``skipped`` (path, record_no, fields, raw) for records with more fields
-    than the header, or ``file`` (one summary per file: record_no = rows
-    loaded, column_no = header fields, column_name = encoding, value =
-    delimiter, fields = rows skipped, raw = rows padded).  Output leaves each
-    task in batches of at most ``batch_rows`` rows, whatever the file size.
+    ``kind`` is ``record`` (record_no and fields, one for each header column),
+    ``skipped`` (record_no, fields and raw text) for records with more fields
+    than the header, or ``file``, one summary per file: encoding, delimiter and
+    the numbers of records loaded, skipped and padded.  Output leaves each task
+    in batches of about ``batch_fields`` fields, whatever the file size.
     """
-    encoding = encoding_of(F.col("content"))
-    work = with_delimiter(
-        files.select("path", "content", encoding.alias("encoding"))
-        .select("path", "content", "encoding", decoded_sample(F.col("content"), F.col("encoding")).alias("t")),
-        "t").drop("share")
+    modified = F.col("modified_at").cast("timestamp_ntz") if "modified_at" in files.columns else F.lit(None).cast("timestamp_ntz")
+    work = file_dialects(files, "path", modified.alias("modified_at"), "content").select(
+        "path", "modified_at", "content", "encoding", "delimiter")
     toks = frozenset(tokens)
 
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), _ARROW_SCHEMA, strict=True)], schema=_ARROW_SCHEMA)
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         csv.field_size_limit(sys.maxsize)
         buf: list[tuple] = []
-        for pdf in batches:
-            for path, content, encoding, delim in zip(pdf["path"], pdf["content"], pdf["encoding"],
-                                                      pdf["delimiter"]):
-                for row in _parse_file(path, bytes(content), encoding, delim, toks):
-                    buf.append(row)
-                    if len(buf) >= batch_rows:
-                        yield _frame(buf)
-                        buf = []
+        held = 0
+        for batch in batches:
+            for path, modified_at, content, encoding, delim in zip(*batch.columns, strict=True):
+                path, modified_at, encoding, delim = (x.as_py() for x in (path, modified_at, encoding, delim))
+                for kind, no, header, fields, raw, *counts in _parse_file(content.as_py(), encoding, delim, toks):
+                    buf.append((kind, path, modified_at, no, header, fields, raw, encoding, delim, *counts))
+                    held += len(header) + 1
+                    if held >= batch_fields:
+                        yield batch_of(buf)
+                        buf, held = [], 0
         if buf:
-            yield _frame(buf)
+            yield batch_of(buf)
+
+    return work.mapInArrow(parse, PARSED_SCHEMA)
+
 
-    return work.mapInPandas(parse, PARSED_SCHEMA)
+def records(parsed: DataFrame) -> DataFrame:
+    """Kept records: (path, modified_at, record_no, header, fields)."""
+    return parsed.where("kind = 'record'").select("path", "modified_at", "record_no", "header", "fields")
 
 
 def cells(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("kind") == "cell").select(
-        "path", F.col("record_no").cast("long"), F.col("column_no").cast("int"), "column_name", "value")
+    return records(parsed).select("path", "record_no", "header", F.posexplode("fields").alias("at", "value")).select(
+        "path", "record_no", (F.col("at") + 1).alias("column_no"), F.get("header", F.col("at")).alias("column_name"), "value")
 
 
 def file_summaries(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("kind") == "file").select(
-        "path", F.col("column_name").alias("encoding"), F.col("value").alias("delimiter"),
-        F.col("column_no").cast("int").alias("columns"), F.col("record_no").cast("long").alias("rows_loaded"),
-        F.col("fields").cast("long").alias("rows_skipped"), F.col("raw").cast("long").alias("rows_padded"))
+    return parsed.where("kind = 'file'").select(
+        "path", "encoding", "delimiter", F.size("header").alias("columns"), F.col("loaded").alias("rows_loaded"),
+        F.col("skipped").alias("rows_skipped"), F.col("padded").alias("rows_padded"))
 
 
 def skipped_records(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("kind") == "skipped").select(
-        "path", F.col("record_no").cast("long"), F.col("fields").alias("field_count"), F.col("raw").alias("raw_text"))
+    return parsed.where("kind = 'skipped'").select(
+        "path", "record_no", F.size("fields").alias("field_count"), F.col("raw").alias("raw_text"))
 
 
 def read_uploaded_csv(files: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
@@ -250,25 +263,21 @@ def read_uploaded_csv(files: DataFrame, tokens: Sequence[str] = NULL_TOKENS) ->
 
 
 def audit_parsed(parsed: DataFrame) -> DataFrame:
-    """Per file: rows, columns, missing cells and duplicate records from parsed rows."""
-    c = cells(parsed)
-    records = c.groupBy("path", "record_no").agg(
-        F.count_if(F.col("value").isNull()).alias("nulls"),
-        F.transform(F.array_sort(F.collect_list(F.struct("column_no", "value"))), lambda s: s["value"]).alias("rec"))
-    groups = records.groupBy("path", "rec").agg(F.count(F.lit(1)).alias("cnt"), F.sum("nulls").alias("nulls"))
+    """Per file: rows, columns, missing cells and duplicate records from parsed rows, which are read once."""
+    is_record = F.col("kind") == "record"
+    groups = parsed.where("kind != 'skipped'").groupBy("path", "kind", "fields").agg(
+        F.when(is_record, F.count(F.lit(1))).alias("cnt"), F.max(F.size("header")).alias("columns"))
+    nulls = F.size(F.filter("fields", lambda v: v.isNull()))
     per_file = groups.groupBy("path").agg(
-        F.sum("cnt").alias("rows_c"), F.sum("nulls").alias("missing_c"), F.sum(F.col("cnt") - 1).alias("dups"))
-    summ = file_summaries(parsed)
-    j = summ.join(per_file, "path", "left")
-    rows = F.coalesce(F.col("rows_c"), F.lit(0)).cast("long")
-    missing_cells = F.coalesce(F.col("missing_c"), F.lit(0)).cast("long")
-    dups = F.coalesce(F.col("dups"), F.lit(0)).cast("long")
-    cells_total = rows * F.col("columns")
-    return j.select(
-        "path", rows.alias("rows"), F.col("columns"), missing_cells.alias("missing_cells"),
-        F.round(F.try_divide(missing_cells * 100.0, cells_total.cast("double")), 2).alias("missing_percentage"),
-        dups.alias("duplicate_rows"),
-        F.coalesce(F.round(F.try_divide(dups * 100.0, rows.cast("double")), 2), F.lit(0.0)).alias("duplicate_percent"))
+        F.coalesce(F.sum("cnt"), F.lit(0)).alias("rows"), F.max("columns").alias("columns"),
+        F.coalesce(F.sum(F.col("cnt") * nulls), F.lit(0)).alias("missing_cells"),
+        F.coalesce(F.sum(F.col("cnt") - 1), F.lit(0)).alias("duplicate_rows"))
+    total = (F.col("rows") * F.col("columns")).cast("double")
+    return per_file.select(
+        "path", "rows", "columns", "missing_cells",
+        F.round(F.try_divide(F.col("missing_cells") * 100.0, total), 2).alias("missing_percentage"), "duplicate_rows",
+        F.coalesce(F.round(F.try_divide(F.col("duplicate_rows") * 100.0, F.col("rows").cast("double")), 2),
+                   F.lit(0.0)).alias("duplicate_percent"))
 
 
 def upload_file_audit(files: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
