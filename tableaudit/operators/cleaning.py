@@ -12,6 +12,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,8 @@ from tableaudit.functions.lineage import cut_lineage
 from tableaudit.functions.ranks import edges_at_or_below, exact_quantiles, fences, fits_one_bucket
 from tableaudit.operators.types import DATE_FORMATS, parse_with, strip_ws
 
+#: Date formats that the clean job reads.
+KNOWN_DATES = (*DATE_FORMATS, "dd.MM.yyyy")
 INT64_MIN = -(2 ** 63)
 INT64_MAX = 2 ** 63
 
@@ -189,21 +193,55 @@ def cast_dates(df: DataFrame, formats: dict[str, str]) -> DataFrame:
                        else C.col(f.name) for f in df.schema.fields])
 
 
-def cast_dates_safely(df: DataFrame, formats: dict[str, str]) -> DataFrame:
+def _date_text(c: Column) -> Column:
+    return F.regexp_replace(strip_ws(c), "T(?=[0-9]{2}:)", " ")
+
+
+def date_columns(df: DataFrame, exclude: Sequence[str] = ()) -> dict[str, list[str]]:
+    """Text columns in which more than half of the present values are dates, decided on all of them.
+
+    Each comes with all known formats, those that read most of its values first, so that
+    ``03/04/2025`` is read as most of its column is.
+    """
+    names = C.string_columns(df, exclude)
+    looks = [_date_text(C.col(n)).rlike(r"^[0-9]{2,4}[-/.][0-9]{2}[-/.][0-9]{2,4}") for n in names]
+    if not names:
+        return {}
+    row = df.agg(*[(F.count_if(x) > 0.5 * F.count(C.col(n))).alias(f"d{i}") for i, (n, x) in enumerate(zip(names, looks))]).first()
+    names = [n for i, n in enumerate(names) if row[f"d{i}"]]
+    if not names:
+        return {}
+    text = df.select(*[_date_text(C.col(n)).alias(f"t{i}") for i, n in enumerate(names)])
+    reads = [[parse_with(F.col(f"t{i}"), f).isNotNull() for f in KNOWN_DATES] for i in range(len(names))]
+    row = text.agg(*[F.array(F.count(f"t{i}"), F.count_if(reduce(or_, r)), *[F.count_if(x) for x in r]).alias(f"n{i}")
+                     for i, r in enumerate(reads)]).first()
+    found = {}
+    for i, n in enumerate(names):
+        present, dates, *each = row[f"n{i}"]
+        if dates > 0.5 * present:
+            found[n] = [f for _, f in sorted(zip(each, KNOWN_DATES, strict=True), key=lambda x: -x[0])]
+    return found
+
+
+def read_date(c: Column, formats: Sequence[str]) -> Column:
+    """The timestamp of a text in the first format that fits, ``formats`` before all others, or null."""
+    return F.coalesce(*[parse_with(_date_text(c), f) for f in dict.fromkeys([*formats, *KNOWN_DATES])])
+
+
+def cast_dates_safely(df: DataFrame, formats: dict[str, str | Sequence[str]]) -> DataFrame:
     """Turn date columns into timestamps without losing a present value.
 
-    Each value is read in the column's format or else in the first other known
-    format that fits.  If some values fit none, their text stays in an added
-    column ``<name>_unparsed``.
+    Each value is read in the column's format or formats, or else in the first other known
+    one that fits.  If some values fit none, their text stays in an added column
+    ``<name>_unparsed``.
     """
-    for name, first in formats.items():
-        others = [f for f in (*DATE_FORMATS, "dd.MM.yyyy") if f != first]
-        text = F.regexp_replace(strip_ws(C.col(name)), "T(?=[0-9]{2}:)", " ")
-        parsed = F.coalesce(*[parse_with(text, f) for f in (first, *others)])
-        unparsed = F.when(parsed.isNull(), C.col(name))
-        lost = df.where(unparsed.isNotNull()).limit(1).count()
-        df = df.withColumns({f"{name}_unparsed": unparsed} if lost else {}).withColumn(name, parsed)
-    return df
+    formats = {n: [f] if isinstance(f, str) else f for n, f in formats.items()}
+    unread = {n: F.when(read_date(C.col(n), f).isNull(), C.col(n)) for n, f in formats.items()}
+    if not unread:
+        return df
+    lost = df.agg(*[F.count(c).alias(f"c{i}") for i, c in enumerate(unread.values())]).first()
+    kept = {f"{n}_unparsed": c for i, (n, c) in enumerate(unread.items()) if lost[i]}
+    return df.withColumns(kept).withColumns({n: read_date(C.col(n), f) for n, f in formats.items()})
 
 
 def integer_safe_columns(df: DataFrame, names: Sequence[str]) -> list[str]:
@@ -335,7 +373,7 @@ class CleaningOptions:
 
 def clean_dataset(df: DataFrame, order_by: str, exclude: Sequence[str] = (),
                   options: CleaningOptions = CleaningOptions(),
-                  date_formats: dict[str, str] | None = None, integer_columns: Sequence[str] | None = None,
+                  date_formats: dict[str, Sequence[str]] | None = None, integer_columns: Sequence[str] | None = None,
                   outlier_columns: Sequence[str] | None = None,
                   duplicate_severity: str | None = None) -> DataFrame:
     """Impute, treat duplicates, cast types, normalize text, treat outliers, drop constants.
@@ -345,11 +383,11 @@ def clean_dataset(df: DataFrame, order_by: str, exclude: Sequence[str] = (),
     """
     from tableaudit.operators.duplicates import duplicate_summary, handle_duplicates
     from tableaudit.operators.outliers import outlier_columns as numeric_targets
-    from tableaudit.operators.types import date_candidates, integer_candidates
+    from tableaudit.operators.types import integer_candidates
 
     ex = [*exclude, order_by]
     if date_formats is None:
-        date_formats = {r["column_name"]: r["format"] for r in date_candidates(df, order_by, exclude).collect()}
+        date_formats = date_columns(df, ex)
     if integer_columns is None:
         integer_columns = [r["column_name"] for r in integer_candidates(df, ex).collect()]
     if outlier_columns is None:
@@ -358,12 +396,12 @@ def clean_dataset(df: DataFrame, order_by: str, exclude: Sequence[str] = (),
         duplicate_severity = duplicate_summary(df, ex).collect()[0]["severity"]
     out = impute_missing(df, order_by, exclude, options.missing_strategy)
     out, _ = handle_duplicates(out, order_by, exclude, options.duplicate_strategy, duplicate_severity)
+    # The date and integer checks and the fences read the table as it is now; write it
+    # once instead of recomputing the fills and duplicate marks per statistic.
+    out = cut_lineage(out)
     out = cast_dates_safely(out, date_formats)
     if options.normalize:
         out = normalize_text(out, ex, options.aggressive_text)
-    # The integer check and the fences read the table as it is now; write it
-    # once instead of recomputing the fills and duplicate marks per statistic.
-    out = cut_lineage(out)
     out = cast_integers(out, integer_columns)
     present = [c for c in outlier_columns if c in out.columns]
     if options.outlier_method == "clip":

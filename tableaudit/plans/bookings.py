@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tableaudit.functions import columns as C
 from tableaudit.operators import (cleaning, correlations, duplicates, inconsistencies, missing, profiling,
                                   score, types)
+from tableaudit.operators import preview
 from tableaudit.plans.tables import ROW_POS, read_table
 
 EX = [ROW_POS]
@@ -193,3 +194,8 @@ def categorical_associations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return score.quality_score(_bookings(spark, data_dir), ROW_POS)
+
+
+def cleaning_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the clean job would fill, cast, normalize and clip in each column."""
+    return preview.cleaning_preview(_bookings(spark, data_dir), ROW_POS)

@@ -25,6 +25,11 @@ def column_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.column_profile_approx(_meters(spark, data_dir), EX)
 
 
+def column_profile_large(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact types, distinct and missing values per column, to set against the approximate profile."""
+    return profiling.column_profile(_meters(spark, data_dir), EX)
+
+
 def numeric_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.numeric_profile_approx(_meters(spark, data_dir), EX)
 

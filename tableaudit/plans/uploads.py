@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tableaudit.functions.lineage import cut_lineage
 from tableaudit.operators import profiling
-from tableaudit.plans.tables import read_table
-from tableaudit.sources import uploads
+from tableaudit.operators import upload_drift as drift
+from tableaudit.plans.tables import read_table, table_path
+from tableaudit.plans.upload_reports import column_types
+from tableaudit.plans.workspace import job_folder, resumable_folder
+from tableaudit.sources import ingest, merge, uploads
+from tableaudit.streaming.monitors import parquet_stream, read_audit_sink, upload_audit_stream
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,24 +43,31 @@ def upload_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest every uploaded file into cells, quarantine and manifest tables."""
-    from tableaudit.plans.workspace import job_folder
-    from tableaudit.sources.ingest import ingest_uploads as ingest
+    """Ingest every uploaded file into cells, quarantine and manifest tables; a stopped run is finished by the next."""
+    folder = resumable_folder(spark, "ingest_uploads", table_path(data_dir, "upload_files"))
+    return ingest.ingest_uploads(_files(spark, data_dir), folder)
 
-    return ingest(_files(spark, data_dir), job_folder(spark, "ingest_uploads"))
 
+def merge_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All uploads of the same table merged into one, each distinct record once with its origin."""
+    return merge.merge_uploads(_files(spark, data_dir), os.path.join(job_folder(spark, "merge_uploads"), "tables"))
 
-def stream_upload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit upload files as they arrive, then return the sink table."""
-    import os
 
-    from tableaudit.plans.tables import table_path
-    from tableaudit.plans.workspace import job_folder
-    from tableaudit.streaming.monitors import parquet_stream, read_audit_sink, upload_audit_stream
+def upload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every uploaded file against the previous upload of the same table: drift per column and overall."""
+    parsed = cut_lineage(uploads.parse_uploads(_files(spark, data_dir)))
+    values = cut_lineage(uploads.cells(parsed).where("value IS NOT NULL").groupBy(
+        "path", "column_no", "column_name", "value").agg(F.count(F.lit(1)).alias("cnt")))
+    summaries = parsed.where("kind = 'file' AND loaded > 0").select("path", "modified_at", "header")
+    return drift.upload_drift(values.drop("column_name"), column_types(values), summaries)
 
-    folder = job_folder(spark, "stream_upload_audit")
+
+def stream_upload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit upload files as they arrive, then return the sink table; a stopped run is resumed."""
+    table = table_path(data_dir, "upload_files")
+    folder = resumable_folder(spark, "stream_upload_audit", table)
     sink = os.path.join(folder, "audit")
-    stream = parquet_stream(spark, glob_of(table_path(data_dir, "upload_files")))
+    stream = parquet_stream(spark, glob_of(table))
     upload_audit_stream(stream, sink, os.path.join(folder, "checkpoint")).awaitTermination()
     return read_audit_sink(spark, sink)
 

@@ -9,6 +9,10 @@ every micro-batch the per-column result table is rewritten.
 Each file is audited from its own bytes, so batching and arrival order do not
 change a row; each micro-batch writes its rows into a folder named after the
 batch id, which makes a replayed batch overwrite rather than duplicate.
+
+``cleaning_stream``: arriving rows are cleaned by a model and appended to a table.
+Spark's file sink logs the files of every finished micro-batch, so a restarted query
+neither loses nor repeats a row.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableaudit.functions import columns as C
+from tableaudit.operators.cleaning_model import CleaningModel, apply_cleaning
 from tableaudit.sources.uploads import upload_file_audit
 
 BINARY_FILE_SCHEMA = T.StructType([
@@ -86,3 +91,9 @@ def upload_audit_stream(files: DataFrame, sink_path: str, checkpoint: str, trigg
 
 def read_audit_sink(spark: SparkSession, sink_path: str) -> DataFrame:
     return spark.read.parquet(sink_path).drop("batch_id")
+
+
+def cleaning_stream(rows: DataFrame, model: CleaningModel, table_path: str, checkpoint: str, trigger: dict | None = None):
+    """Start cleaning ``rows`` into the Parquet table at ``table_path``; returns the StreamingQuery."""
+    writer = apply_cleaning(rows, model).writeStream.format("parquet").outputMode("append")
+    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start(table_path)
