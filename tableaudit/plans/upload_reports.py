@@ -22,19 +22,25 @@ from pyspark.sql import Window as W
 from tableaudit.functions.columns import ID_PATTERNS_OUTLIERS
 from tableaudit.functions.lineage import cut_lineage
 from tableaudit.functions.ranks import quantiles_from_counts
+from tableaudit.operators.cleaning import CleaningOptions, normalize_value, normalize_value_aggressive
 from tableaudit.operators.forest import IsolationForest, _grow, average_path_length
 from tableaudit.operators.inconsistencies import PADDED_RE, SPECIAL_RE
 from tableaudit.operators.score import ScoreRules, grade, _stepped
 from tableaudit.operators.types import FLOAT_RE
-from tableaudit.sources.uploads import audit_parsed, cells, parse_uploads
+from tableaudit.sources.uploads import audit_parsed, cells, file_summaries
 
 # Ship this module's code to Python workers by value, so tasks run even
 # where the package is not installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def value_counts(c: DataFrame) -> DataFrame:
+    """How often every present value occurs in its column: (path, column_no, column_name, value, cnt)."""
+    return c.where("value IS NOT NULL").groupBy("path", "column_no", "column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
+
+
 def column_types(c: DataFrame) -> DataFrame:
-    """(path, column_no, column_name, numeric, identifier).
+    """(path, column_no, column_name, numeric, identifier) from cells or from their value counts.
 
     A column is numeric when every present value is a number, and an identifier
     when its name says so or a value has leading zeros, as codes do.
@@ -147,13 +153,11 @@ def file_anomalies(c: DataFrame, types: DataFrame, trees: int = 100, seed: int =
     return per_chunk.groupBy("path").agg(F.sum("anomalies").alias("anomalies"))
 
 
-def upload_scores(files: DataFrame, rules: ScoreRules = ScoreRules(), parsed: DataFrame | None = None) -> DataFrame:
+def upload_scores(parsed: DataFrame, rules: ScoreRules = ScoreRules()) -> DataFrame:
     """Score and grade of every uploaded file, with the four penalties and the audit numbers.
 
-    ``parsed`` reuses rows of ``parse_uploads(files)`` the caller already materialized.
+    ``parsed`` holds the rows of ``parse_uploads``, written or cached by the caller, as they are read several times.
     """
-    if parsed is None:
-        parsed = cut_lineage(parse_uploads(files))
     c = cells(parsed)
     types = column_types(c)
     audit = audit_parsed(parsed)
@@ -178,19 +182,26 @@ def upload_scores(files: DataFrame, rules: ScoreRules = ScoreRules(), parsed: Da
     return parts.select("path", score.alias("score"), grade(score, rules).alias("grade"),
                         F.col("missing_penalty").cast("int"), F.col("duplicate_penalty").cast("int"),
                         F.col("outlier_penalty").cast("int"), F.col("inconsistency_penalty").cast("int"),
-                        "rows", "columns", "missing_cells", "duplicate_rows",
+                        "rows", "columns", "missing_cells", "duplicate_rows", "duplicate_percent",
                         F.col("anomalies").cast("long").alias("anomalies"),
                         F.col("findings").cast("int").alias("text_findings"))
 
 
-def clean_cells(c: DataFrame, types: DataFrame) -> DataFrame:
-    """Per-file cleaning of parsed cells: median and mode fills, text normalization,
-    IQR clipping of numeric columns, and exact copies removed (first kept).
+#: The column that flags copies stands last, those that flag outliers before it.
+DUPLICATE_FLAG, DUPLICATE_COLUMN, OUTLIER_FLAGS = "_is_duplicate", 2_000_000_000, 1_000_000_000
+
+
+def clean_cells(c: DataFrame, types: DataFrame, options: CleaningOptions = CleaningOptions(duplicate_strategy="remove")) -> DataFrame:
+    """Per-file cleaning of parsed cells, by the options of the clean job.
+
+    Missing numbers get the column's median, mean or 0, missing texts the most frequent
+    value; texts are normalized; numbers outside the fences are clipped, or else flagged in
+    a column of their own or removed with their record; copies of a record are kept,
+    flagged or removed (``auto``: removed from one percent of the records on).
 
     Numbers that need no change keep their text, without the white space around
     it.  Identifiers are neither filled nor clipped.
     """
-    from tableaudit.operators.cleaning import normalize_value
 
     typed = c.join(types.select("path", "column_no", "numeric", "identifier"), ["path", "column_no"])
     x = F.when(F.col("numeric"), F.trim(F.col("value")).cast("double"))
@@ -207,18 +218,49 @@ def clean_cells(c: DataFrame, types: DataFrame) -> DataFrame:
     w = W.partitionBy("path", "column_no").orderBy(F.desc("cnt"), F.asc("value"))
     modes = tc.withColumn("rn", F.row_number().over(w)).where("rn = 1").select(
         "path", "column_no", F.col("value").alias("mode"))
-    j = typed.join(stats, ["path", "column_no"], "left").join(modes, ["path", "column_no"], "left")
+    means = vc.groupBy("column_name").agg((F.sum(F.col("value") * F.col("cnt")) / F.sum("cnt")).alias("mean")).select(
+        F.split("column_name", "\u0001")[0].alias("path"), F.split("column_name", "\u0001")[1].cast("int").alias("column_no"), "mean")
+    j = typed.join(stats.join(means, ["path", "column_no"]), ["path", "column_no"], "left").join(
+        modes, ["path", "column_no"], "left")
     q1, med, q3 = F.col("q")[0], F.col("q")[1], F.col("q")[2]
     lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
-    number = (F.when(F.col("identifier") | x.between(lo, hi), F.trim(F.col("value"))).when(x.isNull(), number_text(med))
-              .otherwise(number_text(F.when(x < lo, lo).otherwise(hi))))
-    text = normalize_value(F.coalesce(F.col("value"), F.col("mode"), F.lit("Unknown")))
-    out = j.select("path", "record_no", "column_no", "column_name",
-                   F.when(F.col("numeric"), number).otherwise(text).alias("value"))
+    fill = {"mean": F.col("mean"), "zero": F.lit(0.0)}.get(options.missing_strategy, med)
+    outside = F.coalesce(F.col("numeric") & ~F.col("identifier") & ~x.between(lo, hi), F.lit(False))
+    clipped = F.when(x < lo, lo).otherwise(hi) if options.outlier_method == "clip" else None
+    number = F.when(F.col("identifier"), F.trim(F.col("value"))).when(x.isNull(), number_text(fill))
+    if clipped is not None:
+        number = number.when(outside, number_text(clipped))
+    text = F.coalesce(F.col("value"), F.col("mode"), F.lit("Unknown"))
+    if options.normalize:
+        text = (normalize_value_aggressive if options.aggressive_text else normalize_value)(text)
+    out = j.select("path", "record_no", "column_no", "column_name", outside.alias("outside"),
+                   F.when(F.col("numeric"), number.otherwise(F.trim(F.col("value")))).otherwise(text).alias("value"))
+    if options.outlier_method == "remove":
+        out = out.join(out.where("outside").select("path", "record_no").distinct(), ["path", "record_no"], "left_anti")
+    elif options.outlier_method == "flag":
+        checked = types.where("numeric AND NOT identifier").select("path", "column_no")
+        flags = out.join(checked, ["path", "column_no"], "left_semi").select(
+            "path", "record_no", (F.col("column_no") + OUTLIER_FLAGS).alias("column_no"),
+            F.concat("column_name", F.lit("_is_outlier")).alias("column_name"), "outside",
+            F.initcap(F.col("outside").cast("string")).alias("value"))
+        out = out.unionByName(flags)
+    out = out.drop("outside")
+    if options.duplicate_strategy == "keep":
+        return out
     recs = out.groupBy("path", "record_no").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("column_no", "value"))), lambda s: s["value"]).alias("rec"))
-    keep = recs.groupBy("path", "rec").agg(F.min("record_no").alias("record_no")).select("path", "record_no")
-    return out.join(keep, ["path", "record_no"], "left_semi")
+    groups = recs.groupBy("path", "rec").agg(F.min("record_no").alias("record_no"), F.count(F.lit(1)).alias("cnt"))
+    firsts = groups.select("path", "record_no")
+    if options.duplicate_strategy == "remove":
+        return out.join(firsts, ["path", "record_no"], "left_semi")
+    marked = recs.select("path", "record_no").join(firsts.withColumn("first", F.lit(True)), ["path", "record_no"], "left").select(
+        "path", "record_no", F.lit(DUPLICATE_COLUMN).alias("column_no"), F.lit(DUPLICATE_FLAG).alias("column_name"),
+        F.when(F.col("first"), "False").otherwise("True").alias("value"))
+    if options.duplicate_strategy == "flag":
+        return out.unionByName(marked)
+    many = groups.groupBy("path").agg((F.sum(F.col("cnt") - 1) >= 0.01 * F.sum("cnt")).alias("many")).where("many").select("path")
+    removed = out.join(many, "path", "left_semi").join(firsts, ["path", "record_no"], "left_semi")
+    return removed.unionByName(out.unionByName(marked).join(many, "path", "left_anti"))
 
 
 def csv_field(v) -> F.Column:
@@ -248,21 +290,17 @@ def cleaned_csv_lines(cleaned: DataFrame, delimiters: DataFrame) -> DataFrame:
     return header.unionByName(body)
 
 
-def write_cleaned_uploads(files: DataFrame, folder: str, parsed: DataFrame | None = None) -> DataFrame:
+def write_cleaned_uploads(parsed: DataFrame, folder: str, options: CleaningOptions = CleaningOptions()) -> DataFrame:
     """Clean every uploaded file and write it as CSV text, one folder per file.
 
     A folder's part files, read in name order, give the header line and then
     the records in file order.  Returns (path, rows_before, rows_after,
     cleaned_folder).
     """
-    from tableaudit.sources.uploads import detect_delimiters
-
-    if parsed is None:
-        parsed = cut_lineage(parse_uploads(files))
     c = cells(parsed)
     types = column_types(c)
-    cleaned = cut_lineage(clean_cells(c, types))
-    lines = cleaned_csv_lines(cleaned, detect_delimiters(files))
+    cleaned = cut_lineage(clean_cells(c, types, options))
+    lines = cleaned_csv_lines(cleaned, file_summaries(parsed))
     file_id = F.sha2(F.col("path"), 256).substr(1, 16)
     # Range partitioning on (file, line) keeps each part file's lines in order
     # and splits a very large file over several consecutive part files.
