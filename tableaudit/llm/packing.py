@@ -2,17 +2,18 @@
 
 Documents become pieces of at most ``capacity`` tokens.  Which piece goes where is
 decided on the histogram of piece lengths, which has at most ``capacity`` entries
-for any corpus, by bin completion: take the longest length left, search the
-fillings of the room beside it (branch and bound, longest part first, starting from
-the best single fit, cutting branches that can't leave less waste), and use the
-best filling for as many sequences as the counts allow.  The result is a short list
-of patterns.  Pieces of a length are numbered over the cluster, and their numbers
+for any corpus, by bin completion: take the longest length left, find the best
+filling of the room beside it (longest part first; a table of the sums that shorter
+lengths can reach bounds the waste of every branch exactly, so only the best one is
+followed), and use it for as many sequences as the counts allow.  The result is a
+short list of patterns.  Pieces of a length are numbered over the cluster, and their numbers
 tell their sequence and place.
 """
 
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -28,12 +29,13 @@ from tableaudit.llm.tables import task_count, written
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Tokens that stand for a whole marker in the text, with their ids in that vocabulary.
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
-#: Fillings looked at for one length before the best so far is taken.
-SEARCH_NODES = 20_000
+#: White space that is one piece by itself: a long run, but for the character that belongs to the word after it.
+#: Left to the split pattern, a run of a million characters overflows the stack of the pattern matcher.
+LONG_SPACE = re.compile(r"[^\S\x1C-\x1F]{1000,}+(?=<\|endoftext\|>|\Z)|[^\S\x1C-\x1F]{1000,}(?=[^\S\x1C-\x1F])")
 #: Most groups that the pieces of one length are numbered in.
 MAX_GROUPS = 1_000
 
-_encodings: dict[int, object] = {}
+_encodings: dict[int, tuple] = {}
 
 
 class Slot(NamedTuple):
@@ -46,18 +48,29 @@ class Slot(NamedTuple):
     offset: int
 
 
-def _encoding(ranks: bytes):
-    """The tokenizer of a rank file's content, built once per Python process."""
+def _encodings_of(ranks: bytes) -> tuple:
+    """The tokenizer of a rank file's content, and one that splits nothing, built once per Python process."""
     import tiktoken
 
     key = zlib.crc32(ranks)
     if key not in _encodings:
-        pairs = (line.split() for line in ranks.splitlines() if line)
-        _encodings[key] = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, special_tokens=SPECIAL_TOKENS,
-                                            mergeable_ranks={base64.b64decode(t): int(n) for t, n in pairs})
+        table = {base64.b64decode(t): int(n) for t, n in (line.split() for line in ranks.splitlines() if line)}
+        _encodings[key] = (
+            tiktoken.Encoding("byte_bpe", pat_str=SPLIT, special_tokens=SPECIAL_TOKENS, mergeable_ranks=table),
+            tiktoken.Encoding("byte_bpe_unsplit", pat_str=r"(?s:.+)", special_tokens={}, mergeable_ranks=table))
     return _encodings[key]
 
 
+def encode(encoding, plain, text: str) -> list[int]:
+    """The ids of a text; ``plain`` encodes long white space, which is not split."""
+    ids, done = [], 0
+    for run in LONG_SPACE.finditer(text):
+        ids += encoding.encode(text[done:run.start()], allowed_special="all")
+        ids += plain.encode(run[0])
+        done = run.end()
+    return ids + encoding.encode(text[done:], allowed_special="all")
+
+
 def token_pieces(docs: DataFrame, ranks_file: str, capacity: int, end_id: int, id_column: str = "doc_id",
                  text: str = "text", keep_ids: bool = False) -> DataFrame:
     """Tokenize every text, add ``end_id``, and cut documents over ``capacity`` tokens.
@@ -72,11 +85,11 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int, end_id: int, i
     kind = docs.schema[id_column].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks.value)
+        encoding, plain = _encodings_of(ranks.value)
         for batch in batches:
             rows, piece, start, length, crc, ids = [], [], [], [], [], []
             for i, value in enumerate(batch.column(1)):
-                tokens = np.array([*encoding.encode(value.as_py() or "", allowed_special="all"), end_id], dtype="<u4")
+                tokens = np.array([*encode(encoding, plain, value.as_py() or ""), end_id], dtype="<u4")
                 head = (len(tokens) - 1) % capacity + 1
                 begin = 0
                 for k, end in enumerate(range(head, len(tokens) + 1, capacity)):
@@ -101,34 +114,26 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int, end_id: int, i
 
 
 def best_filling(room: int, counts: np.ndarray) -> list[int]:
-    """Lengths, longest first, that fill ``room`` with the least waste from the counts at hand."""
-    if room <= 0:
-        return []
-    lengths = np.flatnonzero(counts[:room + 1])[::-1].tolist()
-    if not lengths:
-        return []
-    suffix_min = lengths[-1]
-    best, best_waste, nodes = [lengths[0]], room - lengths[0], 0
-    left = {x: int(counts[x]) for x in lengths}
-    stack: list[tuple[int, int, list[int]]] = [(room, 0, [])]
-    while stack and best_waste and nodes < SEARCH_NODES:
-        free, at, chosen = stack.pop()
-        nodes += 1
-        if free < best_waste:
-            best, best_waste = chosen, free
-        if free < suffix_min:
-            continue
-        while at < len(lengths) and lengths[at] > free:
-            at += 1
-        branches = []
-        for k in range(at, min(len(lengths), at + 64)):
-            x = lengths[k]
-            if chosen.count(x) < left[x]:
-                branches.append((free - x, k, [*chosen, x]))
-        if free in left and chosen.count(free) < left[free]:
-            return [*chosen, free]
-        stack.extend(reversed(branches))
-    return best
+    """Lengths, longest first, that fill ``room`` with the least waste from the counts at hand.
+
+    Of the fillings with that waste, it is the one with the longest parts: others are dominated.
+    """
+    lengths = np.flatnonzero(counts[:max(0, room) + 1])[::-1].tolist()
+    within = [1]  # bit s: some of the shorter lengths add up to s
+    for x in reversed(lengths):
+        sums, left, step = within[-1], min(int(counts[x]), room // x), 1
+        while left:
+            step = min(step, left)
+            sums |= sums << x * step
+            left, step = left - step, step * 2
+        within.append(sums & ((2 << room) - 1))
+    free, filling = within.pop().bit_length() - 1, []
+    for x in lengths:
+        shorter = within.pop()
+        times = next(n for n in range(min(int(counts[x]), free // x), -1, -1) if shorter >> free - n * x & 1)
+        filling += [x] * times
+        free -= times * x
+    return filling
 
 
 def plan_sequences(counts: np.ndarray, capacity: int) -> tuple[list[Slot], int]:

@@ -172,7 +172,7 @@ def test_packing_places_every_token_once(spark):
     assert max(ends.values()) <= 64
     assert len(ends) <= 1.02 * sum(r["length"] for r in rows) / 64 + 1
     with open(ranks, "rb") as f:
-        decode = packing._encoding(f.read()).decode
+        decode = packing._encodings_of(f.read())[0].decode
     texts = {}
     for r in sorted(rows, key=lambda r: r["piece"]):
         if r["doc_id"] not in (0, 5):  # these rows occur twice
