@@ -173,9 +173,13 @@ def link_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str =
 
     @F.arrow_udf("array<long>")
     def parity(sets: pa.Array) -> pa.Array:
-        flat = sets.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-        row = np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy(zero_copy_only=False))
-        return _lists(odd_sketch(flat, row, len(sets), PARITY_WORDS))
+        out = [np.zeros((0, PARITY_WORDS), dtype=np.uint64)]
+        for first in range(0, len(sets), 500):  # the bits are counted in 16 KB a row
+            part = sets.slice(first, 500)
+            flat = part.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+            row = np.repeat(np.arange(len(part)), part.value_lengths().to_numpy(zero_copy_only=False))
+            out.append(odd_sketch(flat, row, len(part), PARITY_WORDS))
+        return _lists(np.concatenate(out))
 
     texts = (docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).join(candidates, "id", "left_semi")
              .select("id", shingles(F.col("text")).alias("shingles")))
