@@ -86,13 +86,21 @@ def _windows(data: np.ndarray, offsets: np.ndarray, p: dict[str, np.ndarray]) ->
 
 
 def _split(docs: DataFrame, with_bands: bool) -> DataFrame:
-    """The paragraphs of ``docs(id, text)`` that have a shingle: their bands, or their texts, word counts and windows."""
+    """The paragraphs of ``docs(id, text)`` that have a shingle, with their bands.
+
+    Without bands: the paragraphs that ``docs(id, text, nos)`` lists in ``nos``, with their texts, word counts and windows.
+    """
     kind = docs.schema["id"].dataType.simpleString()
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in text_slices(batch.column(1)):
                 p = paragraph_bounds(data, offsets)
+                if not with_bands:
+                    listed = batch.column(2).slice(first, len(offsets) - 1)
+                    owner = np.repeat(np.arange(len(listed)), listed.value_lengths().to_numpy(zero_copy_only=False))
+                    wanted = np.isin(p["row"] << 32 | p["no"], owner << 32 | listed.flatten().to_numpy(zero_copy_only=False))
+                    p |= {k: p[k][wanted] for k in ("row", "no", "start", "end", "first_word", "last_word")}
                 if not len(p["row"]):
                     continue
                 place = [batch.column(0).take(pa.array(first + p["row"])), pa.array(p["no"].astype(np.int32))]
@@ -123,8 +131,7 @@ def repeated_paragraphs(docs: DataFrame, id_column: str = "doc_id", text: str =
     shared = written(bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band"), "shared-bands")
     colliding = (bands.join(shared, "band", "left_semi").groupBy("id").agg(F.collect_set("no").alias("nos")))
     colliding = written(colliding, "colliding-paragraphs")
-    texts = _split(source.join(colliding, "id", "left_semi"), with_bands=False)
-    texts = texts.join(colliding, "id").where(F.array_contains("nos", F.col("no")))
+    texts = _split(source.join(colliding, "id").select("id", "text", "nos"), with_bands=False)
     texts = written(texts.select(F.struct("id", "no").alias("place"), "words", "text", "windows"), "paragraph-texts")
 
     groups = link_near_duplicates(texts, "place", "text", width=SHINGLE_WORDS, percent=80, bands=8, values=2)
