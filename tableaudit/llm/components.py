@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableaudit.llm.tables import written
+from tableaudit.llm.tables import discard, written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,7 +20,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     both = links.where("a != b").select(F.inline(there_and_back)).distinct()
     both = written(both, "links")  # before its second use, as finding the links may be long work
     labels = both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component"))
-    labels = written(labels, "labels")
+    table = written(labels, "labels")
+    labels = table
     while True:
         near = (both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("component").alias("near")))
         hooked = (labels.join(near, labels["node"] == near["a"])
@@ -28,6 +29,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         jump = labels.select(F.col("node").alias("next"), F.col("component").alias("far"))
         step = written(hooked.join(jump, "next").select("node", F.least("next", "far").alias("component"),
                                                         (F.least("next", "far") != F.col("old")).alias("changed")), "labels")
-        labels = step.select("node", "component")
+        discard(table)
+        table, labels = step, step.select("node", "component")
         if not step.where("changed").limit(1).count():
+            discard(both)
             return labels

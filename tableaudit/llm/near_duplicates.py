@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableaudit.llm.components import connected_components
-from tableaudit.llm.tables import written
+from tableaudit.llm.tables import discard, written
 from tableaudit.llm.textbytes import LOWER, SubstringHashes, mix, text_slices, word_bounds
 
 #: Bands of MinHash values.  A pair of similarity 0.8 shares no band with probability (1 - 0.8**5)**40 = 1e-7.
@@ -160,11 +160,13 @@ def link_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str =
     first = written(table.where("n > 0 AND id IS NOT NULL").groupBy("whole", "n").agg(F.min("id").alias("first")), "first-of-equal")
     equal = written(table.join(first, ["whole", "n"]).select("id", "first"), "equal-sets")
     own = table.join(first.select(F.col("first").alias("id")), "id", "left_semi")
+    sizes = written(table.select("id", "n"), "set-sizes")
 
     band = own.select("id", F.explode("bands").alias("band"))
     centers = written(band.groupBy("band").agg(F.min("id").alias("center"), F.count(F.lit(1)).alias("members"))
                       .where("members > 1").select("band", "center"), "centers")
     members = written(band.join(centers, "band"), "buckets")
+    discard(centers)
     candidates = members.select("id").distinct()
 
     @F.arrow_udf("array<long>")
@@ -185,6 +187,7 @@ def link_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str =
              .select("id", shingles(F.col("text")).alias("shingles")))
     sets = written(texts.join(own.select("id", "odd", "n"), "id").where(F.size("shingles") == F.col("n")), "shingle-sets")
     traits = written(sets.select("id", "n", "odd", parity(F.col("shingles")).alias("parity")), "traits")
+    discard(table, first)
     close = (_odd_bits("odd", SKETCH_WORDS) <= most_odd_bits(percent / 100, bands * values)) & _may_match(percent)
     side_a, side_b = (_named(traits, side, "id", "n", "odd", "parity") for side in "ab")
     sets_a, sets_b = (_named(sets, side, "id", "shingles") for side in "ab")
@@ -198,7 +201,7 @@ def link_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str =
     stars = written(stars.join(side_a, "a").join(side_b, "b").where(close)
                     .select("a", "b", _all_odd_bits("parity").alias("bits")), "stars")
     nearest = stars.groupBy("a").agg(F.min(F.struct("bits", "b")).alias("m")).select("a", "m.b")
-    links = written(confirmed(nearest), "links")
+    near = written(confirmed(nearest), "links")
 
     def across(pairs: DataFrame, links: DataFrame) -> DataFrame:
         group = connected_components(links)
@@ -206,13 +209,16 @@ def link_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str =
         pairs = pairs.join(_named(group.withColumnRenamed("node", "id"), "b", "id", "component"), "b", "left")
         return pairs.where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select("a", "b")
 
-    links = written(links.union(confirmed(across(stars.select("a", "b"), links))), "links")
-    links = links.union(_confirm_strays(members, traits, connected_components(links), close, confirmed))
+    links = written(near.union(confirmed(across(stars.select("a", "b"), near))), "links")
+    discard(near, stars)
+    strays = _confirm_strays(members, traits, connected_components(links), close, confirmed)
+    discard(members, traits, sets)
     # Copies follow the first document with their set, so only first documents take part in the search for components.
     home = written(equal.groupBy("id").agg(F.min("first").alias("home"), F.max("first").alias("last")), "homes")
     several = equal.join(home.where("home != last"), "id").where("first != home")  # rows with one id and different texts
-    component = connected_components(links.union(several.select(F.col("home").alias("a"), F.col("first").alias("b"))))
-    return (table.select("id", "n").join(home.select("id", "home"), "id", "left")
+    component = connected_components(links.union(strays).union(several.select(F.col("home").alias("a"), F.col("first").alias("b"))))
+    discard(equal, links, strays)
+    return (sizes.join(home.select("id", "home"), "id", "left")
             .join(component, F.col("home") == F.col("node"), "left")
             .select("id", "n", F.coalesce("component", "home", "id").alias("component")))
 
@@ -234,4 +240,6 @@ def _confirm_strays(members: DataFrame, traits: DataFrame, group: DataFrame, clo
     side_a = _named(rows.where("component != main"), "a", "band", *traits_and_group)
     side_b = _named(rows, "b", "band", *traits_and_group)
     pairs = side_a.join(side_b, F.col("band_a") == F.col("band_b")).where((F.col("component_a") != F.col("component_b")) & close)
-    return confirmed(pairs.select("a", "b").distinct())
+    links = written(confirmed(pairs.select("a", "b").distinct()), "links")
+    discard(mixed, rows)
+    return links

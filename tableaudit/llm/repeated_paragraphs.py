@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableaudit.llm.near_duplicates import link_near_duplicates
-from tableaudit.llm.tables import written
+from tableaudit.llm.tables import discard, written
 from tableaudit.llm.textbytes import LOWER, SubstringHashes, mix, text_slices, word_bounds
 
 MIN_RUN_WORDS = 30
@@ -131,8 +131,10 @@ def repeated_paragraphs(docs: DataFrame, id_column: str = "doc_id", text: str =
     shared = written(bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band"), "shared-bands")
     colliding = (bands.join(shared, "band", "left_semi").groupBy("id").agg(F.collect_set("no").alias("nos")))
     colliding = written(colliding, "colliding-paragraphs")
+    discard(shared)
     texts = _split(source.join(colliding, "id").select("id", "text", "nos"), with_bands=False)
     texts = written(texts.select(F.struct("id", "no").alias("place"), "words", "text", "windows"), "paragraph-texts")
+    discard(colliding)
 
     groups = link_near_duplicates(texts, "place", "text", width=SHINGLE_WORDS, percent=80, bands=8, values=2)
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
@@ -141,6 +143,7 @@ def repeated_paragraphs(docs: DataFrame, id_column: str = "doc_id", text: str =
     run = F.col("place.no") - F.row_number().over(order)
     words = F.sum("words").over(Window.partitionBy("place.id", "run"))
     repeated = written(repeated.withColumn("run", run).withColumn("run_words", words), "repeated-paragraphs")
+    discard(texts)
 
     windows = repeated.select(F.xxhash64("place").alias("at"), F.explode("windows").alias("window"))
     again = written(windows.groupBy("window").agg(F.min("at").alias("low"), F.max("at").alias("high"))
