@@ -85,10 +85,10 @@ def _windows(data: np.ndarray, offsets: np.ndarray, p: dict[str, np.ndarray]) ->
     return pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(hashes.view(np.int64)))
 
 
-def _split(docs: DataFrame, with_bands: bool) -> DataFrame:
-    """The paragraphs of ``docs(id, text)`` that have a shingle, with their bands.
+def _split(docs: DataFrame, result: str) -> DataFrame:
+    """The paragraphs of the texts, with their ``bands``, ``text`` or ``windows``, as ``result`` says.
 
-    Without bands: the paragraphs that ``docs(id, text, nos)`` lists in ``nos``, with their texts, word counts and windows.
+    Bands are given for all paragraphs of ``docs(id, text)``; the others for those that ``docs(id, text, nos)`` lists in ``nos``.
     """
     kind = docs.schema["id"].dataType.simpleString()
 
@@ -96,27 +96,47 @@ def _split(docs: DataFrame, with_bands: bool) -> DataFrame:
         for batch in batches:
             for first, data, offsets in text_slices(batch.column(1)):
                 p = paragraph_bounds(data, offsets)
-                if not with_bands:
+                if result != "bands":
                     listed = batch.column(2).slice(first, len(offsets) - 1)
                     owner = np.repeat(np.arange(len(listed)), listed.value_lengths().to_numpy(zero_copy_only=False))
                     wanted = np.isin(p["row"] << 32 | p["no"], owner << 32 | listed.flatten().to_numpy(zero_copy_only=False))
                     p |= {k: p[k][wanted] for k in ("row", "no", "start", "end", "first_word", "last_word")}
                 if not len(p["row"]):
                     continue
-                place = [batch.column(0).take(pa.array(first + p["row"])), pa.array(p["no"].astype(np.int32))]
-                if with_bands:
-                    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(p["row"]) + 1, dtype=np.int32) * BANDS),
-                                                     pa.array(_bands(data, p).view(np.int64).ravel()))
-                    yield pa.RecordBatch.from_arrays([*place, lists], names=["id", "no", "bands"])
-                else:
+                found = {"id": batch.column(0).take(pa.array(first + p["row"])), "no": pa.array(p["no"].astype(np.int32))}
+                if result == "bands":
+                    found["bands"] = pa.ListArray.from_arrays(pa.array(np.arange(len(p["row"]) + 1, dtype=np.int32) * BANDS),
+                                                              pa.array(_bands(data, p).view(np.int64).ravel()))
+                elif result == "text":
                     raw = data.tobytes()
-                    texts = pa.array([raw[a:b].decode() for a, b in zip(p["start"], p["end"])], pa.string())
-                    words = pa.array((p["last_word"] - p["first_word"]).astype(np.int32))
-                    yield pa.RecordBatch.from_arrays([*place, words, texts, _windows(data, offsets, p)],
-                                                     names=["id", "no", "words", "text", "windows"])
+                    found["words"] = pa.array((p["last_word"] - p["first_word"]).astype(np.int32))
+                    found["text"] = pa.array([raw[a:b].decode() for a, b in zip(p["start"], p["end"])], pa.string())
+                else:
+                    found["windows"] = _windows(data, offsets, p)
+                yield pa.RecordBatch.from_pydict(found)
+
+    columns = {"bands": "bands array<long>", "text": "words int, text string", "windows": "windows array<long>"}
+    return docs.mapInArrow(split, f"id {kind}, no int, {columns[result]}")
 
-    schema = f"id {kind}, no int, " + ("bands array<long>" if with_bands else "words int, text string, windows array<long>")
-    return docs.mapInArrow(split, schema)
+
+def _in_equal_words(source: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The places of copies in short runs that stand in ``MIN_RUN_WORDS`` words which occur elsewhere too.
+
+    Equal words around a paragraph hold an equal paragraph, so only clusters with such a copy are looked at.
+    """
+    short = repeated.where((F.col("place") != F.col("component")) & (F.col("run_words") < MIN_RUN_WORDS))
+    members = repeated.join(short.select("component").distinct(), "component", "left_semi")
+    listed = members.groupBy("place.id").agg(F.collect_set("place.no").alias("nos"))
+    windows = written(_split(source.join(listed, "id").select("id", "text", "nos"), "windows")
+                      .select(F.struct("id", "no").alias("place"), "windows"), "paragraph-windows")
+    again = (windows.select(F.xxhash64("place").alias("at"), F.explode("windows").alias("window"))
+             .groupBy("window").agg(F.min("at").alias("low"), F.max("at").alias("high")).where("low != high").select("window"))
+    again = written(again, "shared-windows")
+    inside = (windows.join(short.select("place"), "place", "left_semi").select("place", F.explode("windows").alias("window"))
+              .join(again, "window", "left_semi").select("place").distinct())
+    inside = written(inside, "paragraphs-in-equal-words")
+    discard(windows, again)
+    return inside
 
 
 def repeated_paragraphs(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -127,31 +147,27 @@ def repeated_paragraphs(docs: DataFrame, id_column: str = "doc_id", text: str =
     an id are left alone; rows with the same id are one document.
     """
     source = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
-    bands = _split(source, with_bands=True).select("id", "no", F.explode("bands").alias("band"))
+    bands = _split(source, "bands").select("id", "no", F.explode("bands").alias("band"))
     shared = written(bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band"), "shared-bands")
     colliding = (bands.join(shared, "band", "left_semi").groupBy("id").agg(F.collect_set("no").alias("nos")))
     colliding = written(colliding, "colliding-paragraphs")
     discard(shared)
-    texts = _split(source.join(colliding, "id").select("id", "text", "nos"), with_bands=False)
-    texts = written(texts.select(F.struct("id", "no").alias("place"), "words", "text", "windows"), "paragraph-texts")
+    texts = _split(source.join(colliding, "id").select("id", "text", "nos"), "text")
+    texts = written(texts.select(F.struct("id", "no").alias("place"), "words", "text"), "paragraph-texts")
     discard(colliding)
 
     groups = link_near_duplicates(texts, "place", "text", width=SHINGLE_WORDS, percent=80, bands=8, values=2)
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    repeated = texts.join(groups.join(sizes, "component").select(F.col("id").alias("place"), "component"), "place")
+    repeated = (texts.select("place", "words")
+                .join(groups.join(sizes, "component").select(F.col("id").alias("place"), "component"), "place"))
     order = Window.partitionBy("place.id").orderBy("place.no")
     run = F.col("place.no") - F.row_number().over(order)
     words = F.sum("words").over(Window.partitionBy("place.id", "run"))
-    repeated = written(repeated.withColumn("run", run).withColumn("run_words", words), "repeated-paragraphs")
-    discard(texts)
+    repeated = written(repeated.withColumn("run", run).select("place", "component", words.alias("run_words")), "repeated-paragraphs")
 
-    windows = repeated.select(F.xxhash64("place").alias("at"), F.explode("windows").alias("window"))
-    again = written(windows.groupBy("window").agg(F.min("at").alias("low"), F.max("at").alias("high"))
-                    .where("low != high").select("window"), "shared-windows")
     copies = repeated.where(F.col("place") != F.col("component"))
-    short = copies.where(F.col("run_words") < MIN_RUN_WORDS)
-    inside = (short.select("place", F.explode("windows").alias("window")).join(again, "window", "left_semi")
-              .select("place").distinct())
-    return (copies.where(F.col("run_words") >= MIN_RUN_WORDS).union(short.join(inside, "place", "left_semi").select(*copies.columns))
+    short = copies.where(F.col("run_words") < MIN_RUN_WORDS).join(_in_equal_words(source, repeated), "place", "left_semi")
+    removed = copies.where(F.col("run_words") >= MIN_RUN_WORDS).union(short.select(*copies.columns)).dropDuplicates(["place"])
+    return (texts.join(removed, "place")
             .select(F.col("place.id").alias(id_column), F.col("place.no").alias("paragraph"), F.col("text").alias(text),
                     F.col("component.id").alias(f"kept_{id_column}"), F.col("component.no").alias("kept_paragraph")))
