@@ -11,13 +11,14 @@ element is one section with all its tables and boxes.
 
 Elements that are boilerplate by their name, role, id or class (menus, headers of
 the page, footers, sidebars, notices, adverts, forms, comments) never count,
-wherever they stand.  Words in an id, class or role don't count on a wrapper of the
-page's main content.
+wherever they stand.  Forms, and words in an id, class or role, don't count on a
+wrapper of the page's main content.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import numpy as np
@@ -25,14 +26,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SILENT = frozenset("script style noscript template svg math iframe object canvas head select textarea button".split())
-BOILERPLATE = frozenset("nav header footer aside form menu dialog fieldset".split())
+SILENT = frozenset("""script style noscript template svg annotation annotation-xml iframe object canvas head select textarea
+    button""".split())
+BOILERPLATE = frozenset("nav header footer aside menu dialog fieldset".split())
 SECTIONS = frozenset("body main article section div td".split())
 CORE = frozenset(["main", "article"])
 #: All other elements, and text, end a head whose end tag is left out.
 METADATA = frozenset("base basefont bgsound link meta noscript script style template title".split())
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rb rt rp
-    s samp small span strike strong sub sup time tt u var wbr""".split())
+    s samp small span strike strong sub sup time tt u var wbr math semantics mi mn mo ms mtext mspace mrow mfrac msqrt mroot
+    msub msup msubsup munder mover munderover mstyle mpadded mtable mtr mtd""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Closed by the start of any element listed for them.
 CLOSED_BY = {"p": frozenset("""address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr
@@ -47,8 +50,8 @@ MARKS = re.compile(
     r"|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|subscribe|subscription|signup|login|form|search"
     r"|comments?|disqus|replies|respond|reviews?|share|sharing|social|related|recommended|more-?links|pagination"
     r"|pager|toolbar|copyright|legal|skip-?link|tags?)(?:$|[^a-z])", re.IGNORECASE)
-#: Words that mark answers to a page, which can be longer than the page's own text.
-REPLIES = re.compile(r"(?:^|[^a-z])(?:comments?|disqus|replies|respond|reviews?)(?:$|[^a-z])", re.IGNORECASE)
+#: Words that mark answers to a page, which can be longer than the page's own text.  A single review can be the page's text.
+REPLIES = re.compile(r"(?:^|[^a-z])(?:comments?|disqus|replies|respond|reviews)(?:$|[^a-z])", re.IGNORECASE)
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 SPACES = re.compile(r"\s+")
 
@@ -72,6 +75,7 @@ class _Lines(HTMLParser):
         self.parts: list[tuple[int, str]] = [(0, "page")]  # the part around it, and its kind
         self.open: list[tuple[str, bool, int, int]] = []  # element, whether its text is left out, its section, its part
         self.text: list[tuple[int, str, bool]] = []
+        self.depths: defaultdict[str, list[int]] = defaultdict(list)  # where each element stands in ``open``
         self.tags = self.sections = self.in_link = self.in_core = 0
 
     def cut(self) -> None:
@@ -93,7 +97,7 @@ class _Lines(HTMLParser):
             section = self.sections
         if not out:
             out = tag in SILENT or tag in BOILERPLATE
-            marked = False
+            marked = tag == "form"
             for name, value in attrs if tag not in ("html", "body") else ():
                 value = value or ""
                 if name in ("id", "class", "role"):
@@ -109,10 +113,12 @@ class _Lines(HTMLParser):
                 part = len(self.parts) - 1
         self.in_link += tag == "a"
         self.in_core += tag in CORE
+        self.depths[tag].append(len(self.open))
         self.open.append((tag, out, section, part))
 
     def pop(self) -> None:
         tag = self.open.pop()[0]
+        self.depths[tag].pop()
         self.in_link -= tag == "a"
         self.in_core -= tag in CORE
 
@@ -120,13 +126,13 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag not in INLINE:
             self.cut()
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth][0] == tag:
-                while len(self.open) > depth:
-                    self.pop()
-                return
-            if self.open[depth][0] in SECTIONS and tag in INLINE:
-                return
+        if not self.depths[tag]:
+            return
+        depth = self.depths[tag][-1]
+        if tag in INLINE and any(self.depths[name] and self.depths[name][-1] > depth for name in SECTIONS):
+            return
+        while len(self.open) > depth:
+            self.pop()
 
     def handle_data(self, data: str) -> None:
         if self.open and self.open[-1][0] == "head" and data.strip():
@@ -230,7 +236,10 @@ def extract_main_text(html: Column) -> Column:
 
 
 def page_texts(pages: DataFrame, html: str = "html") -> DataFrame:
-    """The given columns without the html, plus ``text`` and its length ``n_chars`` in characters."""
+    """The given columns without the html, plus ``text`` and its length ``n_chars`` in characters.
+
+    Each row gives one row, repeated rows and rows without an id too; columns of these two names are replaced.
+    """
     rest = [c for c in pages.columns if c not in (html, "text", "n_chars")]
     return (pages.select(*rest, extract_main_text(F.col(html)).alias("text"))
             .withColumn("n_chars", F.char_length("text").cast("long")))
