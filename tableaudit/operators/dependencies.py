@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableaudit.functions import columns as C
-
-PAIR = ["determinant", "dependent"]
+from tableaudit.functions.lineage import cut_lineage
 
 
 def _possible_pairs(rows: DataFrame, names: Sequence[str], max_violations: float) -> list[tuple[str, str]]:
@@ -24,11 +23,13 @@ def _possible_pairs(rows: DataFrame, names: Sequence[str], max_violations: float
             and values * most >= (1 - max_violations) * (present + other - total - values)]
 
 
-def _pair_values(df: DataFrame, pairs: Sequence[tuple[str, str]], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per row and pair of columns that are both present."""
-    cells = [F.struct(F.lit(a).alias("determinant"), F.lit(b).alias("dependent"), C.clean_value(df, a).cast("string").alias("value"),
-                      C.clean_value(df, b).cast("string").alias("other")) for a, b in pairs]
-    return df.select(*keep, F.inline(F.array(*cells))).where("value IS NOT NULL AND other IS NOT NULL")
+def _value_groups(df: DataFrame, names: Sequence[str], pairs: Sequence[tuple[str, str]], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per row and pair of columns that are both present: the pair and hashes of both values."""
+    hashes = [F.when(~C.missing(df, n), F.xxhash64(C.clean_value(df, n))) for n in names]
+    numbers = F.array(*[F.struct(F.lit(names.index(a)).alias("a"), F.lit(names.index(b)).alias("b")) for a, b in pairs])
+    return (df.select(*keep, F.array(*hashes).alias("hashes"), F.explode(numbers).alias("pair"))
+            .select(*keep, "pair.a", "pair.b", F.col("hashes")[F.col("pair.a")].alias("value"), F.col("hashes")[F.col("pair.b")].alias("other"))
+            .where("value IS NOT NULL AND other IS NOT NULL"))
 
 
 def column_dependencies(df: DataFrame, exclude: Sequence[str], order_by: str, max_violations: float = 0.05) -> tuple[DataFrame, DataFrame]:
@@ -37,16 +38,26 @@ def column_dependencies(df: DataFrame, exclude: Sequence[str], order_by: str, ma
     The first table has, for each pair, ``repeated_rows`` (rows whose determinant value occurs again) and ``violations``
     (how few of them must go for the rule to hold), at most ``max_violations`` of them.  The second lists, by pair and
     ``order_by``, all rows whose determinant value has several dependent values.  Copies of a row count once in the first.
+    Values are compared by 64-bit hashes, which keeps the shuffled rows small.
     """
     names = [f.name for f in C.analyzed_fields(df, [*exclude, order_by])]
-    rows = df.select(*[C.col(c) for c in df.columns if c != order_by]).distinct()
+    rows = cut_lineage(df.select(*[C.col(c) for c in df.columns if c != order_by]).distinct())
     pairs = _possible_pairs(rows, names, max_violations)
-    if not pairs:
-        empty = C.literal_rows(df.sparkSession, [], "determinant string, dependent string, repeated_rows long, violations long")
-        return empty, df.select(F.lit("").alias("determinant"), F.lit("").alias("dependent"), order_by).where(F.lit(False))
-    values = (_pair_values(rows, pairs).groupBy(*PAIR, "value", "other").count()
-              .groupBy(*PAIR, "value").agg(F.sum("count").alias("n"), F.max("count").alias("most")))
-    rules = (values.where("n > 1").groupBy(*PAIR).agg(F.sum("n").alias("repeated_rows"), F.sum(F.col("n") - F.col("most")).alias("violations"))
+
+    def by_value(pairs: Sequence[tuple[str, str]]) -> DataFrame:
+        return (_value_groups(rows, names, pairs).groupBy("a", "b", "value", "other").count()
+                .groupBy("a", "b", "value").agg(F.sum("count").alias("n"), F.max("count").alias("most")))
+
+    def named(table: DataFrame, *more: str) -> DataFrame:
+        label = F.array(*[F.lit(n) for n in names])
+        return table.select(label[F.col("a")].alias("determinant"), label[F.col("b")].alias("dependent"), *more)
+
+    values = by_value(pairs) if pairs else C.literal_rows(df.sparkSession, [], "a int, b int, value long, n long, most long")
+    rules = (values.where("n > 1").groupBy("a", "b").agg(F.sum("n").alias("repeated_rows"), F.sum(F.col("n") - F.col("most")).alias("violations"))
              .where(F.col("violations") <= max_violations * F.col("repeated_rows")))
-    doubtful = values.where("n > most").join(F.broadcast(rules), PAIR, "left_semi").select(*PAIR, "value")  # one row per pair of columns
-    return rules, _pair_values(df, pairs, [order_by]).join(doubtful, [*PAIR, "value"], "left_semi").select(*PAIR, order_by)
+    rules = cut_lineage(named(rules, "repeated_rows", "violations"))
+    broken = [(r["determinant"], r["dependent"]) for r in rules.where("violations > 0").collect()]  # at most one row per pair of columns
+    if not broken:
+        return rules, df.select(F.lit("").alias("determinant"), F.lit("").alias("dependent"), order_by).where(F.lit(False))
+    doubtful = by_value(broken).where("n > most").select("a", "b", "value")
+    return rules, named(_value_groups(df, names, broken, [order_by]).join(doubtful, ["a", "b", "value"], "left_semi"), order_by)
