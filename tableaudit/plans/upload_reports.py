@@ -4,7 +4,7 @@ Every file is parsed into long-form cells ``(path, record_no, column_no,
 value)`` and typed on its own (a column is numeric when all its present
 values are numbers).  All per-file checks are Spark aggregates keyed by
 ``(path, column_no)`` or ``path``; only the anomaly count runs a small
-isolation forest per file inside ``applyInPandas``, since a forest is fitted
+isolation forest per file inside ``applyInArrow``, since a forest is fitted
 to one table at a time and a file is the unit of upload.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from tableaudit.functions.columns import ID_PATTERNS_OUTLIERS
 from tableaudit.functions.lineage import cut_lineage
 from tableaudit.functions.ranks import quantiles_from_counts
 from tableaudit.operators.cleaning import CleaningOptions, normalize_value, normalize_value_aggressive
-from tableaudit.operators.forest import IsolationForest, _grow, average_path_length
+from tableaudit.operators.forest import IsolationForest, average_path_length, grow_forest
 from tableaudit.operators.inconsistencies import PADDED_RE, SPECIAL_RE
 from tableaudit.operators.score import ScoreRules, grade, _stepped
 from tableaudit.operators.types import FLOAT_RE
@@ -72,20 +72,18 @@ def text_findings(c: DataFrame, types: DataFrame) -> DataFrame:
         .alias("findings"))
 
 
-def _model_arrays(model: pd.DataFrame, trees: int) -> tuple[int, IsolationForest]:
-    """Node rows of one file's forest as flat arrays."""
-    width = int(model["node"].max()) + 1
-    arr = {k: np.full((trees, width), -1, dtype=np.int64) for k in ("feature", "left", "right", "size")}
-    thr = np.zeros((trees, width))
-    for t, g in model.groupby("tree"):
-        ids = g["node"].to_numpy()
-        for k in arr:
-            arr[k][int(t), ids] = g[k].to_numpy()
-        thr[int(t), ids] = g["threshold"].to_numpy()
-    psi = int(model["psi"].iloc[0])
-    forest = IsolationForest([], psi, arr["feature"], thr, arr["left"], arr["right"],
-                             average_path_length(np.maximum(arr["size"], 0)))
-    return psi, forest
+#: A fitted forest as one row: nodes of all trees, tree by tree, each padded to the same width.
+MODEL_SCHEMA = ("path string, anomalies long, psi long, feature array<int>, threshold array<double>, left array<int>, "
+                "right array<int>, size array<int>")
+
+
+def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    """A column of lists of equal length as rows of a matrix."""
+    return np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in lists.chunks]).reshape(len(lists), -1)
+
+
+def _anomalies(forest: IsolationForest, x: np.ndarray, batch_rows: int = 10_000) -> int:
+    return sum(int((forest.score(x[i:i + batch_rows]) > 0.5).sum()) for i in range(0, len(x), batch_rows))
 
 
 def file_anomalies(c: DataFrame, types: DataFrame, trees: int = 100, seed: int = 42, sample_size: int = 256,
@@ -94,63 +92,73 @@ def file_anomalies(c: DataFrame, types: DataFrame, trees: int = 100, seed: int =
 
     Each file gets its own forest, built as for a table: a hash-sampled pool
     of about ``pool_factor x trees x psi`` rows, per-tree samples of ``psi``
-    rows by a second hash, one ``applyInPandas`` group per (file, tree).
-    Scoring runs per (file, chunk of ``chunk_rows`` rows) in a ``cogroup``
-    with that file's nodes, so no task holds a whole large file.
+    rows by a second hash.  All trees of a file are grown in one group, which
+    holds no more than that pool.  A file that is wholly in its pool is scored
+    there too; larger ones are scored per (file, chunk of ``chunk_rows`` rows)
+    in a ``cogroup`` with the file's forest, so no task holds a whole large file.
     """
     num = c.join(types.where("numeric AND NOT identifier").select("path", "column_no"), ["path", "column_no"], "left_semi").select(
         "path", "record_no", "column_no", F.trim(F.col("value")).cast("double").alias("x"))
     recs = num.groupBy("path", "record_no").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("column_no", "x"))), lambda s: s["x"]).alias("xs"),
         F.count_if(F.col("x").isNull()).alias("gaps"))
-    rows = recs.where(F.col("gaps") == 0).select("path", "record_no", "xs")
+    rows = cut_lineage(recs.where(F.col("gaps") == 0).select("path", "record_no", "xs"))
     sizes = rows.groupBy("path").agg(F.count(F.lit(1)).alias("m"))
     if sizes.count() <= broadcast_files:
         sizes = F.broadcast(sizes)
     rows = rows.join(sizes, "path")
-    psi = F.least(F.lit(sample_size), F.col("m"))
+    pool_size = pool_factor * trees * F.least(F.lit(sample_size), F.col("m"))
     key = F.xxhash64(F.col("path"), F.col("record_no"))
 
     def uniform(tree):
         return F.shiftrightunsigned(F.xxhash64(F.lit(seed), tree, key), 11).cast("double") / float(2 ** 53)
 
-    pool = rows.where(uniform(F.lit(-1)) < F.least(F.lit(1.0), pool_factor * trees * psi / F.col("m")))
-    pool_size = F.least(F.col("m"), pool_factor * trees * psi)
-    cand = pool.select("*", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
-    cand = cand.withColumn("u", uniform(F.col("tree"))).where(
-        F.col("u") < F.least(F.lit(1.0), 8.0 * psi / pool_size))
-    w = W.partitionBy("path", "tree").orderBy("u", "record_no")
-    sample = cand.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= psi).select(
-        "path", "tree", "u", "record_no", "xs", psi.alias("psi"))
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["u", "record_no"], kind="mergesort")
-        tree, n = int(pdf["tree"].iloc[0]), int(pdf["psi"].iloc[0])
-        x = np.vstack(pdf["xs"].to_numpy()).astype(float)
-        depth = int(np.ceil(np.log2(n))) if n > 1 else 0
-        feat, thr, lft, rgt, size, _ = _grow(x, np.random.default_rng([seed, tree]), depth)
-        return pd.DataFrame({"path": pdf["path"].iloc[0], "tree": tree, "node": np.arange(len(feat)),
-                             "feature": feat, "threshold": thr, "left": lft, "right": rgt, "size": size, "psi": n})
-
-    nodes = sample.groupBy("path", "tree").applyInPandas(
-        fit, "path string, tree int, node int, feature int, threshold double, left int, right int, size long, "
-             "psi long")
-    chunks = sizes.select("path", F.explode(F.sequence(F.lit(0), F.greatest(
-        F.lit(0), F.ceil(F.col("m") / chunk_rows).cast("int") - 1))).alias("chunk"))
-    models = nodes.join(chunks, "path")
-    n_chunks = F.greatest(F.lit(1), F.ceil(F.col("m") / chunk_rows).cast("int"))
-    scored_rows = rows.select("path", F.pmod(key, n_chunks).cast("int").alias("chunk"), "xs")
-
-    def score(pdf: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
-        if len(pdf) == 0 or len(model) == 0:
-            return pd.DataFrame({"path": pd.Series(dtype=str), "anomalies": pd.Series(dtype="int64")})
-        _, forest = _model_arrays(model, trees)
-        x = np.vstack(pdf["xs"].to_numpy()).astype(float)
-        return pd.DataFrame({"path": [pdf["path"].iloc[0]], "anomalies": [int((forest.score(x) > 0.5).sum())]})
-
-    per_chunk = scored_rows.groupBy("path", "chunk").cogroup(models.groupBy("path", "chunk")).applyInPandas(
+    def fit(table: pa.Table) -> pa.Table:
+        table = table.sort_by("record_no")
+        m = table["m"][0].as_py()
+        psi = min(sample_size, m)
+        pool = min(m, pool_factor * trees * psi)
+        x, u = _matrix(table["xs"]), _matrix(table["us"])
+        drawn = np.minimum((u < min(1.0, 8.0 * psi / pool)).sum(axis=0), psi)
+        order = np.argsort(u, axis=0, kind="stable")
+        depth = int(np.ceil(np.log2(psi))) if psi > 1 else 0
+        feature, threshold, left, right, size = grow_forest([x[order[:n, t]] for t, n in enumerate(drawn)], seed, depth)
+        if m <= min(pool, chunk_rows):
+            forest = IsolationForest([], psi, feature, threshold, left, right, average_path_length(np.maximum(size, 0)))
+            found = [_anomalies(forest, x), None, None, None, None, None, None]
+        else:
+            found = [None, psi, *(a.ravel() for a in (feature, threshold, left, right, size))]
+        return pa.Table.from_arrays([pa.array([v], f.type) for v, f in zip([table["path"][0].as_py(), *found], model_type)], schema=model_type)
+
+    numbers = pa.list_(pa.int32())
+    model_type = pa.schema([("path", pa.string()), ("anomalies", pa.int64()), ("psi", pa.int64()), ("feature", numbers),
+                            ("threshold", pa.list_(pa.float64())), ("left", numbers), ("right", numbers), ("size", numbers)])
+    pool = rows.where(uniform(F.lit(-1)) < F.least(F.lit(1.0), pool_size / F.col("m")))
+    # The numbers that deal rows to trees are made after the shuffle and the sort, which they would swell.
+    tasks = int(c.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # growing trees is slow for its few bytes
+    dealt = pool.repartition(tasks, "path").sortWithinPartitions("path").select(
+        "path", "record_no", "xs", "m", F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), uniform).alias("us"))
+    fitted = cut_lineage(dealt.groupBy("path").applyInArrow(fit, MODEL_SCHEMA))
+
+    n_chunks = F.ceil(F.col("m") / chunk_rows).cast("int")
+    models = fitted.where("anomalies IS NULL").join(sizes, "path").select(
+        *fitted.columns, F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("chunk"))
+    large = rows.where(F.col("m") > F.least(pool_size, F.lit(chunk_rows)))
+    scored_rows = large.select("path", F.pmod(key, n_chunks).cast("int").alias("chunk"), "xs")
+
+    def score(chunk: pa.Table, model: pa.Table) -> pa.Table:
+        anomalies = 0
+        if len(chunk):
+            feature, threshold, left, right, size = (
+                _matrix(model[k]).reshape(trees, -1) for k in ("feature", "threshold", "left", "right", "size"))
+            forest = IsolationForest([], model["psi"][0].as_py(), feature, threshold, left, right, average_path_length(np.maximum(size, 0)))
+            anomalies = _anomalies(forest, _matrix(chunk["xs"]))
+        return pa.table({"path": pa.array([model["path"][0].as_py()], pa.string()), "anomalies": pa.array([anomalies], pa.int64())})
+
+    per_chunk = scored_rows.groupBy("path", "chunk").cogroup(models.groupBy("path", "chunk")).applyInArrow(
         score, "path string, anomalies long")
-    return per_chunk.groupBy("path").agg(F.sum("anomalies").alias("anomalies"))
+    return fitted.where("anomalies IS NOT NULL").select("path", "anomalies").union(per_chunk).groupBy("path").agg(
+        F.sum("anomalies").alias("anomalies"))
 
 
 def upload_scores(parsed: DataFrame, rules: ScoreRules = ScoreRules()) -> DataFrame:

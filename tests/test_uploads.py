@@ -178,3 +178,28 @@ def test_bad_bytes_after_a_bom_are_dropped_with_the_bom(spark):
     files = files_frame(spark, [("sig.csv", raw)])
     cells = uploads.read_uploaded_csv(files).collect()
     assert [(r.column_name, r.value) for r in cells] == [("name", "abc")]
+
+
+def test_trees_grown_together_equal_trees_grown_one_by_one():
+    import numpy as np
+
+    from tableaudit.operators.forest import _grow, grow_forest
+
+    def paths(x, feature, threshold, left, right, size):
+        """Depth and size of the leaf that every row reaches."""
+        out = []
+        for row in x:
+            node = depth = 0
+            while feature[node] >= 0:
+                node, depth = (left if row[feature[node]] <= threshold[node] else right)[node], depth + 1
+            out.append((depth, size[node]))
+        return out
+
+    rng = np.random.default_rng(5)
+    for rows, columns, depth in ((1, 1, 0), (2, 1, 1), (40, 1, 6), (60, 3, 6), (200, 2, 8)):
+        x = rng.normal(size=(rows, columns)).round(1)
+        samples = [x[rng.permutation(rows)] for _ in range(7)]
+        forest = grow_forest(samples, 42, depth)
+        for t, sample in enumerate(samples):
+            alone = _grow(sample, np.random.default_rng([42, t]), depth)[:5]
+            assert paths(x, *(a[t] for a in forest)) == paths(x, *alone)
