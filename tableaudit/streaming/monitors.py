@@ -64,10 +64,14 @@ def missing_monitor(stream: DataFrame, result_path: str, checkpoint: str, exclud
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def parquet_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
-    """A stream over the Parquet files at ``path`` (a folder, file or glob), oldest first."""
-    schema = spark.read.parquet(path).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)
+def parquet_stream(spark: SparkSession, path: str, max_files: int | None = None, max_bytes: int = 2 << 30) -> DataFrame:
+    """A stream over the Parquet files at ``path`` (a folder, file or glob), oldest first.
+
+    A micro-batch takes files of about ``max_bytes`` together, so that the number of batches
+    follows the size of the table and not its number of files, or ``max_files`` files when given.
+    """
+    limit = ("maxBytesPerTrigger", max_bytes) if max_files is None else ("maxFilesPerTrigger", max_files)
+    return spark.readStream.schema(spark.read.parquet(path).schema).option(*limit).parquet(path)
 
 
 def upload_folder_stream(spark: SparkSession, folder: str, pattern: str = "*.csv", max_files: int = 100) -> DataFrame:

@@ -55,3 +55,12 @@ def test_upload_audit_stream_writes_each_file_once(spark):
     got = sorted(tuple(r) for r in monitors.read_audit_sink(spark, sink).collect())
     want = sorted(tuple(r) for r in upload_file_audit(files).collect())
     assert got == want
+
+
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    df = spark.createDataFrame([(i, None if i % 4 else 1.0) for i in range(40)], "row_pos long, v double")
+    df.repartition(20).write.parquet(f"{tmp_path}/rows")
+    query = monitors.missing_monitor(monitors.parquet_stream(spark, f"{tmp_path}/rows"), f"{tmp_path}/result", f"{tmp_path}/ck", ["row_pos"])
+    query.awaitTermination()
+    assert {p["batchId"] for p in query.recentProgress if p["numInputRows"]} == {0}
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/result").collect()] == [("v", 30, 75.0, "High")]
