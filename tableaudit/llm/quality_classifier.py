@@ -6,11 +6,14 @@ the chance of ``a`` being preferred to ``b`` is ``sigmoid(strength(a) - strength
 it is fitted by logistic loss on differences of features.  The threshold between good
 and bad is a quantile of the strengths: the share of labelled documents that are bad.
 
-The model is fitted on at most ``SAMPLE_PER_LABEL`` labelled documents of each kind.
+The model is fitted on all labelled documents.  Each is paired with ``PAIRS_PER_DOCUMENT``
+or more of the other kind that lie in the same partition, and the partitions' sums make
+the steps of Newton's method.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,11 +21,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableaudit.functions.lineage import cut_lineage
+from tableaudit.functions.ranks import exact_quantiles
 from tableaudit.llm.quality_rules import COMMON_WORDS, N_CLASSES, count_metrics, histograms
+from tableaudit.llm.tables import task_count
 from tableaudit.llm.textbytes import LOWER, SubstringHashes, word_bounds
 
-SAMPLE_PER_LABEL = 4_000
-PAIRS = 40_000
+PAIRS_PER_DOCUMENT = 4
+#: Partitions are so few that each can expect this many documents of either label.
+LABEL_ROWS_PER_PARTITION = 100
 #: Weight of the squared coefficients in the loss.
 RIDGE = 1e-3
 #: The score at the threshold.
@@ -69,53 +76,85 @@ def text_features(texts: pa.Array) -> np.ndarray:
     return np.vstack(out) if out else np.zeros((0, 2 * (N_CLASSES + 12)))
 
 
-def fit_preferences(good: np.ndarray, bad: np.ndarray, bad_share: float, seed: int = 0) -> QualityModel:
-    """Fit strengths on random pairs of a good and a bad document by Newton's method."""
-    both = np.vstack([good, bad])
-    center, scale = both.mean(axis=0), both.std(axis=0)
-    scale[scale < 1e-9] = 1.0
-    good, bad = (good - center) / scale, (bad - center) / scale
-    weights = np.zeros(both.shape[1])
-    if not len(good) or not len(bad):
-        return QualityModel(center, scale, weights, 0.0)
-    rng = np.random.default_rng(seed)
-    pairs = good[rng.integers(0, len(good), PAIRS)] - bad[rng.integers(0, len(bad), PAIRS)]
+def _sums(rows: DataFrame, measure: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum over all partitions of what ``measure`` makes of their good and bad documents' features."""
+
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = [b for b in batches if len(b)]
+        if batches:
+            table = pa.Table.from_batches(batches).sort_by("place").combine_chunks()
+            x = np.concatenate([c.flatten().to_numpy() for c in table["x"].chunks]).reshape(len(table), -1)
+            good = table["label"].to_numpy() == 1
+            yield pa.RecordBatch.from_arrays([pa.array([measure(x[good], x[~good]).ravel()], pa.list_(pa.float64()))], names=["sums"])
+
+    return np.sum([r["sums"] for r in rows.mapInArrow(of_partition, "sums array<double>").collect()], axis=0)
+
+
+def fit_preferences(rows: DataFrame, width: int) -> QualityModel:
+    """Fit strengths on pairs of a good and a bad document by Newton's method.
+
+    ``rows`` has the ``label`` and the ``width`` features ``x`` of all labelled documents, dealt
+    at random, and ``place``, their order in a partition.  Each step sends one row of sums per partition.
+    """
+    moments = _sums(rows, lambda good, bad: np.concatenate(
+        [[len(good), len(bad)], *(good.sum(axis=0) + bad.sum(axis=0), (good ** 2).sum(axis=0) + (bad ** 2).sum(axis=0))]))
+    if np.ndim(moments) == 0 or not moments[0] or not moments[1]:
+        return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
+    n_good, n_bad = moments[:2]
+    center, squares = moments[2:].reshape(2, width) / (n_good + n_bad)
+    scale = np.sqrt(np.maximum(squares - center ** 2, 0))
+    scale[scale < 1e-6] = 1.0
+    weights = np.zeros(width)
+
+    def slopes(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
+        """Number of pairs, gradient and curvature of the loss."""
+        total = np.zeros(1 + width + width * width)
+        if len(good) and len(bad):
+            at = np.arange(max(len(good), len(bad)))
+            rng = np.random.default_rng(0)
+            for _ in range(PAIRS_PER_DOCUMENT):
+                pairs = (rng.permutation(good)[at % len(good)] - rng.permutation(bad)[at % len(bad)]) / scale
+                p = 1 / (1 + np.exp(-np.clip(pairs @ weights, -500, 500)))
+                total += np.concatenate([[len(at)], pairs.T @ (p - 1), ((pairs * (p * (1 - p))[:, None]).T @ pairs).ravel()])
+        return total
+
     for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(pairs @ weights, -500, 500)))
-        gradient = pairs.T @ (p - 1) / PAIRS + RIDGE * weights
-        curvature = (pairs * (p * (1 - p))[:, None]).T @ pairs / PAIRS + RIDGE * np.eye(len(weights))
-        step = np.linalg.solve(curvature, gradient)
-        weights -= step
-        if np.abs(step).max() < 1e-6:
+        total = _sums(rows, slopes)
+        n = max(1.0, total[0])
+        step = np.linalg.solve(total[1 + width:].reshape(width, width) / n + RIDGE * np.eye(width),
+                               total[1:1 + width] / n + RIDGE * weights)
+        weights = weights - step
+        if np.abs(step).max() < 1e-4:
             break
-    strength = np.concatenate([bad @ weights, good @ weights])
-    mass = np.concatenate([np.full(len(bad), bad_share / len(bad)), np.full(len(good), (1 - bad_share) / len(good))])
-    order = np.argsort(strength, kind="stable")
-    at = min(int(np.searchsorted(np.cumsum(mass[order]), bad_share - 1e-9)), len(order) - 2)
-    return QualityModel(center, scale, weights, float(strength[order][at:at + 2].mean()))
+
+    @F.arrow_udf("double")
+    def strength(x: pa.Array) -> pa.Array:
+        return pa.array(((x.flatten().to_numpy().reshape(len(x), -1) - center) / scale) @ weights)
+
+    # Half way between the strengths that have as many documents below them as are bad.
+    share = float((n_bad - 0.5) / (n_good + n_bad - 1))
+    threshold = exact_quantiles(rows.select(strength("x").alias("strength")), ["strength"], [share])["strength"][share]
+    return QualityModel(center, scale, weights, threshold)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text",
                 label: str = "quality") -> QualityModel:
-    """Fit the model on the labelled documents; labels other than 0 and 1 are left out.
+    """Fit the model on all labelled documents; labels other than 0 and 1 are left out.
 
-    The sample has the ``SAMPLE_PER_LABEL`` ids of each label with the smallest
-    hashes.  If either label is missing, every score is ``THRESHOLD_SCORE``.
+    If either label is missing, every score is ``THRESHOLD_SCORE``.
     """
-    labels = labels.select(F.col(id_column).alias("_id"), F.col(label).cast("int").alias("_label"))
-    counts = {r["_label"]: r["count"] for r in labels.where("_label IN (0, 1)").groupBy("_label").count().collect()}
-    sample = [labels.where(F.col("_label") == y).orderBy(F.xxhash64("_id"), "_id").limit(SAMPLE_PER_LABEL) for y in (0, 1)]
-    sample = F.broadcast(sample[0].union(sample[1]))  # two numbers for each of 8,000 rows at most
+    labels = labels.select(F.col(id_column).alias("_id"), F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
+    counts = [r["count"] for r in labels.groupBy("label").count().collect()]
+    parts = max(1, min(task_count(docs.sparkSession), min(counts, default=0) // LABEL_ROWS_PER_PARTITION))
 
     @F.arrow_udf("array<double>")
     def features(texts: pa.Array) -> pa.Array:
         return pa.array(list(text_features(texts)), pa.list_(pa.float64()))
 
-    rows = (docs.select(F.col(id_column).alias("_id"), text).join(sample, "_id")
-            .select("_label", features(F.col(text)).alias("x")).collect())
-    width = text_features(pa.array([""])).shape[1]
-    x = {y: np.array([r["x"] for r in rows if r["_label"] == y]).reshape(-1, width) for y in (0, 1)}
-    return fit_preferences(x[1], x[0], counts.get(0, 0) / max(1, sum(counts.values())))
+    # Features come before the join, which then shuffles no texts.
+    rows = docs.select(F.col(id_column).alias("_id"), features(F.col(text)).alias("x")).join(labels, "_id").select(
+        "label", "x", F.xxhash64("_id").alias("place")).repartition(parts, "place")
+    return fit_preferences(cut_lineage(rows), text_features(pa.array([""])).shape[1])
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:

@@ -16,7 +16,7 @@ import corpus_pipeline
 from tableaudit.llm import mixing, packing, quality_rules
 from tableaudit.llm.main_text import main_text, page_texts
 from tableaudit.llm.near_duplicates import link_near_duplicates, shingle_sets
-from tableaudit.llm.quality_classifier import fit_quality, quality_score
+from tableaudit.llm.quality_classifier import fit_quality, quality_score, text_features
 from tableaudit.llm.repeated_paragraphs import _bands, paragraph_bounds, repeated_paragraphs
 from tableaudit.llm.repeated_passages import remove_repeated
 from tableaudit.llm.spot_signatures import fingerprint, likeness
@@ -224,6 +224,15 @@ def test_quality_rules_count_words_lines_and_repeats(spark):
     assert row["base_failed"] and not row["kept"]
 
 
+def test_quality_model_learns_from_every_labelled_document(spark):
+    # made-up texts: 9,000 alike and one that no other resembles
+    docs = spark.range(9001).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 9000, F.concat(F.lit("the cat sat on mat "), F.col("id") % 7))
+                                    .otherwise("|||| !!!! |||| !!!!").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    x = text_features(pa.array([r["text"] for r in docs.select("text").collect()]))
+    assert np.allclose(fit_quality(docs, labels).center, x.mean(axis=0), rtol=1e-9, atol=0)
+
+
 def test_quality_score_on_held_out_labels(spark, sf001):
     docs, labels = (spark.read.parquet(os.path.join(sf001, f"{t}.parquet")) for t in ("documents", "labels"))
     held = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
