@@ -61,6 +61,9 @@ CHAR_CLASS[0x80:0xC0] = 8
 N_CLASSES = 8
 N_WORD_BINS = 26
 
+#: Bytes of text looked at together: the arrays made from them take about a hundred times as much memory.
+HISTOGRAM_BYTES = 1 << 18
+
 METRICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
@@ -78,7 +81,7 @@ def histograms(texts: pa.Array, langs: pa.Array) -> Iterator[tuple[np.ndarray, n
     codes = _word_codes()
     lang_of = {name: i for i, name in enumerate(LANGUAGES)}
     lang_index = np.array([lang_of.get(x, len(LANGUAGES) - 1) for x in langs.to_pylist()], dtype=np.int64)
-    for first, data, offsets in text_slices(texts):
+    for first, data, offsets in text_slices(texts, HISTOGRAM_BYTES):
         rows = len(offsets) - 1
         lang = lang_index[first:first + rows]
         row_of_byte = np.repeat(np.arange(rows), np.diff(offsets))
