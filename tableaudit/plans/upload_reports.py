@@ -11,9 +11,11 @@ to one table at a time and a file is the unit of upload.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,8 +47,7 @@ def column_types(c: DataFrame) -> DataFrame:
     A column is numeric when every present value is a number, and an identifier
     when its name says so or a value has leading zeros, as codes do.
     """
-    return c.groupBy("path", "column_no").agg(
-        F.first("column_name").alias("column_name"),
+    return c.groupBy("path", "column_no", "column_name").agg(
         F.count("value").alias("present"),
         F.count_if(F.col("value").isNotNull() & ~F.trim(F.col("value")).rlike(FLOAT_RE)).alias("non_numeric"),
         F.count_if(F.trim(F.col("value")).rlike(r"^0\d")).alias("zero_led")).select(
@@ -82,18 +83,32 @@ def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
     return np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in lists.chunks]).reshape(len(lists), -1)
 
 
+def _alike(files: Sequence[pa.Table], sample_rows: int, cells: int = 1_000_000) -> Iterator[list[pa.Table]]:
+    """Files by number of columns and rows, in lists whose samples of at most ``sample_rows`` rows have about ``cells`` cells."""
+    some, held = [], 0
+    for file in sorted(files, key=lambda f: (len(f["xs"][0]), len(f))):
+        size = min(sample_rows, 100 * len(file)) * len(file["xs"][0])
+        if some and held + size > cells:
+            yield some
+            some, held = [], 0
+        some.append(file)
+        held += size
+    if some:
+        yield some
+
+
 def _anomalies(forest: IsolationForest, x: np.ndarray, batch_rows: int = 10_000) -> int:
     return sum(int((forest.score(x[i:i + batch_rows]) > 0.5).sum()) for i in range(0, len(x), batch_rows))
 
 
 def file_anomalies(c: DataFrame, types: DataFrame, trees: int = 100, seed: int = 42, sample_size: int = 256,
-                   pool_factor: int = 2, chunk_rows: int = 100_000, broadcast_files: int = 100_000) -> DataFrame:
+                   pool_factor: int = 2, chunk_rows: int = 100_000, broadcast_files: int = 100_000, group_rows: int = 20_000) -> DataFrame:
     """Per file: isolation-forest anomalies among complete rows of its numeric columns.
 
     Each file gets its own forest, built as for a table: a hash-sampled pool
     of about ``pool_factor x trees x psi`` rows, per-tree samples of ``psi``
-    rows by a second hash.  All trees of a file are grown in one group, which
-    holds no more than that pool.  A file that is wholly in its pool is scored
+    rows by a second hash.  Files are dealt into groups of about ``group_rows`` such
+    rows, whose trees are grown together.  A file that is wholly in its pool is scored
     there too; larger ones are scored per (file, chunk of ``chunk_rows`` rows)
     in a ``cogroup`` with the file's forest, so no task holds a whole large file.
     """
@@ -104,7 +119,8 @@ def file_anomalies(c: DataFrame, types: DataFrame, trees: int = 100, seed: int =
         F.count_if(F.col("x").isNull()).alias("gaps"))
     rows = cut_lineage(recs.where(F.col("gaps") == 0).select("path", "record_no", "xs"))
     sizes = rows.groupBy("path").agg(F.count(F.lit(1)).alias("m"))
-    if sizes.count() <= broadcast_files:
+    files, pooled = sizes.agg(F.count(F.lit(1)), F.sum(F.least("m", F.lit(pool_factor * trees * sample_size)))).first()
+    if files <= broadcast_files:
         sizes = F.broadcast(sizes)
     rows = rows.join(sizes, "path")
     pool_size = pool_factor * trees * F.least(F.lit(sample_size), F.col("m"))
@@ -114,21 +130,34 @@ def file_anomalies(c: DataFrame, types: DataFrame, trees: int = 100, seed: int =
         return F.shiftrightunsigned(F.xxhash64(F.lit(seed), tree, key), 11).cast("double") / float(2 ** 53)
 
     def fit(table: pa.Table) -> pa.Table:
-        table = table.sort_by("record_no")
-        m = table["m"][0].as_py()
-        psi = min(sample_size, m)
-        pool = min(m, pool_factor * trees * psi)
-        x, u = _matrix(table["xs"]), _matrix(table["us"])
-        drawn = np.minimum((u < min(1.0, 8.0 * psi / pool)).sum(axis=0), psi)
-        order = np.argsort(u, axis=0, kind="stable")
-        depth = int(np.ceil(np.log2(psi))) if psi > 1 else 0
-        feature, threshold, left, right, size = grow_forest([x[order[:n, t]] for t, n in enumerate(drawn)], seed, depth)
-        if m <= min(pool, chunk_rows):
-            forest = IsolationForest([], psi, feature, threshold, left, right, average_path_length(np.maximum(size, 0)))
-            found = [_anomalies(forest, x), None, None, None, None, None, None]
-        else:
-            found = [None, psi, *(a.ravel() for a in (feature, threshold, left, right, size))]
-        return pa.Table.from_arrays([pa.array([v], f.type) for v, f in zip([table["path"][0].as_py(), *found], model_type)], schema=model_type)
+        table = table.sort_by([("path", "ascending"), ("record_no", "ascending")])
+        starts = np.flatnonzero(np.append(True, pc.not_equal(table["path"][1:], table["path"][:-1]).to_numpy()))
+        files = [table.slice(a, b - a) for a, b in zip(starts, np.append(starts[1:], len(table)))]
+        out = []
+        for some in _alike(files, trees * sample_size):
+            width = len(some[-1]["xs"][0])
+            samples, depths, data = [], [], []
+            for file in some:
+                m = file["m"][0].as_py()
+                psi = min(sample_size, m)
+                pool = min(m, pool_factor * trees * psi)
+                x, u = _matrix(file["xs"]), _matrix(file["us"])
+                drawn = np.minimum((u < min(1.0, 8.0 * psi / pool)).sum(axis=0), psi)
+                order = np.argsort(u, axis=0, kind="stable")
+                wide = np.zeros((len(x), width))  # a constant column splits no node
+                wide[:, :x.shape[1]] = x
+                samples += [wide[order[:n, t]] for t, n in enumerate(drawn)]
+                depths += [int(np.ceil(np.log2(psi))) if psi > 1 else 0] * trees
+                data.append((file["path"][0].as_py(), m, psi, pool, x))
+            grown = grow_forest(samples, seed, np.array(depths), len(some))
+            for i, (path, m, psi, pool, x) in enumerate(data):
+                feature, threshold, left, right, size = (a[i * trees:(i + 1) * trees] for a in grown)
+                if m <= min(pool, chunk_rows):
+                    forest = IsolationForest([], psi, feature, threshold, left, right, average_path_length(np.maximum(size, 0)))
+                    out.append((path, _anomalies(forest, x), None, None, None, None, None, None))
+                else:
+                    out.append((path, None, psi, *(a.ravel() for a in (feature, threshold, left, right, size))))
+        return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out, strict=True), model_type)], schema=model_type)
 
     numbers = pa.list_(pa.int32())
     model_type = pa.schema([("path", pa.string()), ("anomalies", pa.int64()), ("psi", pa.int64()), ("feature", numbers),
@@ -136,9 +165,10 @@ def file_anomalies(c: DataFrame, types: DataFrame, trees: int = 100, seed: int =
     pool = rows.where(uniform(F.lit(-1)) < F.least(F.lit(1.0), pool_size / F.col("m")))
     # The numbers that deal rows to trees are made after the shuffle and the sort, which they would swell.
     tasks = int(c.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # growing trees is slow for its few bytes
-    dealt = pool.repartition(tasks, "path").sortWithinPartitions("path").select(
-        "path", "record_no", "xs", "m", F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), uniform).alias("us"))
-    fitted = cut_lineage(dealt.groupBy("path").applyInArrow(fit, MODEL_SCHEMA))
+    groups = max(min(files, tasks), (pooled or 0) // group_rows, 1)
+    dealt = pool.withColumn("part", F.pmod(F.xxhash64("path"), F.lit(groups))).repartition(max(tasks, groups), "part").sortWithinPartitions("part").select(
+        "part", "path", "record_no", "xs", "m", F.array(*[uniform(F.lit(t)) for t in range(trees)]).alias("us"))
+    fitted = cut_lineage(dealt.groupBy("part").applyInArrow(fit, MODEL_SCHEMA))
 
     n_chunks = F.ceil(F.col("m") / chunk_rows).cast("int")
     models = fitted.where("anomalies IS NULL").join(sizes, "path").select(

@@ -203,3 +203,17 @@ def test_trees_grown_together_equal_trees_grown_one_by_one():
         for t, sample in enumerate(samples):
             alone = _grow(sample, np.random.default_rng([42, t]), depth)[:5]
             assert paths(x, *(a[t] for a in forest)) == paths(x, *alone)
+
+
+def test_forests_of_several_files_grown_together_equal_each_alone():
+    import numpy as np
+
+    from tableaudit.operators.forest import grow_forest
+
+    rng = np.random.default_rng(6)
+    files = [(rng.normal(size=(rows, 2)).round(1), depth) for rows, depth in ((2, 1), (30, 5), (90, 7), (1, 0))]
+    samples = [[x[rng.permutation(len(x))] for _ in range(5)] for x, _ in files]
+    together = grow_forest(sum(samples, []), 42, np.repeat([d for _, d in files], 5), len(files))
+    for i, (own, (_, depth)) in enumerate(zip(samples, files, strict=True)):
+        for got, alone in zip(together, grow_forest(own, 42, depth), strict=True):
+            assert (got[5 * i:5 * i + 5, :alone.shape[1]] == alone).all()
