@@ -11,25 +11,50 @@ from tableaudit.functions import columns as C
 from tableaudit.functions.lineage import cut_lineage
 
 
-def _possible_pairs(rows: DataFrame, names: Sequence[str], max_violations: float) -> list[tuple[str, str]]:
-    """The pairs of columns that the counts of their values don't rule out.
+def _hashed(df: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The rows with ``hashes``, a hash for each column's value, null where it is missing."""
+    return df.select(*keep, F.array(*[F.when(~C.missing(df, n), F.xxhash64(C.clean_value(df, n))) for n in names]).alias("hashes"))
+
+
+def _possible_pairs(hashed: DataFrame, max_violations: float, parts: Sequence[int] = (8, 2)) -> list[tuple[int, int]]:
+    """The pairs of columns that can't be ruled out without looking at all of their values.
 
     Each of the determinant's values keeps at most as many rows as the most frequent dependent value has.
+    A pair is out, too, when an eighth (then a half) of the determinant's values alone has more violations
+    than all rows with a repeated determinant value allow.
     """
-    counts = C.long_form(rows, names, "string").where("value IS NOT NULL").groupBy("column_name", "value").count()
-    found = counts.groupBy("column_name").agg(F.count(F.lit(1)), F.max("count"), F.sum("count")).where("`count(1)` > 1").collect()
-    total = rows.count()
-    return [(a, b) for a, values, _, present in found for b, _, most, other in found if a != b
-            and values * most >= (1 - max_violations) * (present + other - total - values)]
+    counts = hashed.select(F.posexplode("hashes").alias("a", "value")).where("value IS NOT NULL").groupBy("a", "value").count()
+    found = counts.groupBy("a").agg(F.count(F.lit(1)), F.max("count"), F.sum("count"), F.sum(F.when(F.col("count") > 1, F.col("count")).otherwise(0))).where("`count(1)` > 1").collect()
+    total = hashed.count()
+    pairs = [(a, b) for a, values, _, present, _ in found for b, _, most, other, _ in found if a != b
+             and values * most >= (1 - max_violations) * (present + other - total - values)]
+    allowed = {a: max_violations * repeated for a, *_, repeated in found}
+    for part in parts:
+        if pairs:
+            seen = _by_value(hashed, pairs, part).groupBy("a", "b").agg(F.sum(F.col("n") - F.col("most"))).collect()
+            out = {(a, b) for a, b, violations in seen if violations > allowed[a]}
+            pairs = [p for p in pairs if p not in out]
+    return pairs
 
 
-def _value_groups(df: DataFrame, names: Sequence[str], pairs: Sequence[tuple[str, str]], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per row and pair of columns that are both present: the pair and hashes of both values."""
-    hashes = [F.when(~C.missing(df, n), F.xxhash64(C.clean_value(df, n))) for n in names]
-    numbers = F.array(*[F.struct(F.lit(names.index(a)).alias("a"), F.lit(names.index(b)).alias("b")) for a, b in pairs])
-    return (df.select(*keep, F.array(*hashes).alias("hashes"), F.explode(numbers).alias("pair"))
-            .select(*keep, "pair.a", "pair.b", F.col("hashes")[F.col("pair.a")].alias("value"), F.col("hashes")[F.col("pair.b")].alias("other"))
-            .where("value IS NOT NULL AND other IS NOT NULL"))
+def _value_groups(hashed: DataFrame, pairs: Sequence[tuple[int, int]], keep: Sequence[str] = (), part: int = 1) -> DataFrame:
+    """One row per row and pair of columns that are both present: the pair and hashes of both values.
+
+    Values are hashed before the rows are multiplied.  With ``part``, only one of so many determinant values is taken.
+    """
+    dependents = F.array(*[F.struct(F.lit(a).alias("a"), F.array(*[F.lit(b) for x, b in pairs if x == a]).alias("bs"))
+                           for a in dict.fromkeys(a for a, _ in pairs)])
+    values = hashed.select(*keep, "hashes", F.explode(dependents).alias("to")).select(
+        *keep, "hashes", "to.a", "to.bs", F.col("hashes")[F.col("to.a")].alias("value"))
+    values = values.where(F.col("value").isNotNull() & (F.pmod("value", F.lit(part)) == 0))
+    return values.select(*keep, "hashes", "a", "value", F.explode("bs").alias("b")).select(
+        *keep, "a", "b", "value", F.col("hashes")[F.col("b")].alias("other")).where("other IS NOT NULL")
+
+
+def _by_value(hashed: DataFrame, pairs: Sequence[tuple[int, int]], part: int = 1) -> DataFrame:
+    """For each pair and determinant value, its rows and those with the most frequent dependent value."""
+    return (_value_groups(hashed, pairs, part=part).groupBy("a", "b", "value", "other").count()
+            .groupBy("a", "b", "value").agg(F.sum("count").alias("n"), F.max("count").alias("most")))
 
 
 def column_dependencies(df: DataFrame, exclude: Sequence[str], order_by: str, max_violations: float = 0.05) -> tuple[DataFrame, DataFrame]:
@@ -41,23 +66,19 @@ def column_dependencies(df: DataFrame, exclude: Sequence[str], order_by: str, ma
     Values are compared by 64-bit hashes, which keeps the shuffled rows small.
     """
     names = [f.name for f in C.analyzed_fields(df, [*exclude, order_by])]
-    rows = cut_lineage(df.select(*[C.col(c) for c in df.columns if c != order_by]).distinct())
-    pairs = _possible_pairs(rows, names, max_violations)
-
-    def by_value(pairs: Sequence[tuple[str, str]]) -> DataFrame:
-        return (_value_groups(rows, names, pairs).groupBy("a", "b", "value", "other").count()
-                .groupBy("a", "b", "value").agg(F.sum("count").alias("n"), F.max("count").alias("most")))
+    rows = cut_lineage(_hashed(df.select(*[C.col(c) for c in df.columns if c != order_by]).distinct(), names))
+    pairs = _possible_pairs(rows, max_violations)
 
     def named(table: DataFrame, *more: str) -> DataFrame:
         label = F.array(*[F.lit(n) for n in names])
         return table.select(label[F.col("a")].alias("determinant"), label[F.col("b")].alias("dependent"), *more)
 
-    values = by_value(pairs) if pairs else C.literal_rows(df.sparkSession, [], "a int, b int, value long, n long, most long")
+    values = _by_value(rows, pairs) if pairs else C.literal_rows(df.sparkSession, [], "a int, b int, value long, n long, most long")
     rules = (values.where("n > 1").groupBy("a", "b").agg(F.sum("n").alias("repeated_rows"), F.sum(F.col("n") - F.col("most")).alias("violations"))
              .where(F.col("violations") <= max_violations * F.col("repeated_rows")))
     rules = cut_lineage(named(rules, "repeated_rows", "violations"))
-    broken = [(r["determinant"], r["dependent"]) for r in rules.where("violations > 0").collect()]  # at most one row per pair of columns
+    broken = [(names.index(r["determinant"]), names.index(r["dependent"])) for r in rules.where("violations > 0").collect()]  # at most one row per pair of columns
     if not broken:
         return rules, df.select(F.lit("").alias("determinant"), F.lit("").alias("dependent"), order_by).where(F.lit(False))
-    doubtful = by_value(broken).where("n > most").select("a", "b", "value")
-    return rules, named(_value_groups(df, names, broken, [order_by]).join(doubtful, ["a", "b", "value"], "left_semi"), order_by)
+    doubtful = _by_value(rows, broken).where("n > most").select("a", "b", "value")
+    return rules, named(_value_groups(_hashed(df, names, [order_by]), broken, [order_by]).join(doubtful, ["a", "b", "value"], "left_semi"), order_by)

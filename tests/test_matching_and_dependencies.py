@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tableaudit.operators.dependencies import column_dependencies
+from tableaudit.operators.dependencies import _hashed, _possible_pairs, column_dependencies
 from tableaudit.operators.matching import connected, match_people
 from tableaudit.plans import jobs
 
@@ -81,3 +81,10 @@ def test_dependencies_match_counts_pair_by_pair(spark, sf0001, share):
     rules, in_doubt = column_dependencies(df, ["tags"], "row_pos", share)
     assert {tuple(r) for r in rules.collect()} == want
     assert {tuple(r) for r in in_doubt.collect()} == doubtful
+
+
+def test_pairs_are_ruled_out_by_a_part_of_the_determinants_values(spark):
+    df = spark.range(4000).selectExpr("id div 2 AS a", "id * 7919 % 1000 AS b", "id div 2 % 100 AS c")
+    pairs = _possible_pairs(_hashed(df, df.columns), 0.05)
+    assert (0, 2) in pairs and (0, 1) not in pairs
+    assert (0, 1) in _possible_pairs(_hashed(df, df.columns), 0.05, parts=())
