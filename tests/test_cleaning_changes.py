@@ -64,3 +64,11 @@ def test_exact_and_approximate_profiles_agree(spark, sf001):
         e = exact[r["column_name"]]
         assert (r["data_type"], r["null_count"], r["null_percentage"]) == (e["data_type"], e["null_count"], e["null_percentage"])
         assert abs(r["unique_values"] - e["unique_values"]) <= 0.05 * e["unique_values"]
+
+
+def test_a_text_is_tidied_once_for_all_date_formats(spark, capsys):
+    df = spark.createDataFrame([(" 2025-01-02T03:04:05 ",), ("31.12.2024",), ("soon",), (None,)], "t string")
+    dates = df.select(cleaning.read_date(F.col("t"), ["yyyy-MM-dd"]).alias("d"))
+    assert [str(r["d"]) for r in dates.collect()] == ["2025-01-02 03:04:05", "2024-12-31 00:00:00", "None", "None"]
+    dates.explain()
+    assert capsys.readouterr().out.count("regexp_replace") == 2
