@@ -14,6 +14,7 @@ of all its words, or the empty set if it has no words.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from tableaudit.llm.textbytes import LOWER, SubstringHashes, mix, text_slices, w
 
 #: Content words in a chain.
 CHAIN = 2
+#: Texts are looked at in slices of this size, whose hashes take up to 50 times as much memory.
+SLICE_BYTES = 1 << 18
 PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?\"'()"))
 
 
@@ -37,7 +40,7 @@ def _anchors() -> np.ndarray:
 def signature_sets(texts: pa.Array) -> list[np.ndarray]:
     """Sorted, distinct 32-bit signatures of every text."""
     anchors, out = _anchors(), []
-    for _, data, offsets in text_slices(texts):
+    for _, data, offsets in text_slices(texts, SLICE_BYTES):
         data = LOWER[data]
         starts, ends, first_word = word_bounds(data, offsets)
         if len(starts):
@@ -95,7 +98,9 @@ def likeness(first: Column, second: Column, least: float = 0.0) -> Column:
 
     @F.arrow_udf("double")
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:
-        sets = ([np.frombuffer(base64.b64decode(x or ""), dtype="<u4") for x in side.to_pylist()] for side in (a, b))
-        return pa.array([jaccard(x, y, least) for x, y in zip(*sets, strict=True)], pa.float64())
+        def sets(side: pa.Array) -> Iterator[np.ndarray]:
+            return (np.frombuffer(base64.b64decode(x.as_py() or ""), dtype="<u4") for x in side)
+
+        return pa.array([jaccard(x, y, least) for x, y in zip(sets(a), sets(b), strict=True)], pa.float64())
 
     return compare(first, second)
