@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableaudit.functions.columns import NULL_TOKENS
-from tableaudit.operators import drift
+from tableaudit.operators import drift, upload_drift
 from tableaudit.plans import upload_reports, uploads
 from tableaudit.sources.merge import merge_uploads, read_merged_table
 from tableaudit.sources.uploads import detect_delimiters, detect_encodings, decode_bytes
@@ -102,6 +102,19 @@ def test_drift_between_uploads_matches_the_single_comparison(spark, tmp_path):
     assert {r["overall_severity"] for r in rows if r["path"] == "3.csv"} == {overall} == {"High"}
 
 
+def test_tasks_that_compare_uploads_follow_the_number_of_values(spark):
+    rows = [(f"{k}.csv", 1, str(v), 1) for k in range(2) for v in range(500)]
+    values = spark.createDataFrame(rows, "path string, column_no int, value string, cnt long")
+    types = spark.createDataFrame([(f"{k}.csv", 1, "amount", True) for k in range(2)],
+                                  "path string, column_no int, column_name string, numeric boolean")
+    files = spark.createDataFrame([(f"{k}.csv", dt.datetime(2026, 1, 1 + k), ["amount"]) for k in range(2)],
+                                  "path string, modified_at timestamp_ntz, header array<string>")
+    found = upload_drift.upload_drift(values, types, files, task_values=20)
+    assert [tuple(r)[:6] for r in found.collect()] == [("1.csv", 1, "0.csv", "amount", "numeric", 0.0)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(pair" in plan and ", 100), REPARTITION_BY_NUM" in plan
+
+
 def test_every_file_is_parsed_once_for_its_audit(spark, sf0001):
     plan = uploads.upload_file_audit(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("MapInArrow") == 1
