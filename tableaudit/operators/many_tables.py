@@ -17,6 +17,8 @@ from tableaudit.operators.outliers import outlier_advice
 from tableaudit.operators.types import BOOLEAN_PAIRS, FLOAT_RE, strip_ws, value_kind
 
 COLUMN = ["path", "column_no"]
+#: What ``value_kind`` returns.
+KINDS = ("integer", "float", "boolean", "date", "text")
 
 
 def _spread(count: Column, total: Column, squares: Column) -> Column:
@@ -25,21 +27,30 @@ def _spread(count: Column, total: Column, squares: Column) -> Column:
 
 
 def _text_measures(values: DataFrame) -> DataFrame:
+    """Counts and lengths of the values of every column.
+
+    Kinds and yes/no words are numbered: sets or texts in the buffers would have Spark sort all
+    values to aggregate them.
+    """
     v, cnt = F.col("value"), F.col("cnt")
-    length = F.length("value").cast("double")
+    read = values.select(
+        *COLUMN, "cnt", F.lower(v).alias("folded"), F.length(v).cast("double").alias("length"),
+        F.trim(v).rlike(FLOAT_RE).alias("is_number"), F.array_position(F.lit(list(KINDS)), value_kind(strip_ws(v))).alias("kind"),
+        F.array_position(F.lit([word for pair in BOOLEAN_PAIRS for word in pair]), F.lower(v)).alias("flag"),
+        padded(v).alias("is_padded"), has_special(v).alias("is_special"),
+        (v.rlike(ASCII_LETTER_RE) & v.rlike(DIGIT_RE)).alias("is_mixed"))
+    length = F.col("length")
 
-    def rows(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, cnt)), F.lit(0))
+    def rows(condition: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col(condition), cnt)), F.lit(0))
 
     n, total = F.sum("cnt"), F.sum(cnt * length)
-    return values.groupBy(*COLUMN).agg(
-        F.first("column_name").alias("column_name"), n.alias("present"), F.count(F.lit(1)).alias("unique_values"),
-        F.bool_and(F.trim(v).rlike(FLOAT_RE)).alias("numeric"),
-        F.array_sort(F.collect_set(value_kind(strip_ws(v)))).alias("kinds"),
-        F.sort_array(F.collect_set(F.when(F.length(v) <= 5, F.lower(v)))).alias("short_values"),
-        rows(padded(v)).alias("padded"), rows(has_special(v)).alias("special"),
-        (F.count(F.lit(1)) - F.count_distinct(F.lower(v))).alias("case_variants"),
-        rows(v.rlike(ASCII_LETTER_RE) & v.rlike(DIGIT_RE)).alias("alphanumeric"),
+    return read.groupBy(*COLUMN).agg(
+        n.alias("present"), F.count(F.lit(1)).alias("unique_values"), F.bool_and("is_number").alias("numeric"),
+        F.min("kind").alias("first_kind"), F.max("kind").alias("last_kind"),
+        F.min("flag").alias("first_flag"), F.max("flag").alias("last_flag"),
+        rows("is_padded").alias("padded"), rows("is_special").alias("special"),
+        (F.count(F.lit(1)) - F.count_distinct("folded")).alias("case_variants"), rows("is_mixed").alias("alphanumeric"),
         F.count_if(cnt < 5).alias("rare_values"), (total / n).alias("mean_length"),
         F.sqrt(F.try_divide(_spread(n, total, F.sum(cnt * length * length)), n - 1)).alias("std_length"))
 
@@ -83,17 +94,17 @@ def analyze_columns(values: DataFrame, headers: DataFrame, top: int = 5) -> Data
     most = ranked.where(F.col("rank") <= top).groupBy(*COLUMN).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "value", F.col("cnt").alias("count")))),
                     lambda s: s.dropFields("rank")).alias("top_values"))
-    j = headers.join(text.drop("column_name"), COLUMN, "left").join(numbers, COLUMN, "left").join(most, COLUMN, "left")
+    j = headers.join(text, COLUMN, "left").join(numbers, COLUMN, "left").join(most, COLUMN, "left")
     j = j.fillna(0, ["present", "unique_values", "padded", "special", "case_variants", "rare_values"])
 
     n, present, distinct = F.col("rows"), F.col("present"), F.col("unique_values")
     is_text = F.coalesce(~F.col("numeric"), F.lit(False))
     missing = F.try_divide((n - present) * 100.0, n.cast("double"))
-    flags = [F.sort_array(F.array(*map(F.lit, pair))) for pair in BOOLEAN_PAIRS]
-    is_flag = (distinct == 2) & F.col("short_values").isin(*flags)
+    # The words of a pair have an odd number and the next one.
+    is_flag = (distinct == 2) & (F.col("first_flag") % 2 == 1) & (F.col("last_flag") == F.col("first_flag") + 1)
     advice = (F.when(is_text & (distinct > 0.8 * n) & (distinct > 100), "lookup_table").when(is_flag & is_text, "to_boolean")
-              .when(is_text & (F.size("kinds") > 1), "standardize_values")
-              .when(is_text & (F.element_at("kinds", 1) == "date"), "to_timestamp"))
+              .when(is_text & (F.col("first_kind") < F.col("last_kind")), "standardize_values")
+              .when(is_text & (F.col("first_kind") == KINDS.index("date") + 1), "to_timestamp"))
     identifier = F.lower("column_name").rlike("|".join(ID_PATTERNS_OUTLIERS))
     outliers = F.when(~identifier, F.greatest("iqr_outliers", "z_outliers"))
     findings = F.array_compact(F.array(*[F.when(is_text & c, F.lit(name)) for name, c in {

@@ -29,13 +29,23 @@ from tableaudit.operators.forest import IsolationForest, average_path_length, gr
 from tableaudit.operators.inconsistencies import PADDED_RE, SPECIAL_RE
 from tableaudit.operators.score import ScoreRules, grade, _stepped
 from tableaudit.operators.types import FLOAT_RE
-from tableaudit.sources.uploads import audit_parsed, cells, file_summaries
+from tableaudit.sources.uploads import audit_parsed, cells, file_summaries, parse_uploads
 
 # Ship this module's code to Python workers by value, so tasks run even
 # where the package is not installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def parsed_uploads(files: DataFrame) -> DataFrame:
+    """The rows of ``parse_uploads``, written once for all that is made from them.
+
+    Thousands of uploads may lie in one row group of a Parquet file, which one task reads, so
+    the uploads are dealt out over all cores before they are parsed.
+    """
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions())
+    return cut_lineage(parse_uploads(files.repartition(tasks)))
+
+
 def value_counts(c: DataFrame) -> DataFrame:
     """How often every present value occurs in its column: (path, column_no, column_name, value, cnt)."""
     return c.where("value IS NOT NULL").groupBy("path", "column_no", "column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
@@ -285,9 +295,8 @@ def clean_cells(c: DataFrame, types: DataFrame, options: CleaningOptions = Clean
     out = out.drop("outside")
     if options.duplicate_strategy == "keep":
         return out
-    recs = out.groupBy("path", "record_no").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("column_no", "value"))), lambda s: s["value"]).alias("rec"))
-    groups = recs.groupBy("path", "rec").agg(F.min("record_no").alias("record_no"), F.count(F.lit(1)).alias("cnt"))
+    recs = whole_records(out)
+    groups = distinct_records(recs)
     firsts = groups.select("path", "record_no")
     if options.duplicate_strategy == "remove":
         return out.join(firsts, ["path", "record_no"], "left_semi")
@@ -301,6 +310,17 @@ def clean_cells(c: DataFrame, types: DataFrame, options: CleaningOptions = Clean
     return removed.unionByName(out.unionByName(marked).join(many, "path", "left_anti"))
 
 
+def whole_records(c: DataFrame) -> DataFrame:
+    """(path, record_no, rec): the values of every record in the order of their columns."""
+    return c.groupBy("path", "record_no").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("column_no", "value"))), lambda s: s["value"]).alias("rec"))
+
+
+def distinct_records(recs: DataFrame) -> DataFrame:
+    """Each different record of a file once: (path, rec, record_no of the first, cnt)."""
+    return recs.groupBy("path", "rec").agg(F.min("record_no").alias("record_no"), F.count(F.lit(1)).alias("cnt"))
+
+
 def csv_field(v) -> F.Column:
     """A field quoted when it holds a delimiter-like character, quote or line end."""
     needs = v.rlike('[",;|\t\r\n]') | v.rlike(r"^\s|\s$")

@@ -10,7 +10,7 @@ from tableaudit.functions.lineage import cut_lineage
 from tableaudit.operators import profiling
 from tableaudit.operators import upload_drift as drift
 from tableaudit.plans.tables import read_table, table_path
-from tableaudit.plans.upload_reports import column_types, value_counts
+from tableaudit.plans.upload_reports import column_types, parsed_uploads, value_counts
 from tableaudit.plans.workspace import job_folder, resumable_folder
 from tableaudit.sources import ingest, merge, uploads
 from tableaudit.streaming.monitors import parquet_stream, read_audit_sink, upload_audit_stream
@@ -54,7 +54,7 @@ def merge_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every uploaded file against the previous upload of the same table: drift per column and overall."""
-    parsed = cut_lineage(uploads.parse_uploads(_files(spark, data_dir)))
+    parsed = parsed_uploads(_files(spark, data_dir))
     values = cut_lineage(value_counts(uploads.cells(parsed)))
     summaries = parsed.where("kind = 'file' AND loaded > 0").select("path", "modified_at", "header")
     return drift.upload_drift(values.drop("column_name"), column_types(values), summaries)

@@ -115,6 +115,15 @@ def test_tasks_that_compare_uploads_follow_the_number_of_values(spark):
     assert "hashpartitioning(pair" in plan and ", 100), REPARTITION_BY_NUM" in plan
 
 
+def test_uploads_in_one_row_group_are_parsed_by_many_tasks(spark, tmp_path):
+    files = upload_table(spark, tmp_path, {f"{k}.csv": (1, b"a,b\n1,x\n") for k in range(64)}).coalesce(1)
+    files.write.parquet(f"{tmp_path}/one")
+    parsed = upload_reports.parsed_uploads(spark.read.parquet(f"{tmp_path}/one"))
+    assert parsed.count() == 128
+    tasks = parsed.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == spark.sparkContext.defaultParallelism
+
+
 def test_every_file_is_parsed_once_for_its_audit(spark, sf0001):
     plan = uploads.upload_file_audit(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("MapInArrow") == 1
