@@ -20,7 +20,7 @@ from tableaudit.llm.near_duplicates import link_near_duplicates
 from tableaudit.llm.packing import pack_documents
 from tableaudit.llm.quality_rules import judge_documents
 from tableaudit.llm.queries import mixture, vocabulary_file
-from tableaudit.llm.repeated_passages import remove_repeated, whole_characters
+from tableaudit.llm.repeated_passages import remove_repeated
 from tableaudit.llm.tables import read_corpus, written
 
 
@@ -32,16 +32,19 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     """Keep one row of each group, with the smallest id (five-word shingles, similarity of 0.8 or more).
 
     Rows are told apart by id and text, so repeated rows and copies without an id leave one row as well.
+    They are numbered, as Spark groups by buckets in far less memory with numbers than with structs.
     """
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
-    rows = written(docs.withColumn("_row", row).dropDuplicates(["_row"]), "distinct-rows")
-    copies = link_near_duplicates(rows, "_row").where("id != component").select(F.col("id").alias("_row"))
-    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
+    rows = written(docs.withColumn("_row", row).dropDuplicates(["_row"]).withColumn("_no", F.monotonically_increasing_id()),
+                   "distinct-rows")
+    group = link_near_duplicates(rows, "_no").select(F.col("id").alias("_no"), "component")
+    first = rows.select("_no", "_row").join(group, "_no").groupBy("component").agg(F.min_by("_no", "_row").alias("_no"))
+    return rows.join(first, "_no", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut what repeats out of the texts; characters that are cut in part go as a whole."""
-    return remove_repeated(docs).withColumn("text", whole_characters(F.col("kept_bytes"))).withColumn(
+    return remove_repeated(docs, as_text=True).withColumn("text", F.col("kept_text")).withColumn(
         "n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 

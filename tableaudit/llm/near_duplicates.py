@@ -53,7 +53,7 @@ def most_odd_bits(similarity: float, values: int) -> int:
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Sorted hashes of each text's distinct shingles; texts with fewer words have one, of all their words."""
-    for _, data, offsets in text_slices(texts):
+    for _, data, offsets in text_slices(texts, limit=1 << 18):
         data = LOWER[data]
         starts, ends, first_word = word_bounds(data, offsets)
         word = SubstringHashes(data).of(starts, ends)

@@ -210,31 +210,25 @@ def _keep(raw: bytes, spans: list[dict]) -> tuple[bytes, int]:
     return b"".join([*kept, raw[reached:]]), runs
 
 
-def remove_repeated(docs: DataFrame, id_column: str = "doc_id", text: str = "text", length: int = 200) -> DataFrame:
+def remove_repeated(docs: DataFrame, id_column: str = "doc_id", text: str = "text", length: int = 200,
+                    as_text: bool = False) -> DataFrame:
     """Add ``n_bytes``, ``n_spans`` (separate ranges removed) and ``kept_bytes`` to every row.
 
     Null texts read as empty.  Every occurrence of a repeated string is removed,
-    as ``repeated_spans`` finds it.
+    as ``repeated_spans`` finds it.  With ``as_text``, ``kept_text`` takes the place of
+    ``kept_bytes``; characters of which only a part is left are dropped from it.
     """
+    column, kind = ("kept_text", "string") if as_text else ("kept_bytes", "binary")
 
-    @F.arrow_udf("struct<kept_bytes:binary,n_spans:bigint>")
+    @F.arrow_udf(f"struct<{column}:{kind},n_spans:bigint>")
     def keep(texts: pa.Array, spans: pa.Array) -> pa.Array:
         rows = [_keep((t.as_py() or "").encode(), s.as_py() or []) for t, s in zip(texts, spans)]
-        return pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.int64())],
-                                          names=["kept_bytes", "n_spans"])
+        kept = pa.array((r[0].decode("utf-8", "ignore") for r in rows), pa.string()) if as_text else pa.array(
+            [r[0] for r in rows], pa.binary())
+        return pa.StructArray.from_arrays([kept, pa.array([r[1] for r in rows], pa.int64())], names=[column, "n_spans"])
 
     spans = repeated_spans(docs, id_column, text, length).select(F.col("key").alias("_key"), F.col("spans").alias("_spans"))
     return (docs.withColumn("_key", text_key(id_column, text)).join(spans, "_key", "left")
             .withColumn("_kept", keep.asNondeterministic()(F.col(text), F.col("_spans")))
             .select(*docs.columns, F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
-                    "_kept.n_spans", "_kept.kept_bytes"))
-
-
-def whole_characters(kept: Column) -> Column:
-    """Text of UTF-8 bytes; characters of which only a part is left are dropped."""
-
-    @F.arrow_udf("string")
-    def decode(values: pa.Array) -> pa.Array:
-        return pa.array((v.as_py().decode("utf-8", "ignore") for v in values), pa.string())
-
-    return decode(kept)
+                    "_kept.n_spans", f"_kept.{column}"))

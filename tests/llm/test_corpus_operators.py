@@ -119,6 +119,20 @@ def test_one_row_of_repeated_documents_keeps_its_text(spark):
     assert Counter((r["doc_id"], r["text"]) for r in kept) == Counter([(1, texts[0]), (None, texts[1]), (5, texts[2]), (7, texts[3])])
 
 
+def test_pipeline_links_numbered_rows_and_cuts_texts_in_one_python_step(spark, monkeypatch):
+    shared = prose(75, 60)
+    docs = spark.createDataFrame([(1, "one \u00e9" + shared, 0), (2, "two \u0129" + shared, 0)], "doc_id long, text string, n_chars long")
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "")  # the two letters before the passage share their last byte
+    after_join = cut._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
+    assert after_join.count("ArrowEvalPython") == 1
+    assert sorted(tuple(r) for r in cut.collect()) == [(1, "one ", 4), (2, "two ", 4)]
+
+    kinds, link = [], corpus_pipeline.link_near_duplicates
+    monkeypatch.setattr(corpus_pipeline, "link_near_duplicates", lambda rows, key: kinds.append(dict(rows.dtypes)[key]) or link(rows, key))
+    assert corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").count() == 1
+    assert kinds == ["bigint"]
+
+
 def test_similar_paragraphs_share_a_band():
     lines = [prose(k, 49).translate({44: None, 46: None}).split() for k in range(1000, 3000)]
     edited = [[*x[:20], "edit", *x[21:]] for x in lines]  # 40 of 50 shingles in common
