column_dependencies: leave out values that occur once

Symptom: column_dependencies shuffled 1,144 MB for 600,000 bookings, a 32 MB Parquet table.
Evidence: Most pairs that had to be counted began with a column like booking_ref, where about 1% of the rows share a value. Each pair sent every row through two shuffles, though a value that occurs once can't break a rule.
Fix: The repeated values of nearly unique columns are found first, and only their rows are counted. Up to 100,000 such values are broadcast; more are joined by a shuffle.
Effect: at 1 GB of input CPU 998 -> 669 s, shuffle 10.50 -> 6.57 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 705 -> 403 MB; at 6 GB of input CPU 4454 -> 2983 s, shuffle 61.54 -> 38.76 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 3.66 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 944 -> 557 s, shuffle 9.75 -> 5.88 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 738 -> 369 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +11,30 @@ from pyspark.sql import functions as F
 from tableaudit.functions import columns as C
 from tableaudit.functions.lineage import cut_lineage
 
+#: Most repeated values of nearly unique columns that are sent to every task; more of them are joined by a shuffle.
+BROADCAST_VALUES = 100_000
+
 
 def _hashed(df: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The rows with ``hashes``, a hash for each column's value, null where it is missing."""
     return df.select(*keep, F.array(*[F.when(~C.missing(df, n), F.xxhash64(C.clean_value(df, n))) for n in names]).alias("hashes"))
 
 
-def _possible_pairs(hashed: DataFrame, max_violations: float, parts: Sequence[int] = (8, 2)) -> list[tuple[int, int]]:
+def _repeated_values(hashed: DataFrame, columns: int) -> tuple[list[int], DataFrame]:
+    """The columns where at least three of four values look unique, and their values (``a``, ``value``) that do repeat.
+
+    A value that occurs once breaks no rule, so nearly all rows of such a determinant can be left out.
+    """
+    counts = hashed.agg(*[f(F.col("hashes")[i]) for i in range(columns) for f in (F.approx_count_distinct, F.count)]).first()
+    keys = [i for i in range(columns) if counts[2 * i] > 0.75 * counts[2 * i + 1]]
+    cells = hashed.select(F.explode(F.array(*map(F.lit, keys)).cast("array<int>")).alias("a"), "hashes").select(
+        "a", F.col("hashes")[F.col("a")].alias("value"))
+    repeated = cut_lineage(cells.where("value IS NOT NULL").groupBy("a", "value").count().where("count > 1").select("a", "value"))
+    return keys, F.broadcast(repeated) if repeated.count() <= BROADCAST_VALUES else repeated
+
+
+def _possible_pairs(hashed: DataFrame, max_violations: float, parts: Sequence[int] = (8, 2),
+                    repeated: tuple[list[int], DataFrame] | None = None) -> list[tuple[int, int]]:
     """The pairs of columns that can't be ruled out without looking at all of their values.
 
     Each of the determinant's values keeps at most as many rows as the most frequent dependent value has.
@@ -31,29 +49,40 @@ def _possible_pairs(hashed: DataFrame, max_violations: float, parts: Sequence[in
     allowed = {a: max_violations * repeated for a, *_, repeated in found}
     for part in parts:
         if pairs:
-            seen = _by_value(hashed, pairs, part).groupBy("a", "b").agg(F.sum(F.col("n") - F.col("most"))).collect()
+            seen = _by_value(hashed, pairs, part, repeated).groupBy("a", "b").agg(F.sum(F.col("n") - F.col("most"))).collect()
             out = {(a, b) for a, b, violations in seen if violations > allowed[a]}
             pairs = [p for p in pairs if p not in out]
     return pairs
 
 
-def _value_groups(hashed: DataFrame, pairs: Sequence[tuple[int, int]], keep: Sequence[str] = (), part: int = 1) -> DataFrame:
+def _value_groups(hashed: DataFrame, pairs: Sequence[tuple[int, int]], keep: Sequence[str] = (), part: int = 1,
+                  only: DataFrame | None = None) -> DataFrame:
     """One row per row and pair of columns that are both present: the pair and hashes of both values.
 
-    Values are hashed before the rows are multiplied.  With ``part``, only one of so many determinant values is taken.
+    Values are hashed before the rows are multiplied.  With ``part``, only one of so many determinant values is taken;
+    with ``only``, those that it lists.
     """
     dependents = F.array(*[F.struct(F.lit(a).alias("a"), F.array(*[F.lit(b) for x, b in pairs if x == a]).alias("bs"))
                            for a in dict.fromkeys(a for a, _ in pairs)])
     values = hashed.select(*keep, "hashes", F.explode(dependents).alias("to")).select(
         *keep, "hashes", "to.a", "to.bs", F.col("hashes")[F.col("to.a")].alias("value"))
     values = values.where(F.col("value").isNotNull() & (F.pmod("value", F.lit(part)) == 0))
+    if only is not None:
+        values = values.join(only, ["a", "value"], "left_semi")
     return values.select(*keep, "hashes", "a", "value", F.explode("bs").alias("b")).select(
         *keep, "a", "b", "value", F.col("hashes")[F.col("b")].alias("other")).where("other IS NOT NULL")
 
 
-def _by_value(hashed: DataFrame, pairs: Sequence[tuple[int, int]], part: int = 1) -> DataFrame:
-    """For each pair and determinant value, its rows and those with the most frequent dependent value."""
-    return (_value_groups(hashed, pairs, part=part).groupBy("a", "b", "value", "other").count()
+def _by_value(hashed: DataFrame, pairs: Sequence[tuple[int, int]], part: int = 1,
+              repeated: tuple[list[int], DataFrame] | None = None) -> DataFrame:
+    """For each pair and determinant value, its rows and those with the most frequent dependent value.
+
+    Of the columns in ``repeated`` (see ``_repeated_values``), values that occur once are left out.
+    """
+    keys, only = repeated or ([], None)
+    sides = [([p for p in pairs if p[0] not in keys], None), ([p for p in pairs if p[0] in keys], only)]
+    groups = reduce(DataFrame.union, [_value_groups(hashed, some, part=part, only=values) for some, values in sides if some])
+    return (groups.groupBy("a", "b", "value", "other").count()
             .groupBy("a", "b", "value").agg(F.sum("count").alias("n"), F.max("count").alias("most")))
 
 
@@ -67,18 +96,19 @@ def column_dependencies(df: DataFrame, exclude: Sequence[str], order_by: str, ma
     """
     names = [f.name for f in C.analyzed_fields(df, [*exclude, order_by])]
     rows = cut_lineage(_hashed(df.select(*[C.col(c) for c in df.columns if c != order_by]).distinct(), names))
-    pairs = _possible_pairs(rows, max_violations)
+    repeated = _repeated_values(rows, len(names))
+    pairs = _possible_pairs(rows, max_violations, repeated=repeated)
 
     def named(table: DataFrame, *more: str) -> DataFrame:
         label = F.array(*[F.lit(n) for n in names])
         return table.select(label[F.col("a")].alias("determinant"), label[F.col("b")].alias("dependent"), *more)
 
-    values = _by_value(rows, pairs) if pairs else C.literal_rows(df.sparkSession, [], "a int, b int, value long, n long, most long")
+    values = _by_value(rows, pairs, repeated=repeated) if pairs else C.literal_rows(df.sparkSession, [], "a int, b int, value long, n long, most long")
     rules = (values.where("n > 1").groupBy("a", "b").agg(F.sum("n").alias("repeated_rows"), F.sum(F.col("n") - F.col("most")).alias("violations"))
              .where(F.col("violations") <= max_violations * F.col("repeated_rows")))
     rules = cut_lineage(named(rules, "repeated_rows", "violations"))
     broken = [(names.index(r["determinant"]), names.index(r["dependent"])) for r in rules.where("violations > 0").collect()]  # at most one row per pair of columns
     if not broken:
         return rules, df.select(F.lit("").alias("determinant"), F.lit("").alias("dependent"), order_by).where(F.lit(False))
-    doubtful = _by_value(rows, broken).where("n > most").select("a", "b", "value")
+    doubtful = _by_value(rows, broken, repeated=repeated).where("n > most").select("a", "b", "value")
     return rules, named(_value_groups(_hashed(df, names, [order_by]), broken, [order_by]).join(doubtful, ["a", "b", "value"], "left_semi"), order_by)

@@ -6,8 +6,10 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from tableaudit.operators.dependencies import _hashed, _possible_pairs, column_dependencies
+from tableaudit.operators import dependencies
+from tableaudit.operators.dependencies import _by_value, _hashed, _possible_pairs, _repeated_values, column_dependencies
 from tableaudit.operators.matching import connected, match_people
 from tableaudit.plans import jobs
 
@@ -88,3 +90,20 @@ def test_pairs_are_ruled_out_by_a_part_of_the_determinants_values(spark):
     pairs = _possible_pairs(_hashed(df, df.columns), 0.05)
     assert (0, 2) in pairs and (0, 1) not in pairs
     assert (0, 1) in _possible_pairs(_hashed(df, df.columns), 0.05, parts=())
+
+
+@pytest.mark.parametrize("most", [0, 100_000])
+def test_values_that_occur_once_are_left_out_of_nearly_unique_columns(spark, monkeypatch, most):
+    monkeypatch.setattr(dependencies, "BROADCAST_VALUES", most)  # joined by a shuffle, or sent to every task
+    df = spark.range(1000).selectExpr(
+        "id AS row_pos", "CASE WHEN id < 20 THEN id div 2 WHEN id > 25 THEN id END AS ref", "id % 4 div 2 AS kind",
+        "IF(id = 0, double('NaN'), id % 10 div 2) AS part", "id % 2 AS side")
+    names = df.columns[1:]
+    rows = _hashed(df, names)
+    keys, values = repeated = _repeated_values(rows, len(names))
+    assert keys == [0] and values.count() == 10
+    assert _by_value(rows, [(0, 1), (1, 0)], repeated=repeated).groupBy("a").agg(F.sum("n")).count() == 2
+    assert _by_value(rows, [(0, 1)], repeated=repeated).count() == 10
+    rules, in_doubt = column_dependencies(df, [], "row_pos")
+    assert {tuple(r) for r in rules.collect()} == {("ref", "kind", 20, 0), ("ref", "part", 18, 0)}
+    assert in_doubt.isEmpty()
