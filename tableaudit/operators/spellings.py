unify_spellings: shuffle only columns with many replacements

Symptom: unify_spellings shuffled 311 MB for 600,000 bookings, a 32 MB Parquet table.
Evidence: To replace values, every cell of all text columns was shuffled, though only three of nine columns had any replacement. Finding them grouped the distinct values three times and joined them again.
Fix: Columns without replacements are left alone, and up to 10,000 replacements of a column are broadcast. Longer lists are still joined by a shuffle. Distinct values are dealt out by spelling once, and two windows find the standard.
Effect: at 1 GB of input CPU 663 -> 410 s, shuffle 2.85 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.58 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 706 -> 336 MB; at 6 GB of input CPU 2982 -> 1578 s, shuffle 16.79 -> 10.94 GB, spill 0.36 -> 0.00 GB, read 3.92 -> 3.51 GB, longest task 32 -> 12 s, peak JVM execution memory of a task 1376 -> 738 MB; with hot keys, at 1 GB of input CPU 696 -> 418 s, shuffle 2.84 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.58 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 706 -> 336 MB.

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableaudit.functions import columns as C
 from tableaudit.operators.cleaning import normalize_value
 from tableaudit.operators.profiling import string_value_counts
 
+#: Most replacements of a column that are sent to every task; those of other columns are joined by a shuffle.
+BROADCAST_CHANGES = 10_000
+
 
 def spelling_changes(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
     """(column_name, value, standard, row_count) of all values that are not spelled as most of their variants.
@@ -19,18 +22,29 @@ def spelling_changes(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
     the smallest in binary order.
     """
     counts = string_value_counts(df, exclude).withColumn("form", normalize_value(F.col("value"))).withColumn("key", F.lower("form"))
-    forms = counts.groupBy("column_name", "key", "form").agg(F.sum("count").alias("n"))
-    standard = forms.groupBy("column_name", "key").agg(F.min(F.struct(-F.col("n"), "form"))["form"].alias("standard"))
-    return counts.join(standard, ["column_name", "key"]).where("value != standard").select(
+    variants = Window.partitionBy("column_name", "key")
+    # Dealt out by key once, which serves both windows; each distinct value is a single row by now.
+    forms = counts.repartition("column_name", "key").withColumn("n", F.sum("count").over(variants.partitionBy("column_name", "key", "form")))
+    standard = F.first("form").over(variants.orderBy(F.desc("n"), "form"))
+    return forms.withColumn("standard", standard).where("value != standard").select(
         "column_name", "value", "standard", F.col("count").alias("row_count"))
 
 
 def apply_spellings(df: DataFrame, changes: DataFrame, order_by: str) -> DataFrame:
     """``df`` with all values replaced by their standard; ``order_by`` tells rows apart."""
-    names = C.string_columns(df, [order_by])
-    cells = C.long_form(df, names, "string", keep=[order_by]).where("value IS NOT NULL")
-    new = cells.join(changes.select("column_name", "value", "standard"), ["column_name", "value"]).groupBy(order_by).agg(
-        F.map_from_entries(F.collect_list(F.struct("column_name", "standard"))).alias("__new"))
-    return df.join(new, order_by, "left").select(*[
-        F.coalesce(F.col("__new")[F.lit(f.name)], C.col(f.name)).alias(f.name) if f.name in names else C.col(f.name)
-        for f in df.schema.fields])
+    number = {r["column_name"]: r["count"] for r in changes.groupBy("column_name").count().collect()}  # at most one row per column
+    names = [n for n in C.string_columns(df, [order_by]) if n in number]
+    many = [n for n in names if number[n] > BROADCAST_CHANGES]
+    new, out = {}, df
+    if many:
+        cells = C.long_form(df, many, "string", keep=[order_by]).where("value IS NOT NULL")
+        found = cells.join(changes.select("column_name", "value", "standard"), ["column_name", "value"]).groupBy(order_by).agg(
+            F.map_from_entries(F.collect_list(F.struct("column_name", "standard"))).alias("__new"))
+        out = out.join(found, order_by, "left")
+        new = {n: F.col("__new")[F.lit(n)] for n in many}
+    for i, name in enumerate(n for n in names if n not in many):
+        few = changes.where(F.col("column_name") == name).select(F.col("value").alias(f"__value{i}"), F.col("standard").alias(f"__new{i}"))
+        out = out.join(F.broadcast(few), C.col(name) == F.col(f"__value{i}"), "left")
+        new[name] = F.col(f"__new{i}")
+    return out.select(*[F.coalesce(new[f.name], C.col(f.name)).alias(f.name) if f.name in new else C.col(f.name)
+                        for f in df.schema.fields])
